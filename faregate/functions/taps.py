@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Tap-type labels as the fare feed writes them: metro entry, metro exit, bus.
 METRO_ENTRY = "地铁入站"
@@ -105,6 +106,6 @@ def normalize_station_name(name: str | None) -> str | None:
     return s
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _station_norm_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_station_name, na_action="ignore")

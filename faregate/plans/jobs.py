@@ -12,11 +12,12 @@ import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
-from faregate.operators import cleaning, reports
+from faregate.operators import audit, cards, cleaning, journeys, reports, stations, summaries
 from faregate.plans.storage import new_work_dir, read_days, write_days
-from faregate.sources.tables import fare_taps
+from faregate.sources.tables import fare_taps, read_table
 
 
 def _metro(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
@@ -124,3 +125,241 @@ def station_dense_rank(spark: SparkSession, tables_dir: str, days: Iterable | No
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100, days: Iterable | None = None) -> DataFrame:
     """Any n clean taps, for inspection."""
     return reports.preview(cleaning.clean_taps(fare_taps(spark, tables_dir), days).select(*TAP_COLUMNS), n)
+
+
+# --- audits -------------------------------------------------------------------------------
+
+
+def dedup_audit(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Raw and clean row counts and the rows deduplication removes."""
+    return audit.dedup_audit(fare_taps(spark, tables_dir), days)
+
+
+def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the metro, entry, exit and per-card wide layers over all days."""
+    return audit.layer_counts(fare_taps(spark, tables_dir))
+
+
+def layer_reconciliation_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, row counts of the raw, clean, bus, metro, entry, exit and wide layers."""
+    return audit.layer_reconciliation_by_day(fare_taps(spark, tables_dir))
+
+
+def distinct_tap_types(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """The distinct tap types present, sorted."""
+    return audit.distinct_tap_types(fare_taps(spark, tables_dir), days)
+
+
+def validate_raw_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and rule, raw rows breaking the rule."""
+    return audit.validate_raw_taps(fare_taps(spark, tables_dir))
+
+
+def quarantine_bad_taps(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Writes usable clean taps and quarantined taps (with reasons) per day, records
+    per-rule counts, and returns the quarantine table."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir), days)
+    good, bad = audit.quarantine_split(clean)
+    root = new_work_dir(spark, "quarantine")
+    write_days(good, os.path.join(root, "clean_taps"), days)
+    write_days(bad, os.path.join(root, "quarantine"), days)
+    quarantined = read_days(spark, os.path.join(root, "quarantine"), schema=bad.schema).select(*bad.columns)
+    counts = quarantined.select(F.explode("reasons").alias("rule")).groupBy("rule").count()
+    counts.write.mode("overwrite").parquet(os.path.join(root, "rule_counts"))
+    return quarantined
+
+
+def late_settlement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per settlement day, taps by how long before settlement they were made."""
+    return audit.late_settlement_report(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def tap_type_daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and tap type: taps, distinct cards and malformed tap times."""
+    return audit.tap_type_daily_profile(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+# --- revenue and ridership ----------------------------------------------------------------
+
+
+def daily_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and mode: fare, charge, discount and transfers of charged taps."""
+    return summaries.daily_revenue_summary(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def line_daily_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and metro line: entries, exits, riders, transfers and fare."""
+    return summaries.line_daily_ridership(_metro(spark, tables_dir))
+
+
+def bus_route_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, bus company and route: taps, riders, fare and charge."""
+    return summaries.bus_route_ridership(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def multi_mode_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, cards riding only metro, only bus, or both."""
+    return summaries.multi_mode_cards(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def current_card_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current registration per card, written as a replaced current-state table."""
+    current = summaries.current_card_accounts(read_table(spark, tables_dir, "card_accounts"))
+    path = os.path.join(new_work_dir(spark, "accounts"), "current_card_accounts")
+    current.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spend_by_card_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and card kind: riders, charged taps, fare and charge."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    return summaries.spend_by_card_kind(clean, read_table(spark, tables_dir, "card_accounts"))
+
+
+# --- journeys -----------------------------------------------------------------------------
+
+
+def _journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return journeys.pair_card_journeys(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def pair_card_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journeys: each entry paired with the exit that immediately follows it."""
+    return _journeys(spark, tables_dir)
+
+
+def unmatched_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries with no exit and exits with no entry."""
+    return journeys.unmatched_taps(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def od_matrix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, journeys between each origin and destination."""
+    return journeys.od_matrix_daily(_journeys(spark, tables_dir))
+
+
+def od_fare_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual fare between each origin and destination."""
+    return journeys.od_fare_table(_journeys(spark, tables_dir))
+
+
+def trip_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact journey duration statistics per origin and destination."""
+    return journeys.trip_duration_stats(_journeys(spark, tables_dir))
+
+
+def approx_trip_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate duration percentiles per origin and destination."""
+    return journeys.approx_trip_duration_quantiles(_journeys(spark, tables_dir))
+
+
+def frequent_commuters(spark: SparkSession, tables_dir: str, min_days: int = 5) -> DataFrame:
+    """Cards riding one station pair on many days."""
+    return journeys.frequent_commuters(_journeys(spark, tables_dir), min_days)
+
+
+# --- stations and devices -----------------------------------------------------------------
+
+
+def hourly_station_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, station and hour: metro entries and exits."""
+    return stations.hourly_station_flow(_metro(spark, tables_dir))
+
+
+def peak_hour_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and station: the busiest entry hour."""
+    return stations.peak_hour_per_station(_metro(spark, tables_dir))
+
+
+def station_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station names that appear in several spellings."""
+    return stations.station_name_variants(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def station_entry_ranking_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, entries per station after merging spelling variants."""
+    return stations.station_entry_ranking_normalized(_metro(spark, tables_dir))
+
+
+def resolve_tap_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean taps with their device's registered station, line and gate kind."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    return stations.resolve_tap_station(clean, read_table(spark, tables_dir, "device_registry"))
+
+
+def station_entry_counts_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, entries per station with names taken from the device registry."""
+    return stations.station_entry_counts_resolved(
+        _metro(spark, tables_dir), read_table(spark, tables_dir, "device_registry")
+    )
+
+
+def device_silent_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered devices with no tap on a day."""
+    raw = fare_taps(spark, tables_dir)
+    clean = cleaning.clean_taps(raw)
+    return stations.device_silent_days(
+        clean, read_table(spark, tables_dir, "device_registry"), raw.select("day").distinct()
+    )
+
+
+def device_peak_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and device: taps and the busiest minute."""
+    return stations.device_peak_minute(cleaning.clean_taps(fare_taps(spark, tables_dir)))
+
+
+def approx_distinct_cards_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and station: entries and approximate distinct cards."""
+    return stations.approx_distinct_cards_per_station(_metro(spark, tables_dir))
+
+
+def approx_top_stations(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Per day, the stations holding at least ``share`` of entries."""
+    return stations.approx_top_stations(_metro(spark, tables_dir), share)
+
+
+# --- cards --------------------------------------------------------------------------------
+
+
+def card_tap_history(
+    spark: SparkSession, tables_dir: str, card: str = "AAAAAAAAA", days: Iterable | None = None
+) -> DataFrame:
+    """One card's clean taps in time order with positions."""
+    return cards.card_tap_history(cleaning.clean_taps(fare_taps(spark, tables_dir), days), card)
+
+
+def order_by_tap_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metro taps numbered chronologically, settlement day first."""
+    return cards.order_by_tap_time(_metro(spark, tables_dir))
+
+
+def card_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards grouped by first metro day, with their return rides per later day."""
+    return cards.card_retention_cohorts(_metro(spark, tables_dir))
+
+
+def card_rolling_7day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per card and active day, metro activity over the trailing seven days."""
+    return cards.card_rolling_7day_activity(_metro(spark, tables_dir))
+
+
+def new_cards_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, first-time and returning metro cards."""
+    return cards.new_cards_per_day(_metro(spark, tables_dir))
+
+
+def home_station_inference(spark: SparkSession, tables_dir: str, min_entries: int = 3) -> DataFrame:
+    """Each regular rider's most frequent morning entry station."""
+    return cards.home_station_inference(_metro(spark, tables_dir), min_entries)
+
+
+def near_duplicate_taps(spark: SparkSession, tables_dir: str, max_gap_s: int = 10) -> DataFrame:
+    """Taps repeating the card's previous tap on the same device within seconds."""
+    return cards.near_duplicate_taps(cleaning.clean_taps(fare_taps(spark, tables_dir)), max_gap_s)
+
+
+def stratified_tap_sample(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
+    """About ``fraction`` of clean taps, drawn independently within each day and type."""
+    return cards.stratified_sample(cleaning.clean_taps(fare_taps(spark, tables_dir)), fraction, seed)
