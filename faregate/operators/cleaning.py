@@ -28,11 +28,16 @@ def select_days(df: DataFrame, days: Iterable | None = None) -> DataFrame:
     """Keep rows of the given settlement days (all rows when ``days`` is None).
 
     The predicate is on the bare ``day`` column, so it prunes day partitions and is
-    pushed into the Parquet scan.
+    pushed into the Parquet scan. A ``None`` among the days selects rows with no day.
     """
     if days is None:
         return df
-    return df.where(F.col("day").isin([F.lit(d) for d in days]))
+    days = list(days)
+    named = [d for d in days if d is not None]
+    cond = F.col("day").isin([F.lit(d) for d in named]) if named else F.lit(False)
+    if len(named) < len(days):
+        cond = cond | F.col("day").isNull()
+    return df.where(cond)
 
 
 def clean_taps(raw: DataFrame, days: Iterable | None = None) -> DataFrame:

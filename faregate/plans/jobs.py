@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.operators import audit, cards, cleaning, journeys, reports, stations, summaries
+from faregate.plans import warehouse
 from faregate.plans.storage import new_work_dir, read_days, write_days
+from faregate.sources import pages
 from faregate.sources.tables import fare_taps, read_table
 
 
@@ -363,3 +365,73 @@ def stratified_tap_sample(
 ) -> DataFrame:
     """About ``fraction`` of clean taps, drawn independently within each day and type."""
     return cards.stratified_sample(cleaning.clean_taps(fare_taps(spark, tables_dir)), fraction, seed)
+
+
+# --- ingest and warehouse -----------------------------------------------------------------
+
+
+def ingest_pages_to_raw(spark: SparkSession, tables_dir: str, raw_path: str | None = None) -> DataFrame:
+    """Parse landed responses into raw taps, quarantine bad responses, and replace the
+    delivered days of the raw table; returns the delivered days' rows read back."""
+    root = new_work_dir(spark, "ingest")
+    raw_path = raw_path or os.path.join(root, "raw_taps")
+    taps, bad = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
+    bad.write.mode("overwrite").parquet(os.path.join(root, "bad_responses"))
+    delivered = write_days(taps, raw_path)
+    return read_days(spark, raw_path, schema=TAP_SCHEMA, days=delivered).select(*TAP_COLUMNS)
+
+
+def page_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per download run: responses landed against pages requested; missing, repeated and
+    bad responses."""
+    return pages.page_completeness(read_table(spark, tables_dir, "tap_pages"), read_table(spark, tables_dir, "fetch_runs"))
+
+
+def _seeded_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse:
+    """A fresh warehouse whose raw table holds the stored raw taps."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
+    wh.create()
+    wh.load_raw(fare_taps(spark, tables_dir))
+    return wh
+
+
+def merge_pages_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace each settlement day the landed pages deliver in the raw table, keeping
+    other days; returns the whole raw table."""
+    wh = _seeded_warehouse(spark, tables_dir)
+    taps, _ = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
+    wh.load_raw(taps)
+    return wh.read("raw_taps")
+
+
+def refresh_warehouse(
+    spark: SparkSession, tables_dir: str, days: Iterable | None = None, warehouse_root: str | None = None
+) -> DataFrame:
+    """Refresh all nine tables from the landed pages for ``days`` (default: every day in
+    the raw table after the merge). Without ``warehouse_root`` a fresh warehouse seeded
+    with the stored raw taps is used. Returns each table's rows over all days."""
+    root = warehouse_root or _seeded_warehouse(spark, tables_dir).root
+    return warehouse.refresh(
+        spark,
+        root,
+        read_table(spark, tables_dir, "tap_pages"),
+        read_table(spark, tables_dir, "fetch_runs"),
+        days,
+        label=f"pages:{tables_dir}",
+    )
+
+
+def backfill_days(
+    spark: SparkSession, tables_dir: str, first_day=None, last_day=None, warehouse_root: str | None = None
+) -> DataFrame:
+    """Rebuild the derived tables for the days first_day..last_day (default: the raw
+    table's whole span) and report per-day row counts of every derived table."""
+    if warehouse_root is None:
+        wh = _seeded_warehouse(spark, tables_dir)
+    else:
+        wh = warehouse.Warehouse(spark, warehouse_root)
+    if first_day is None or last_day is None:
+        span = wh.read("raw_taps").agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        first_day = first_day or span["lo"]
+        last_day = last_day or span["hi"]
+    return warehouse.backfill(spark, wh.root, first_day, last_day)
