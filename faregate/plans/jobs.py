@@ -19,6 +19,8 @@ from faregate.operators import audit, cards, cleaning, journeys, reports, statio
 from faregate.plans import warehouse
 from faregate.plans.storage import new_work_dir, read_days, write_days
 from faregate.sources import pages
+from faregate.streaming import taps as taps_stream
+from faregate.streaming.sinks import ChangelogTable
 from faregate.sources.tables import fare_taps, read_table
 
 
@@ -435,3 +437,60 @@ def backfill_days(
         first_day = first_day or span["lo"]
         last_day = last_day or span["hi"]
     return warehouse.backfill(spark, wh.root, first_day, last_day)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+
+def _run_stream_dir(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    root = new_work_dir(spark, purpose)
+    return root, os.path.join(root, "_checkpoint")
+
+
+def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed responses into the raw table (exactly once per response across
+    restarts) and quarantine bad ones; returns the raw table after the stream drains."""
+    root, ck = _run_stream_dir(spark, "stream-ingest")
+    src = taps_stream.file_stream(spark, tables_dir, taps_stream.PAGES_SCHEMA, "tap_pages.parquet")
+    raw = os.path.join(root, "raw_taps")
+    taps_stream.await_all(taps_stream.ingest_pages(src, raw, os.path.join(root, "bad_responses"), ck))
+    return spark.read.schema(TAP_SCHEMA).parquet(raw).select(*TAP_COLUMNS)
+
+
+def stream_dedup_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream raw taps into the clean table, each distinct row once."""
+    root, ck = _run_stream_dir(spark, "stream-dedup")
+    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    clean = os.path.join(root, "clean_taps")
+    taps_stream.dedup_taps(src, clean, ck).awaitTermination()
+    return spark.read.schema(TAP_SCHEMA).parquet(clean).select(*TAP_COLUMNS)
+
+
+def stream_station_entry_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream metro entry counts per station in 15-minute windows of tap time."""
+    root, ck = _run_stream_dir(spark, "stream-windows")
+    table = ChangelogTable(os.path.join(root, "windows"), ["station", "window_start"], taps_stream.WINDOW_SCHEMA)
+    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    taps_stream.station_entry_windows(src, table, ck).awaitTermination()
+    return table.current(spark)
+
+
+def stream_card_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream per-card daily metro tap counts."""
+    root, ck = _run_stream_dir(spark, "stream-card-days")
+    table = ChangelogTable(os.path.join(root, "card_days"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA)
+    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    taps_stream.card_day_counts(src, table, ck).awaitTermination()
+    return table.current(spark)
+
+
+def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Stream each day's ``n`` busiest entry stations."""
+    root, ck = _run_stream_dir(spark, "stream-top")
+    counts = ChangelogTable(os.path.join(root, "station_days"), ["day", "station"], taps_stream.STATION_DAY_SCHEMA)
+    top = os.path.join(root, "top_stations")
+    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    taps_stream.live_top_stations(src, counts, top, ck, n).awaitTermination()
+    return spark.read.schema("day date, position bigint, station string, count bigint").parquet(top).select(
+        "day", "position", "station", "count"
+    )

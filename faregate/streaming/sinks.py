@@ -1,0 +1,42 @@
+"""A keyed changelog table for streaming aggregates.
+
+Streaming aggregations in update mode emit, per micro-batch, the new absolute value of
+every key that changed. ``ChangelogTable`` stores each batch under its own
+``batch=<id>`` partition, written with overwrite, so a batch replayed after a restart
+replaces its own earlier attempt and nothing is counted twice. The current value of a
+key is the one from its latest batch, found with an ordinary partial aggregate.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class ChangelogTable:
+    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+        self.path = path
+        self.keys = keys
+        self.schema = schema
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(self.path, f"batch={batch_id}")
+        )
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Latest value of every key."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
+        try:
+            log = spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)
+        values = [c for c in self.schema.fieldNames() if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
+        return latest.select(*self.keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(
+            *self.schema.fieldNames()
+        )
