@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
-from faregate.operators import audit, cards, cleaning, journeys, reports, stations, summaries
+from faregate.operators import audit, cards, cleaning, graph, journeys, learn, reports, stations, summaries
 from faregate.plans import warehouse
 from faregate.plans.storage import new_work_dir, read_days, write_days
 from faregate.sources import pages
@@ -494,3 +494,62 @@ def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10)
     return spark.read.schema("day date, position bigint, station string, count bigint").parquet(top).select(
         "day", "position", "station", "count"
     )
+
+
+# --- journey graph ------------------------------------------------------------------------
+
+
+def station_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station importance: PageRank over journeys between stations."""
+    return graph.station_pagerank(_journeys(spark, tables_dir))
+
+
+def station_communities(spark: SparkSession, tables_dir: str, min_journeys: int = 5) -> DataFrame:
+    """Stations grouped into clusters linked by frequent journeys."""
+    return graph.station_communities(_journeys(spark, tables_dir), min_journeys)
+
+
+# --- learned and statistical jobs ---------------------------------------------------------
+
+
+def card_kind_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted kind of every card that tapped; the held-out accuracy is written beside
+    the predictions in the shared folder."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    predictions, report = learn.card_kind_classifier(clean, read_table(spark, tables_dir, "card_accounts"))
+    root = new_work_dir(spark, "card-kinds")
+    predictions.write.mode("overwrite").parquet(os.path.join(root, "predictions"))
+    report.write.mode("overwrite").parquet(os.path.join(root, "held_out_report"))
+    return spark.read.parquet(os.path.join(root, "predictions"))
+
+
+def card_kind_held_out_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the card-kind classifier."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    return learn.card_kind_classifier(clean, read_table(spark, tables_dir, "card_accounts"))[1]
+
+
+def station_profile_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Stations clustered by hourly entry and exit profiles."""
+    return learn.station_profile_clusters(_metro(spark, tables_dir), k)
+
+
+def station_entry_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next day's metro entries per station."""
+    return learn.station_entry_forecast(_metro(spark, tables_dir))
+
+
+def device_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-days scored for abnormal tap volume, with registry station and gate kind."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    scores = learn.device_anomaly_scores(clean)
+    registry = read_table(spark, tables_dir, "device_registry")
+    noon = scores.withColumn("_noon", F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(12)))
+    return stations.resolve_device(noon, registry, "_noon").drop("_noon", "registry_company").withColumnRenamed(
+        "registry_station", "station"
+    )
+
+
+def predict_exit_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exit predictions for the last day's entries, from earlier journeys."""
+    return learn.predict_exit_station(_journeys(spark, tables_dir))
