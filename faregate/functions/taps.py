@@ -109,3 +109,15 @@ def normalize_station_name(name: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def _station_norm_udf(names: pd.Series) -> pd.Series:
     return names.map(normalize_station_name, na_action="ignore")
+
+
+def seconds_between(earlier: str | Column, later: str | Column) -> Column:
+    """Whole seconds from ``earlier`` to ``later`` for zone-free timestamps, computed
+    from calendar fields so no session time zone or daylight-saving shift applies."""
+    earlier, later = col(earlier), col(later)
+
+    def of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("long")
+    return days * 86400 + (of_day(later) - of_day(earlier)).cast("long")

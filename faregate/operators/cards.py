@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS
-from faregate.functions.taps import METRO_ENTRY, tap_time
+from faregate.functions.taps import METRO_ENTRY, seconds_between, tap_time
 from faregate.operators.cleaning import CLEAN_TAPS_CTE, METRO_CTE, TAP_COLUMNS_SQL, TIMED_CLEAN_CTE
 from faregate.operators.sequence import with_neighbours
 
@@ -138,7 +138,7 @@ def near_duplicate_taps(clean: DataFrame, max_gap_s: int = 10) -> DataFrame:
     )
     order = ["tap_time"] + [c for c in TAP_COLUMNS if c not in keys]
     seq = with_neighbours(taps, keys, "tap_day", order, [])
-    gap = F.timestamp_diff("SECOND", F.col("prev.tap_time"), F.col("tap_time"))
+    gap = seconds_between(F.col("prev.tap_time"), F.col("tap_time"))
     return seq.where(gap.between(1, max_gap_s)).select(
         *keys,
         F.col("prev.tap_time").alias("first_time"),

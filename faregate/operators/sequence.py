@@ -3,23 +3,19 @@
 A plain ``lag``/``lead`` over ``Window.partitionBy(key)`` sends every row of a key to
 one task; one card or device may hold a large share of all taps. Here each key is cut
 into buckets (for taps, the tap date) that are monotone in the sort order. Neighbours
-are found inside each (key, bucket) window; only the first and last row of each bucket
-need a neighbour from another bucket, and those come from a second window over one
-summary row per (key, bucket). The result equals the unbucketed window exactly.
+are found inside each (key, bucket) window. Only the first and last row of a bucket can
+lack a neighbour there, and in key order the edge rows run first(b1), last(b1),
+first(b2), last(b2), ...; so a second window over the edge rows alone (at most two per
+bucket) supplies the missing neighbours from the adjacent buckets. The result equals
+the unbucketed window exactly, with no join.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(cols: list[str], prefix: str) -> Column:
-    return reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(prefix + c)) for c in cols))
-
-
 def with_neighbours(
     df: DataFrame,
     keys: list[str],
@@ -34,30 +30,17 @@ def with_neighbours(
     decreases along it (e.g. the date of the leading timestamp).
     """
     fields = list(dict.fromkeys(order + carry))
-    row = F.struct(*fields)
-    w = Window.partitionBy(*keys, bucket).orderBy(*order)
-    inner = df.withColumn("_row", row).withColumn("next", F.lead("_row").over(w)).withColumn(
-        "prev", F.lag("_row").over(w)
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order)
+    rows = (
+        df.withColumn("_row", F.struct(*fields))
+        .withColumn("next", F.lead("_row").over(inner))
+        .withColumn("prev", F.lag("_row").over(inner))
     )
-
-    # One row per (key, bucket): its first and last rows, and the adjacent buckets' edges.
-    wb = Window.partitionBy(*keys).orderBy(bucket)
+    at_edge = F.col("next").isNull() | F.col("prev").isNull()
+    across = Window.partitionBy(*keys).orderBy(bucket, *order)
     edges = (
-        df.groupBy(*keys, bucket)
-        .agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-        .select(
-            *(F.col(c).alias("_e_" + c) for c in keys + [bucket]),
-            F.lead("_first").over(wb).alias("_next_first"),
-            F.lag("_last").over(wb).alias("_prev_last"),
-        )
-    )
-
-    edge_rows = inner.where(F.col("next").isNull() | F.col("prev").isNull())
-    patched = (
-        edge_rows.join(edges, _null_safe_on(keys + [bucket], "_e_"), "left")
-        .withColumn("next", F.coalesce("next", "_next_first"))
-        .withColumn("prev", F.coalesce("prev", "_prev_last"))
-        .drop("_next_first", "_prev_last", *("_e_" + c for c in keys + [bucket]))
+        rows.where(at_edge)
+        .withColumn("next", F.coalesce("next", F.lead("_row").over(across)))
+        .withColumn("prev", F.coalesce("prev", F.lag("_row").over(across)))
     )
-    middle = inner.where(F.col("next").isNotNull() & F.col("prev").isNotNull())
-    return middle.unionByName(patched).drop("_row")
+    return rows.where(~at_edge).unionByName(edges).drop("_row")

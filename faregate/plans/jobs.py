@@ -553,3 +553,8 @@ def device_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predict_exit_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exit predictions for the last day's entries, from earlier journeys."""
     return learn.predict_exit_station(_journeys(spark, tables_dir))
+
+
+def station_entry_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error of the forecast rule predicting the last day from earlier days."""
+    return learn.forecast_backtest(_metro(spark, tables_dir))
