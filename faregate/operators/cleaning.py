@@ -53,6 +53,16 @@ def with_tap_time(df: DataFrame) -> DataFrame:
     return df.withColumn("tap_time", tap_time("deal_date"))
 
 
+def exclude_bus(taps: DataFrame) -> DataFrame:
+    """Drop bus taps and taps of unknown (NULL) type; other unknown types stay."""
+    return taps.where(F.col("deal_type").isNotNull() & (F.col("deal_type") != BUS))
+
+
+def filter_service_hours(taps: DataFrame, opens: str = SERVICE_OPENS, closes: str = SERVICE_CLOSES) -> DataFrame:
+    """Keep taps made strictly between ``opens`` and ``closes`` on their settlement day."""
+    return taps.where(within_service_hours(tap_time("deal_date"), "day", opens, closes))
+
+
 def metro_taps(
     clean: DataFrame,
     days: Iterable | None = None,
@@ -67,10 +77,10 @@ def metro_taps(
     The type test is on the bare column and reaches the scan as a pushed filter;
     Catalyst moves all of it below the deduplication.
     """
-    cond = within_service_hours(tap_time("deal_date"), "day", opens, closes)
+    taps = select_days(clean, days)
     if not keep_bus:
-        cond = F.col("deal_type").isNotNull() & (F.col("deal_type") != BUS) & cond
-    return select_days(clean, days).where(cond)
+        taps = exclude_bus(taps)
+    return filter_service_hours(taps, opens, closes)
 
 
 def entry_taps(metro: DataFrame, days: Iterable | None = None) -> DataFrame:

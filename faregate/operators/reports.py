@@ -140,6 +140,42 @@ def card_spend_ranking(metro: DataFrame, days: Iterable | None = None, scope: st
     )
 
 
+def sum_amounts(arr: Column) -> Column:
+    """Sum of the amounts in an array of amount texts, as ``SUM`` would give it: non-numeric
+    values are skipped, and an array without a numeric value sums to NULL (not 0). The
+    fold starts at NULL and steps with ``coalesce(acc + x, acc, x)``."""
+    return F.aggregate(
+        F.transform(arr, lambda v: amount(v)),
+        F.lit(None).cast("double"),
+        lambda acc, x: F.coalesce(acc + x, acc, x),
+    )
+
+
+def card_totals_from_wide(wide: DataFrame) -> DataFrame:
+    """Per non-NULL card over all wide rows: (card_no, deal_value_sum, deal_money_sum),
+    the totals of the amounts in its fare and charge arrays. Each row's arrays are summed
+    in place, so only one small row per card-day reaches the shuffle."""
+    return (
+        wide.where(F.col("card_no").isNotNull())
+        .groupBy("card_no")
+        .agg(
+            F.sum(sum_amounts(F.col("deal_value_arr"))).alias("deal_value_sum"),
+            F.sum(sum_amounts(F.col("deal_money_arr"))).alias("deal_money_sum"),
+        )
+    )
+
+
+def join_card_totals(wide: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach per-card totals to wide rows by card (left join; a NULL card matches none).
+    Spark chooses the join algorithm; adaptive execution broadcasts a small side."""
+    return wide.join(totals, "card_no", "left")
+
+
+def order_by_metric(df: DataFrame, metric: str, key: str) -> DataFrame:
+    """Rows ordered per day by ``metric`` descending, NULLs last, ties by ``key``."""
+    return df.orderBy("day", F.desc_nulls_last(metric), F.asc_nulls_last(key))
+
+
 def card_day_spend(metro: DataFrame, days: Iterable | None = None) -> DataFrame:
     """Count-only spend rows: (day, card_no, deal_value_sum, deal_money_sum, count)."""
     g = select_days(metro, days).groupBy("day", "card_no").agg(

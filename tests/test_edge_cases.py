@@ -111,3 +111,14 @@ def test_quarantine_reasons_sorted(spark):
     assert reasons["2018-09-01 11:00:00"] == ["bad_amount", "bad_type"]
     assert reasons["not-a-date"] == ["bad_time"]
     assert "2018-09-01 08:00:00" not in reasons  # a missing station alone never quarantines
+
+
+def test_totals_from_wide_arrays_match_direct_sums(spark):
+    metro = cleaning.metro_taps(cleaning.clean_taps(edge_taps(spark)))
+    wide = reports.card_day_wide(metro)
+    totals = {r.card_no: (r.deal_value_sum, r.deal_money_sum) for r in reports.card_totals_from_wide(wide).collect()}
+    assert totals == {"A": (1000.0, 950.0), "B": (700.0, 700.0), "C": (200.0, 0.0), "D": (None, None)}
+    joined = reports.join_card_totals(wide, reports.card_totals_from_wide(wide))
+    assert joined.where("card_no IS NULL").first().deal_value_sum is None
+    ordered = reports.order_by_metric(joined.where(F.col("day") == DAY1), "deal_value_sum", "card_no")
+    assert [r.card_no for r in ordered.collect()] == ["A", "B", "C", "D", None]
