@@ -78,7 +78,8 @@ def card_kind_classifier(clean: DataFrame, accounts: DataFrame, seed: int = 11)
 
     Returns (predictions: card_no, predicted_kind; report: held-out accuracy and size).
     """
-    feats = card_features(clean)
+    # One row per card, used for training and prediction: checkpointed once.
+    feats = card_features(clean).checkpoint()
     labels = current_card_accounts(accounts).where(F.col("card_kind").isNotNull()).select("card_no", "card_kind")
     labelled = feats.join(labels, "card_no")
     train = labelled.where(~held_out(F.col("card_no")))
@@ -86,7 +87,7 @@ def card_kind_classifier(clean: DataFrame, accounts: DataFrame, seed: int = 11)
 
     indexer = StringIndexer(inputCol="card_kind", outputCol="label", stringOrderType="alphabetAsc")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, labelCol="label", featuresCol="features")
+    forest = RandomForestClassifier(numTrees=24, maxDepth=7, seed=seed, labelCol="label", featuresCol="features")
     model = Pipeline(stages=[indexer, assembler, forest]).fit(train)
     to_kind = IndexToString(inputCol="prediction", outputCol="predicted_kind", labels=model.stages[0].labels)
 
