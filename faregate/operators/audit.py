@@ -205,9 +205,9 @@ LAYER_RECONCILIATION_BY_DAY_SQL = (
     "raw AS (SELECT day, count(*) AS n_raw FROM fare_taps GROUP BY day), "
     f"f AS (SELECT day, card_no, coalesce(deal_type = '{BUS}', false) AS is_bus, {_METRO_FLAG_SQL} AS is_metro, "
     "deal_type FROM timed) "
-    "SELECT f.day, any_value(raw.n_raw) AS n_raw, count(*) AS n_clean, count_if(is_bus) AS n_bus, "
-    f"count_if(is_metro) AS n_metro, count_if(is_metro AND deal_type = '{METRO_ENTRY}') AS n_entry, "
-    f"count_if(is_metro AND deal_type = '{METRO_EXIT}') AS n_exit, "
+    "SELECT f.day, any_value(raw.n_raw) AS n_raw, count(*) AS n_clean, count(*) FILTER (WHERE is_bus) AS n_bus, "
+    f"count(*) FILTER (WHERE is_metro) AS n_metro, count(*) FILTER (WHERE is_metro AND deal_type = '{METRO_ENTRY}') AS n_entry, "
+    f"count(*) FILTER (WHERE is_metro AND deal_type = '{METRO_EXIT}') AS n_exit, "
     "count(DISTINCT CASE WHEN is_metro THEN coalesce(card_no, chr(0) || 'null') END) AS n_wide "
     "FROM f JOIN raw ON f.day = raw.day GROUP BY f.day"
 )
@@ -246,11 +246,11 @@ QUARANTINE_BAD_TAPS_SQL = (
 )
 LATE_SETTLEMENT_REPORT_SQL = (
     f"WITH {CLEAN_TAPS_CTE}, {TIMED_CLEAN_CTE}, l AS (SELECT day, date_diff('day', CAST(tap_time AS DATE), day) AS lag "
-    "FROM timed) SELECT day, count(*) AS n_taps, count_if(lag IS NULL) AS n_bad_time, count_if(lag = 0) AS n_same_day, "
-    "count_if(lag = 1) AS n_prev_day, count_if(lag > 1) AS n_older, count_if(lag < 0) AS n_after, "
+    "FROM timed) SELECT day, count(*) AS n_taps, count(*) FILTER (WHERE lag IS NULL) AS n_bad_time, count(*) FILTER (WHERE lag = 0) AS n_same_day, "
+    "count(*) FILTER (WHERE lag = 1) AS n_prev_day, count(*) FILTER (WHERE lag > 1) AS n_older, count(*) FILTER (WHERE lag < 0) AS n_after, "
     "CAST(max(lag) AS INTEGER) AS max_lag_days FROM l GROUP BY day"
 )
 TAP_TYPE_DAILY_PROFILE_SQL = (
     f"WITH {CLEAN_TAPS_CTE}, {TIMED_CLEAN_CTE} SELECT day, deal_type, count(*) AS n_taps, "
-    "count(DISTINCT card_no) AS n_cards, count_if(tap_time IS NULL) AS n_bad_time FROM timed GROUP BY day, deal_type"
+    "count(DISTINCT card_no) AS n_cards, count(*) FILTER (WHERE tap_time IS NULL) AS n_bad_time FROM timed GROUP BY day, deal_type"
 )

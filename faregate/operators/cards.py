@@ -170,7 +170,7 @@ CARD_ROLLING_7DAY_ACTIVITY_SQL = (
 )
 NEW_CARDS_PER_DAY_SQL = (
     f"WITH {METRO_CTE}, {_CARD_DAYS_CTE}, f AS (SELECT *, min(day) OVER (PARTITION BY card_no) AS first FROM cd) "
-    "SELECT day, count(*) AS n_active, count_if(day = first) AS n_new, count(*) - count_if(day = first) AS n_returning "
+    "SELECT day, count(*) AS n_active, count(*) FILTER (WHERE day = first) AS n_new, count(*) - count(*) FILTER (WHERE day = first) AS n_returning "
     "FROM f GROUP BY day"
 )
 HOME_STATION_INFERENCE_SQL = (

@@ -127,14 +127,14 @@ _FARE = AMOUNT_SQL.format(c="deal_value")
 _PAID = AMOUNT_SQL.format(c="deal_money")
 DAILY_REVENUE_SUMMARY_SQL = (
     f"WITH {CLEAN_TAPS_CTE} SELECT day, CASE WHEN deal_type = '{METRO_EXIT}' THEN 'metro' ELSE 'bus' END AS mode, "
-    "count(*) AS n_taps, count_if(conn_mark = '1') AS n_transfer, "
+    "count(*) AS n_taps, count(*) FILTER (WHERE conn_mark = '1') AS n_transfer, "
     f"sum({_FARE}) AS fare_sum, sum({_PAID}) AS paid_sum, sum({_FARE} - {_PAID}) AS discount_sum "
     f"FROM clean WHERE deal_type IN ('{METRO_EXIT}', '{BUS}') GROUP BY ALL"
 )
 LINE_DAILY_RIDERSHIP_SQL = (
-    f"WITH {METRO_CTE} SELECT day, company_name, count_if(deal_type = '{METRO_ENTRY}') AS n_entries, "
-    f"count_if(deal_type = '{METRO_EXIT}') AS n_exits, count(DISTINCT card_no) AS n_cards, "
-    f"count_if(deal_type = '{METRO_EXIT}' AND conn_mark = '1') AS n_transfer, "
+    f"WITH {METRO_CTE} SELECT day, company_name, count(*) FILTER (WHERE deal_type = '{METRO_ENTRY}') AS n_entries, "
+    f"count(*) FILTER (WHERE deal_type = '{METRO_EXIT}') AS n_exits, count(DISTINCT card_no) AS n_cards, "
+    f"count(*) FILTER (WHERE deal_type = '{METRO_EXIT}' AND conn_mark = '1') AS n_transfer, "
     f"sum(CASE WHEN deal_type = '{METRO_EXIT}' THEN {_FARE} END) AS fare_sum "
     f"FROM metro WHERE deal_type IN ('{METRO_ENTRY}', '{METRO_EXIT}') GROUP BY day, company_name"
 )
@@ -146,8 +146,8 @@ BUS_ROUTE_RIDERSHIP_SQL = (
 MULTI_MODE_CARDS_SQL = (
     f"WITH {CLEAN_TAPS_CTE}, c AS (SELECT day, card_no, bool_or(deal_type IN ('{METRO_ENTRY}', '{METRO_EXIT}')) AS m, "
     f"bool_or(deal_type = '{BUS}') AS b FROM clean WHERE card_no IS NOT NULL GROUP BY day, card_no) "
-    "SELECT day, count_if(m AND NOT b) AS n_metro_only, count_if(b AND NOT m) AS n_bus_only, "
-    "count_if(m AND b) AS n_both FROM c WHERE m OR b GROUP BY day"
+    "SELECT day, count(*) FILTER (WHERE m AND NOT b) AS n_metro_only, count(*) FILTER (WHERE b AND NOT m) AS n_bus_only, "
+    "count(*) FILTER (WHERE m AND b) AS n_both FROM c WHERE m OR b GROUP BY day"
 )
 CURRENT_CARD_ACCOUNTS_SQL = (
     "SELECT account_id, card_no, card_kind, issued_on, registered_at, status FROM (SELECT *, row_number() OVER "
@@ -159,3 +159,21 @@ SPEND_BY_CARD_KIND_SQL = (
     "FROM clean LEFT JOIN cur ON clean.card_no = cur.card_no "
     f"WHERE deal_type IN ('{METRO_EXIT}', '{BUS}') AND clean.card_no IS NOT NULL GROUP BY day, cur.card_kind"
 )
+
+
+def station_transfer_share(metro: DataFrame) -> DataFrame:
+    """Per (day, station) over metro exits: exits, exits flagged as transfers
+    (conn_mark exactly '1') and their share, to locate interchange load."""
+    return (
+        metro.where(F.col("deal_type") == METRO_EXIT)
+        .groupBy("day", "station")
+        .agg(F.count("*").alias("n_exits"), F.count_if(F.col("conn_mark") == "1").alias("n_transfer"))
+        .withColumn("transfer_share", F.col("n_transfer") / F.col("n_exits"))
+    )
+
+
+STATION_TRANSFER_SHARE_SQL = (
+    f"WITH {METRO_CTE} SELECT day, station, count(*) AS n_exits, count(*) FILTER (WHERE conn_mark = '1') AS n_transfer, "
+    f"count(*) FILTER (WHERE conn_mark = '1') / count(*) AS transfer_share FROM metro WHERE deal_type = '{METRO_EXIT}' "
+    "GROUP BY day, station"
+)

@@ -558,3 +558,20 @@ def predict_exit_station(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_entry_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean absolute error of the forecast rule predicting the last day from earlier days."""
     return learn.forecast_backtest(_metro(spark, tables_dir))
+
+
+def station_transfer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and station, the share of metro exits that are transfers."""
+    return summaries.station_transfer_share(_metro(spark, tables_dir))
+
+
+def od_flow_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, entry hour, origin and destination: journeys and mean duration."""
+    return journeys.od_flow_by_hour(_journeys(spark, tables_dir))
+
+
+def repeated_unmatched_entries(spark: SparkSession, tables_dir: str, min_days: int = 2) -> DataFrame:
+    """Cards leaving entries without an exit on several days."""
+    return journeys.repeated_unmatched_entries(
+        journeys.unmatched_taps(cleaning.clean_taps(fare_taps(spark, tables_dir))), min_days
+    )
