@@ -118,3 +118,17 @@ def test_backfill_keeps_days_outside_the_range(spark, small, scratch):
 def test_clean_layer_is_idempotent(spark, odd):
     clean = cleaning.clean_taps(read_table(spark, odd, "fare_taps"))
     assert cleaning.clean_taps(clean).count() == clean.count()
+
+
+def test_registered_tables_prune_day_partitions(spark, small, scratch):
+    wh = _seed(spark, small, os.path.join(scratch, "cat"))
+    warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
+                      label="cat", database="faregate_test")
+    assert spark.table("faregate_test.metro_taps").count() == wh.read("metro_taps").count()
+    day = sorted(wh.days_present("metro_taps"))[1]
+    one_day = spark.table("faregate_test.metro_taps").where(F.col("day") == F.lit(day))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    assert one_day.count() == wh.read("metro_taps", [day]).count()
+    pruned = wh.read("metro_taps", [day])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in pruned
