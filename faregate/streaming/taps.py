@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from faregate.functions.schema import TAP_SCHEMA
 from faregate.functions.taps import METRO_ENTRY, tap_time
 from faregate.operators import cleaning, reports
 from faregate.plans.storage import write_days
