@@ -18,15 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import RANKING_ARRAY_FIELDS, TAP_FIELDS, WIDE_ARRAY_FIELDS
-from faregate.functions.taps import amount
-from faregate.operators.cleaning import (
-    AMOUNT_SQL,
-    METRO_CTE,
-    entry_taps,
-    exit_taps,
-    select_days,
-)
-from faregate.functions.taps import METRO_ENTRY, METRO_EXIT
+from faregate.functions.taps import METRO_ENTRY, METRO_EXIT, amount
+from faregate.operators.cleaning import AMOUNT_SQL, METRO_CTE, entry_taps, exit_taps, select_days
 
 # Sort order of collected rows: tap time text, device, then the other columns in table order.
 ARRAY_ORDER = ["deal_date", "equ_no"] + [c for c in TAP_FIELDS if c not in ("deal_date", "equ_no")]

@@ -17,6 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from faregate.operators.cleaning import select_days
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster names in ``spark.checkpoint.dir``.
@@ -31,10 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
         return found
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    path = tempfile.mkdtemp(prefix="faregate-")
-    sc.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="faregate-"))
+    return sc.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
@@ -55,12 +55,17 @@ def write_days(
     """Replace the given days of the table at ``path`` with ``df``'s rows.
 
     ``days`` names the days being refreshed; None means the days present in ``df``.
-    Rows are range-partitioned on (day, *order_by) and sorted, so each day's files are
-    written in that order without funnelling a whole day through one task. Returns the
-    days written with rows.
+    With ``order_by``, rows are range-partitioned on (day, *order_by) and sorted, so
+    each day's files are written in that order without funnelling a whole day through
+    one task. The days that received rows are observed during the same write (one
+    small set per day count, no extra pass) and returned as text, None for no day.
     """
     seen = Observation(f"days-{uuid.uuid4().hex[:8]}")
-    observed = df.observe(seen, F.collect_set(F.col("day").cast("string")).alias("days"), F.count_if(F.col("day").isNull()).alias("null_days"))
+    observed = df.observe(
+        seen,
+        F.collect_set(F.col("day").cast("string")).alias("days"),
+        F.count_if(F.col("day").isNull()).alias("null_days"),
+    )
     if order_by:
         observed = observed.orderBy("day", *order_by)
     (
@@ -87,7 +92,4 @@ def read_days(spark: SparkSession, path: str, schema=None, days: Iterable | None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
-    if days is not None:
-        df = df.where(F.col("day").isin([F.lit(d) for d in days]))
-    return df
+    return select_days(reader.parquet(path), days)
