@@ -29,6 +29,8 @@ from faregate.operators.cleaning import (
     TAP_COLUMNS_SQL,
     TAP_TIME_SQL,
     TIMED_CLEAN_CTE,
+    clean_taps,
+    metro_taps,
     select_days,
 )
 
@@ -90,10 +92,23 @@ def layer_reconciliation_by_day(raw: DataFrame) -> DataFrame:
 
 
 def layer_counts(raw: DataFrame) -> DataFrame:
-    """Rows of the metro, entry, exit and per-card wide layers over all days."""
-    per_day = layer_reconciliation_by_day(raw)
-    totals = per_day.agg(
-        *(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ["n_metro", "n_entry", "n_exit", "n_wide"])
+    """Rows of the metro, entry, exit and per-card wide layers over all days.
+
+    Built on the metro taps alone, so the type and service-hour tests run below the
+    deduplication and bus taps never reach the shuffle; one row per (day, card) then
+    gives all four counts.
+    """
+    metro = metro_taps(clean_taps(raw))
+    per_card = metro.groupBy("day", "card_no").agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("deal_type") == METRO_ENTRY).alias("n_entry"),
+        F.count_if(F.col("deal_type") == METRO_EXIT).alias("n_exit"),
+    )
+    totals = per_card.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_metro"),
+        F.coalesce(F.sum("n_entry"), F.lit(0)).cast("bigint").alias("n_entry"),
+        F.coalesce(F.sum("n_exit"), F.lit(0)).cast("bigint").alias("n_exit"),
+        F.count("*").alias("n_wide"),
     )
     return totals.select(
         F.inline(
