@@ -2,39 +2,74 @@
 
 Streaming aggregations in update mode emit, per micro-batch, the new absolute value of
 every key that changed. ``ChangelogTable`` stores each batch under its own
-``batch=<id>`` partition, written with overwrite, so a batch replayed after a restart
-replaces its own earlier attempt and nothing is counted twice. The current value of a
-key is the one from its latest batch, found with an ordinary partial aggregate.
+``updates/batch=<id>`` partition, written with overwrite, so a batch replayed after a
+restart replaces its own earlier attempt and nothing is counted twice. The current value
+of a key is the one from its latest batch, found with an ordinary partial aggregate.
+
+Every ``snapshot_every`` batches the current state is also written as
+``snapshots/batch=<id>``; reads then start from the latest snapshot and only the
+batches after it, so reading the table does not grow with the stream's age. Snapshots
+are written with overwrite too, so replays stay idempotent.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_BATCH_DIR = re.compile(r"/batch=(\d+)/")
+
 
 class ChangelogTable:
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, snapshot_every: int = 50):
         self.path = path
         self.keys = keys
         self.schema = schema
+        self.snapshot_every = snapshot_every
+
+    def _dir(self, kind: str) -> str:
+        return os.path.join(self.path, kind)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"batch={batch_id}")
+            os.path.join(self._dir("updates"), f"batch={batch_id}")
         )
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            state = self.current(batch.sparkSession, upto=batch_id)
+            state.write.mode("overwrite").parquet(os.path.join(self._dir("snapshots"), f"batch={batch_id}"))
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """Latest value of every key."""
+    def _read(self, spark: SparkSession, kind: str) -> DataFrame | None:
         full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType())])
         try:
-            log = spark.read.schema(full).parquet(self.path)
+            return spark.read.schema(full).parquet(self._dir(kind))
         except AnalysisException:
+            return None
+
+    def _latest_snapshot(self, snapshots: DataFrame | None, upto: int | None) -> int | None:
+        """Newest snapshot id, from the file listing alone (no data is read)."""
+        if snapshots is None:
+            return None
+        ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := _BATCH_DIR.search(f))}
+        ids = {i for i in ids if upto is None or i < upto}
+        return max(ids) if ids else None
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Latest value of every key (as of batch ``upto`` when given)."""
+        updates = self._read(spark, "updates")
+        if updates is None:
             return spark.createDataFrame([], self.schema)
+        snapshots = self._read(spark, "snapshots")
+        base = self._latest_snapshot(snapshots, upto)
+        log = updates
+        if upto is not None:
+            log = log.where(F.col("batch") <= upto)
+        if base is not None:
+            log = log.where(F.col("batch") > base).unionByName(snapshots.where(F.col("batch") == base))
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(F.max(F.struct("batch", *values)).alias("_v"))
         return latest.select(*self.keys, *(F.col(f"_v.{c}").alias(c) for c in values)).select(

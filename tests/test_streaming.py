@@ -50,7 +50,8 @@ def test_stream_dedup_restart_equals_batch(spark, odd, scratch):
 
 
 def test_stream_card_day_counts_restart_equals_batch(spark, odd, scratch):
-    table = ChangelogTable(os.path.join(scratch, "cd"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA)
+    # A snapshot after every batch: reads start from snapshots, not the whole log.
+    table = ChangelogTable(os.path.join(scratch, "cd"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA, snapshot_every=1)
     ck = os.path.join(scratch, "ck")
     _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.card_day_counts(s, table, ck))
     metro = cleaning.metro_taps(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
