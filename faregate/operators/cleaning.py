@@ -73,7 +73,7 @@ def metro_taps(
     """Clean taps made strictly inside service hours on their own settlement day.
 
     By default bus taps and taps with a NULL type are dropped and unknown types kept.
-    ``keep_bus=True`` keeps every type, as the SQL-script variant of the metro job does.
+    ``keep_bus=True`` skips the type test and keeps every type, bus and NULL included.
     The type test is on the bare column and reaches the scan as a pushed filter;
     Catalyst moves all of it below the deduplication.
     """

@@ -49,7 +49,7 @@ def build_metro_taps(spark: SparkSession, tables_dir: str, days: Iterable | None
 
 
 def metro_taps_with_bus(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
-    """Service-hours taps of every type, as the SQL-script variant of the metro job keeps them."""
+    """Service-hours taps of every type: the metro table without its bus filter."""
     return cleaning.metro_taps(cleaning.clean_taps(fare_taps(spark, tables_dir), days), keep_bus=True)
 
 
