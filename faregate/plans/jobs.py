@@ -389,7 +389,7 @@ def page_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_completeness(read_table(spark, tables_dir, "tap_pages"), read_table(spark, tables_dir, "fetch_runs"))
 
 
-def _seeded_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse:
+def seeded_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehouse:
     """A fresh warehouse whose raw table holds the stored raw taps."""
     wh = warehouse.Warehouse(spark, new_work_dir(spark, "warehouse"))
     wh.create()
@@ -400,7 +400,7 @@ def _seeded_warehouse(spark: SparkSession, tables_dir: str) -> warehouse.Warehou
 def merge_pages_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each settlement day the landed pages deliver in the raw table, keeping
     other days; returns the whole raw table."""
-    wh = _seeded_warehouse(spark, tables_dir)
+    wh = seeded_warehouse(spark, tables_dir)
     taps, _ = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
     wh.load_raw(taps)
     return wh.read("raw_taps")
@@ -412,7 +412,7 @@ def refresh_warehouse(
     """Refresh all nine tables from the landed pages for ``days`` (default: every day in
     the raw table after the merge). Without ``warehouse_root`` a fresh warehouse seeded
     with the stored raw taps is used. Returns each table's rows over all days."""
-    root = warehouse_root or _seeded_warehouse(spark, tables_dir).root
+    root = warehouse_root or seeded_warehouse(spark, tables_dir).root
     return warehouse.refresh(
         spark,
         root,
@@ -429,7 +429,7 @@ def backfill_days(
     """Rebuild the derived tables for the days first_day..last_day (default: the raw
     table's whole span) and report per-day row counts of every derived table."""
     if warehouse_root is None:
-        wh = _seeded_warehouse(spark, tables_dir)
+        wh = seeded_warehouse(spark, tables_dir)
     else:
         wh = warehouse.Warehouse(spark, warehouse_root)
     if first_day is None or last_day is None:
