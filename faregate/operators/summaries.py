@@ -94,6 +94,13 @@ def current_card_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
+def upsert_card_accounts(current: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Merge new registrations into a current-state table: each card keeps whichever
+    registration is latest among its current row and its new ones. Picking the latest
+    is associative, so merging in batches equals computing from all registrations."""
+    return current_card_accounts(current.select(*ACCOUNT_COLUMNS).unionByName(registrations.select(*ACCOUNT_COLUMNS)))
+
+
 def spend_by_card_kind(clean: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per (day, card kind) over charged taps with a card: riders, taps, fare and charge.
 

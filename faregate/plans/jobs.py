@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -206,11 +207,20 @@ def multi_mode_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.multi_mode_cards(cleaning.clean_taps(fare_taps(spark, tables_dir)))
 
 
-def current_card_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current registration per card, written as a replaced current-state table."""
-    current = summaries.current_card_accounts(read_table(spark, tables_dir, "card_accounts"))
-    path = os.path.join(new_work_dir(spark, "accounts"), "current_card_accounts")
-    current.write.mode("overwrite").parquet(path)
+def current_card_accounts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Upsert card registrations into the current-state table at ``table_path`` (a fresh
+    one in the shared folder when not given) and return it. The table is replaced with
+    the merge of its rows and the registrations, never appended to."""
+    registrations = read_table(spark, tables_dir, "card_accounts")
+    path = table_path or os.path.join(new_work_dir(spark, "accounts"), "current_card_accounts")
+    try:
+        existing = spark.read.parquet(path)
+        merged = summaries.upsert_card_accounts(existing, registrations)
+        # The merge reads the table it replaces, so it is checkpointed first.
+        merged = merged.checkpoint()
+    except AnalysisException:
+        merged = summaries.current_card_accounts(registrations)
+    merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -132,3 +132,21 @@ def test_registered_tables_prune_day_partitions(spark, small, scratch):
     assert one_day.count() == wh.read("metro_taps", [day]).count()
     pruned = wh.read("metro_taps", [day])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in pruned
+
+
+def test_card_account_upserts_equal_one_pass(spark, odd, scratch):
+    from faregate.operators import summaries
+    from faregate.plans import jobs
+
+    accounts = read_table(spark, odd, "card_accounts")
+    at_once = sorted(map(tuple, summaries.current_card_accounts(accounts).collect()), key=repr)
+    early = accounts.where(F.col("registered_at") < F.lit("2025-03-01"))
+    late = accounts.where(~(F.col("registered_at") < F.lit("2025-03-01")))
+    current = summaries.current_card_accounts(early)
+    merged = summaries.upsert_card_accounts(current, late)
+    assert sorted(map(tuple, merged.collect()), key=repr) == at_once
+
+    path = os.path.join(scratch, "current")
+    first = sorted(map(tuple, jobs.current_card_accounts(spark, odd, path).collect()), key=repr)
+    again = sorted(map(tuple, jobs.current_card_accounts(spark, odd, path).collect()), key=repr)
+    assert first == again == at_once
