@@ -39,9 +39,15 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, days, order_b
 
 
 def dedup_raw_to_clean(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
-    """Clean tap table: raw taps with exact repeats removed, written per settlement day."""
-    clean = cleaning.clean_taps(fare_taps(spark, tables_dir), days)
-    return _write_and_read(spark, clean, "clean_taps", days, schema=TAP_SCHEMA)
+    """Clean tap table: raw taps with exact repeats removed, written per settlement day,
+    with per-day before and after counts recorded beside it."""
+    raw = cleaning.select_days(fare_taps(spark, tables_dir), days)
+    root = new_work_dir(spark, "clean")
+    path = os.path.join(root, "clean_taps")
+    write_days(cleaning.clean_taps(raw), path, days)
+    clean = read_days(spark, path, schema=TAP_SCHEMA).select(*TAP_COLUMNS)
+    warehouse.record_dedup_audit(raw, clean, os.path.join(root, "dedup_audit"), days)
+    return clean
 
 
 def build_metro_taps(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
@@ -411,7 +417,8 @@ def merge_pages_into_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace each settlement day the landed pages deliver in the raw table, keeping
     other days; returns the whole raw table."""
     wh = seeded_warehouse(spark, tables_dir)
-    taps, _ = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
+    taps, bad = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
+    bad.write.mode("overwrite").parquet(os.path.join(wh.root, "bad_responses"))
     wh.load_raw(taps)
     return wh.read("raw_taps")
 

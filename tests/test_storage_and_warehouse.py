@@ -150,3 +150,25 @@ def test_card_account_upserts_equal_one_pass(spark, odd, scratch):
     first = sorted(map(tuple, jobs.current_card_accounts(spark, odd, path).collect()), key=repr)
     again = sorted(map(tuple, jobs.current_card_accounts(spark, odd, path).collect()), key=repr)
     assert first == again == at_once
+
+
+def test_refresh_from_landing_folder_and_command_line(spark, small, scratch, capsys):
+    from faregate.plans import run
+    from faregate.sources import pages as page_io
+
+    responses = read_table(spark, small, "tap_pages")
+    landing = os.path.join(scratch, "landing")
+    for (run_id,) in responses.select("run_id").distinct().collect():
+        page_io.land_pages(responses.where(F.col("run_id") == run_id), landing, run_id=run_id)
+
+    from_table = _seed(spark, small, os.path.join(scratch, "t"))
+    expected = {r.table_name: r.n_rows for r in warehouse.refresh(spark, from_table.root, responses, label="t").collect()}
+    landed = _seed(spark, small, os.path.join(scratch, "l"))
+    run.main(["refresh", "--warehouse", landed.root, "--landing", landing])
+    got = {r.table_name: r.n_rows for r in landed.counts().collect()}
+    assert got == expected
+    assert "card_spend_ranking" in capsys.readouterr().out
+
+    days = sorted(landed.days_present("metro_taps"))
+    run.main(["backfill", "--warehouse", landed.root, "--first-day", str(days[0]), "--last-day", str(days[1])])
+    assert {r.table_name: r.n_rows for r in landed.counts().collect()} == expected
