@@ -16,9 +16,10 @@ from faregate.functions.taps import METRO_ENTRY, METRO_EXIT, station_norm, tap_t
 from faregate.operators.cleaning import CLEAN_TAPS_CTE, METRO_CTE, TIMED_CLEAN_CTE, TAP_COLUMNS_SQL
 
 
-# Registries at most this many rows are broadcast to the tap side; larger ones are joined
+# Registry segments (one row per device version, about 100 bytes) are broadcast to the
+# tap side up to this many rows, a few tens of megabytes; larger registries are joined
 # by a shuffle on the device number, where adaptive execution splits a hot device.
-REGISTRY_BROADCAST_ROWS = 2_000_000
+REGISTRY_BROADCAST_ROWS = 200_000
 
 
 def hourly_station_flow(metro: DataFrame) -> DataFrame:
