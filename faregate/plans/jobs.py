@@ -40,14 +40,12 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, days, order_b
 
 def dedup_raw_to_clean(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
     """Clean tap table: raw taps with exact repeats removed, written per settlement day,
-    with per-day before and after counts recorded beside it."""
+    with the rows before and after recorded beside it (observed during the write)."""
     raw = cleaning.select_days(fare_taps(spark, tables_dir), days)
     root = new_work_dir(spark, "clean")
     path = os.path.join(root, "clean_taps")
-    write_days(cleaning.clean_taps(raw), path, days)
-    clean = read_days(spark, path, schema=TAP_SCHEMA).select(*TAP_COLUMNS)
-    warehouse.record_dedup_audit(raw, clean, os.path.join(root, "dedup_audit"), days)
-    return clean
+    warehouse.write_clean_with_audit(raw, path, os.path.join(root, "dedup_audit"), None if days is None else list(days))
+    return read_days(spark, path, schema=TAP_SCHEMA).select(*TAP_COLUMNS)
 
 
 def build_metro_taps(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:

@@ -172,3 +172,16 @@ def test_refresh_from_landing_folder_and_command_line(spark, small, scratch, cap
     days = sorted(landed.days_present("metro_taps"))
     run.main(["backfill", "--warehouse", landed.root, "--first-day", str(days[0]), "--last-day", str(days[1])])
     assert {r.table_name: r.n_rows for r in landed.counts().collect()} == expected
+
+
+def test_dedup_audit_is_observed_during_the_clean_write(spark, scratch):
+    taps = edge_taps(spark)
+    clean_path, audit_path = os.path.join(scratch, "clean"), os.path.join(scratch, "audit")
+    warehouse.write_clean_with_audit(taps, clean_path, audit_path, [D1, D2])
+    audit = {r.day: (r.n_raw, r.n_clean, r.n_removed) for r in read_days(spark, audit_path, warehouse.DEDUP_AUDIT_SCHEMA).collect()}
+    assert audit == {D1: (15, 13, 2), D2: (1, 1, 0)}
+    assert read_days(spark, clean_path, TAP_SCHEMA).count() == 14
+
+    warehouse.write_clean_with_audit(taps, os.path.join(scratch, "c2"), os.path.join(scratch, "a2"))
+    total = spark.read.parquet(os.path.join(scratch, "a2", "all_days")).first()
+    assert (total.n_raw, total.n_clean, total.n_removed) == (16, 14, 2)
