@@ -85,3 +85,20 @@ def test_forecast_and_anomaly_jobs_run(spark, small):
     assert jobs.device_anomaly_scores(spark, small).where("score IS NULL").count() == 0
     assert set(r.profile for r in jobs.station_profile_clusters(spark, small).collect()) <= {
         "residential", "business", "interchange", "mixed"}
+
+
+def _final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_journey_pairing_deduplicates_once(spark, small):
+    plan = _final_plan(jobs.pair_card_journeys(spark, small))
+    assert "ReusedExchange" in plan
+    assert plan.count("Window") >= 2
+
+
+def test_most_active_cards_collects_arrays_for_chosen_keys_only(spark, small):
+    plan = jobs.most_active_cards(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # The semi join that picks the top keys sits below the aggregate that collects arrays.
+    assert plan.index("collect_list") < plan.index("LeftSemi")
