@@ -84,7 +84,9 @@ def distinct_taps(taps: DataFrame, late_limit: str | None = None) -> DataFrame:
     if late_limit is None:
         return taps.dropDuplicates()
     cols = taps.columns
-    timed = taps.withColumn("_t", F.coalesce(tap_time("deal_date"), F.col("close_date")))
+    # Watermarks need a zone-aware timestamp; for a lateness bound of days the session
+    # zone's conversion (at most an hour off across a clock change) does not matter.
+    timed = taps.withColumn("_t", F.coalesce(tap_time("deal_date"), F.col("close_date")).cast("timestamp"))
     return timed.withWatermark("_t", late_limit).dropDuplicates(cols + ["_t"]).drop("_t")
 
 

@@ -68,3 +68,11 @@ def test_stream_live_top_restart_equals_batch(spark, odd, scratch):
     expected = reports.top_stations(reports.station_counts(cleaning.entry_taps(metro)))
     got = spark.read.schema("day date, position bigint, station string, count bigint").parquet(top)
     assert _bag(got.select("day", "position", "station", "count")) == _bag(expected)
+
+
+def test_stream_dedup_with_bounded_lateness_equals_batch(spark, odd, scratch):
+    # With a 30-day lateness bound nothing in these 14 days is late, so no row is lost.
+    out, ck = os.path.join(scratch, "clean"), os.path.join(scratch, "ck")
+    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.dedup_taps(s, out, ck, late_limit="30 days"))
+    got = spark.read.schema(TAP_SCHEMA).parquet(out).select(*TAP_COLUMNS)
+    assert _bag(got) == _bag(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
