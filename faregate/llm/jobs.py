@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from faregate.llm import packing, sharding, token_files, web_archive
+from faregate.llm import packing, quality, sharding, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -17,6 +18,39 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(parts: int) -> Column:
+    """The part of 0 to ``parts - 1`` that a document falls into by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def _label(spark: SparkSession, tables_dir: str, name: str, learn_from: Column) -> DataFrame:
+    return _table(spark, tables_dir, "labels").where(learn_from).select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ExampleIndex:
+    """Labelled examples of ``labels.toxic``, without the held-out fifth of documents."""
+    return toxicity.fit_toxicity(_table(spark, tables_dir, "documents"), _label(spark, tables_dir, "toxic", _fold(5) != 0))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> quality.QualityModel:
+    """A classifier of ``labels.quality``, fitted without the held-out quarter of documents."""
+    return quality.fit_quality(_table(spark, tables_dir, "documents"), _label(spark, tables_dir, "quality", _fold(4) != 2))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document; 0.5 and more counts as toxic."""
+    scored = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; 0.7 and more counts as good."""
+    scored = quality.score_quality(_table(spark, tables_dir, "documents"), quality_model(spark, tables_dir))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return scored.select("doc_id", (_fold(4) == 2).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def token_files_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents, written as plane-shuffled files and read back."""
     docs = _table(spark, tables_dir, "documents")

@@ -124,3 +124,13 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int
             end = max(begin + 1, int(np.searchsorted(at, at[begin] + max_bytes, side="right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
+
+
+def prefix_hashes(words: Words, n: int, where: np.ndarray) -> np.ndarray:
+    """Hashes of the first ``n`` bytes of the words selected by ``where``, each at least that long."""
+    start = words.start[where]
+    power, _ = _power_tables(n)
+    out = np.zeros(len(start), np.uint64)
+    for i in range(n):
+        out += _BYTE[_LOWER[words.data[start + i]]] * power[i]
+    return mix(out)
