@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import packing, quality, sharding, token_files, toxicity, web_archive
+from faregate.llm import near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to an indexed web archive and read back by lookup."""
     return web_archive.archive_round_trip(spark, _table(spark, tables_dir, "pages"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=4, percent=80)

@@ -23,7 +23,7 @@ class WordEncoder:
     ids equal those of the tokenizer over whole texts.
     """
 
-    def __init__(self, path: str, remember: int = 1_500_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.remember = remember
         self._forget()

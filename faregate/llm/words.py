@@ -134,3 +134,28 @@ def prefix_hashes(words: Words, n: int, where: np.ndarray) -> np.ndarray:
     for i in range(n):
         out += _BYTE[_LOWER[words.data[start + i]]] * power[i]
     return mix(out)
+
+
+def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ``size`` words of each text, as hashes sorted within the text, and
+    how many each text has. A shorter text has its whole sequence of words as its only run."""
+    h, n, first = words.hash, words.per_text, words.first[:-1]
+    owner = np.repeat(np.arange(len(n)), n)
+    runs, owners = [], []
+    for k in range(1, size + 1):
+        # Runs of k words: everywhere for k = size, else only from the start of a k-word text.
+        if k == size:
+            at = np.flatnonzero(owner[: len(h) - k + 1] == owner[k - 1 :]) if len(h) >= k else np.empty(0, np.int64)
+        else:
+            at = first[n == k]
+        run = h[at] + np.uint64(k)
+        for i in range(1, k):
+            run = mix(run) + h[at + i]
+        runs.append(mix(run))
+        owners.append(owner[at])
+    run, owner = np.concatenate(runs), np.concatenate(owners)
+    order = np.lexsort((run, owner))
+    run, owner = run[order], owner[order]
+    new = np.ones(len(run), bool)
+    new[1:] = (run[1:] != run[:-1]) | (owner[1:] != owner[:-1])
+    return run[new], np.bincount(owner[new], minlength=len(n))
