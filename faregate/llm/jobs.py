@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
+from faregate.llm import language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,11 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"), size=4, percent=80)
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of the documents outside the held-out seventh."""
+    docs = _table(spark, tables_dir, "documents")
+    model = language_model.fit_language_model(docs.where(_fold(7) != 2))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *scored.columns[1:])
