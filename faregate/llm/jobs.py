@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
+from faregate.llm import fingerprints, language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,8 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_model.fit_language_model(docs.where(_fold(7) != 2))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", (_fold(7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of half-edited ones, with their likeness."""
+    return fingerprints.edited_fingerprints(_table(spark, tables_dir, "documents"))
