@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import fingerprints, language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
+from faregate.llm import decontamination, fingerprints, language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -62,9 +62,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_assignment(_table(spark, tables_dir, "documents"))
 
 
+def pack_for_training(docs: DataFrame) -> DataFrame:
+    """Documents packed into sequences of 2048 tokens."""
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return pack_for_training(_table(spark, tables_dir, "documents"))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +93,9 @@ def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents and of half-edited ones, with their likeness."""
     return fingerprints.edited_fingerprints(_table(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the passage; clean documents have no row."""
+    docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.benchmark_passages(docs, benchmark)
