@@ -94,28 +94,56 @@ def resemblance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((a == b).mean(axis=-1) - 1 / 256) / (1 - 1 / 256)
 
 
+class Centres:
+    """Documents of one node that resemble no earlier centre, and which of them are tied."""
+
+    def __init__(self) -> None:
+        self.ids: list[int] = []
+        self.signatures: list[np.ndarray] = []
+        self.group: list[int] = []
+
+    def add(self, doc_id: int, signature: np.ndarray) -> None:
+        self.ids.append(doc_id)
+        self.signatures.append(signature.copy())
+        self.group.append(len(self.group))
+
+    def tie(self, a: int, b: int) -> bool:
+        """Joins the groups of two centres; False if they were one already."""
+        a, b = self.group[a], self.group[b]
+        if a != b:
+            self.group = [a if g == b else g for g in self.group]
+        return a != b
+
+
 def node_candidates(nodes: DataFrame, at_least: float) -> DataFrame:
     """Pairs (a, b) of documents that share a node and may be similar: all such pairs of
     a node of up to ``EXHAUSTIVE`` documents, those with a centre in a larger one."""
 
-    def compare(ids: np.ndarray, signatures: np.ndarray, centres: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Compares the rows with the node's centres, and those that fit none with each other."""
-        for c_id, c_signature in centres:
-            near = resemblance(signatures, c_signature) >= at_least
-            yield ids[near], np.full(near.sum(), c_id)
-        fits = np.zeros(len(ids), bool)
-        for _, c_signature in centres:
-            fits |= resemblance(signatures, c_signature) >= at_least
-        while not fits.all():
-            i = int(np.argmin(fits))
-            near = resemblance(signatures, signatures[i]) >= at_least
-            yield ids[near], np.full(near.sum(), ids[i])
-            centres.append((ids[i], signatures[i]))
-            fits |= near
-            fits[i] = True
+    def compare(ids: np.ndarray, signatures: np.ndarray, node: Centres) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs every row with the centre it resembles most; rows that resemble none become centres."""
+        best, nearest, fits = np.zeros(len(ids)), np.zeros(len(ids), np.int64), np.full(len(ids), -1)
+        k = 0
+        while True:
+            if k == len(node.ids):
+                if (fits >= 0).all():
+                    break
+                i = int(np.argmin(fits))
+                node.add(ids[i], signatures[i])
+            likeness = resemblance(signatures, node.signatures[k])
+            near = likeness >= at_least
+            # One row ties two centres that it resembles; more would add nothing.
+            for other in np.unique(fits[near & (fits >= 0)]).tolist():
+                if node.tie(other, k):
+                    row = np.flatnonzero(near & (fits == other))[:1]
+                    yield np.repeat(ids[row], 2), np.array([node.ids[other], node.ids[k]])
+            fits[near & (fits < 0)] = k
+            better = likeness > best
+            best[better], nearest[better] = likeness[better], k
+            k += 1
+        yield ids, np.array(node.ids)[nearest]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, centres = None, []
+        last, centres = None, Centres()
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -138,7 +166,7 @@ def node_candidates(nodes: DataFrame, at_least: float) -> DataFrame:
                     found.append((ids[a + x[near]], ids[a + y[near]]))
                     continue
                 if node[a] != last:
-                    last, centres = node[a], []
+                    last, centres = node[a], Centres()
                 found += compare(ids[a : a + n], signatures[a : a + n], centres)
             a, b = np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
             pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)])[:, a != b], axis=1)
@@ -170,6 +198,32 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
     return stored(both.mapInArrow(check, "a long, b long"), "links")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """The texts of the documents in ``ids`` (doc_id), stored.
+
+    A bitmap of hashed ids, of a fixed size, keeps most other texts out of the join; the
+    join itself decides.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    marks = np.zeros(bits // 8, np.uint8)
+    words = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
+    )
+    found = words.toPandas()
+    marks.view(np.int64)[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast(marks.tobytes())
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = np.frombuffer(shared.value, np.int64)
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            keep = (bitmap[at >> 6] >> (at & 63)) & 1 == 1
+            yield batch.select(["doc_id", "text"]).filter(pa.array(keep))
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text").withColumn("slot", slot)
+    return stored(rows.mapInArrow(marked, "doc_id long, text string").join(ids, "doc_id"), "texts")
+
+
 def bridges(pairs: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int, block: int) -> DataFrame:
     """Links (a, b) between components whose documents resemble each other.
 
@@ -234,7 +288,7 @@ def near_duplicates(
     margin = 4 * (s * (1 - s) / SIGNATURE) ** 0.5
     pairs = stored(node_candidates(branch(sets, node_rows), s - margin), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id"), "texts")
+    texts = texts_of(docs, ids)
     links = confirm(pairs, texts, size, percent)
     more = bridges(pairs, connected_components(links), texts, size, percent, block)
     components = connected_components(links.unionByName(more))
