@@ -103,7 +103,7 @@ def with_next(docs: DataFrame, text: str, derived: dict[str, Callable[[Column],
     one in another range.
     """
     place = _ranges(docs, rows)
-    order = Window.partitionBy("range").orderBy("doc_id")
+    order = Window.partitionBy("range").orderBy("doc_id", text)
     names = [text, *derived]
     ahead = {f"next_{n}": F.lead(n).over(order) for n in names}
     ranged = (
@@ -117,10 +117,15 @@ def with_next(docs: DataFrame, text: str, derived: dict[str, Callable[[Column],
     following = ids.select(
         "range", F.coalesce(F.lead("range").over(Window.orderBy("range")), F.first("range").over(everywhere)).alias("after")
     )
-    first = docs.groupBy(place.alias("after")).agg(F.min_by(text, F.struct("doc_id")).alias(f"next_{text}"))
-    first = first.withColumns({f"next_{n}": make(F.col(f"next_{text}")) for n, make in derived.items()})
+    by = F.struct("doc_id", text)
+    ends = docs.groupBy(place.alias("range")).agg(
+        F.max_by(F.struct(*docs.columns), by).alias("last"), F.min_by(text, by).alias(f"next_{text}")
+    )
+    first = ends.select(F.col("range").alias("after"), f"next_{text}")
+    last = ends.select("range", "last.*").join(following, "range").join(first, "after")
+    last = last.withColumns({n: make(F.col(text)) for n, make in derived.items()})
+    last = last.withColumns({f"next_{n}": make(F.col(f"next_{text}")) for n, make in derived.items()})
     columns = [*docs.columns, *derived, *ahead]
-    last = ranged.where("last").drop(*ahead).join(following, "range").join(first, "after")
     return ranged.where("not last").select(*columns).unionByName(last.select(*columns))
 
 
