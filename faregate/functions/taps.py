@@ -25,11 +25,11 @@ SERVICE_OPENS = "06:14:00"
 SERVICE_CLOSES = "23:59:00"
 
 # The only tap-time shape accepted: yyyy-MM-dd HH:mm:ss.
-TAP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TAP_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A decimal amount, surrounding white space allowed; group 1 is the number.
 DECIMAL_AMOUNT = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
 # An amount made of ASCII digits only.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 # Station-name suffix meaning "station".
 STATION_SUFFIX = "站"
 

@@ -216,8 +216,9 @@ def forecast_backtest(metro: DataFrame, weeks: int = 4) -> DataFrame:
     daily = station_day_entries(metro)
     last = daily.agg(F.max("day")).first()[0]
     fc = _forecast(daily, last, weeks)
-    actual = daily.where(F.col("day") == F.lit(last)).select("station", F.col("n").alias("actual"))
-    both = fc.join(actual, "station", "full").fillna(0.0, subset=["forecast"]).fillna(0, subset=["actual"])
+    actual = daily.where(F.col("day") == F.lit(last)).select(F.col("station").alias("at"), F.col("n").alias("actual"))
+    # Taps without a station name count as one station on both sides.
+    both = fc.join(actual, F.col("station").eqNullSafe(F.col("at")), "full").fillna(0.0, subset=["forecast"]).fillna(0, subset=["actual"])
     return both.agg(
         F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mae"),
         F.avg("actual").alias("mean_actual"),

@@ -172,10 +172,12 @@ def device_silent_days(clean: DataFrame, registry: DataFrame, days: DataFrame) -
 def device_peak_minute(clean: DataFrame) -> DataFrame:
     """Per (day, device) over taps with a tap time: taps, the busiest minute (earliest on
     a tie) and its taps. Counting per minute first bounds each device-day to 1,440 rows."""
+    # Subtracting the seconds keeps the time free of any zone, which date_trunc would not.
+    minute = F.col("tap_time") - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), F.col("tap_time")))
     per_minute = (
         clean.withColumn("tap_time", tap_time("deal_date"))
         .where(F.col("tap_time").isNotNull())
-        .groupBy("day", "equ_no", F.date_trunc("minute", "tap_time").cast("timestamp_ntz").alias("minute"))
+        .groupBy("day", "equ_no", minute.alias("minute"))
         .agg(F.count("*").alias("n"))
     )
     return per_minute.groupBy("day", "equ_no").agg(

@@ -222,7 +222,9 @@ def current_card_accounts(spark: SparkSession, tables_dir: str, table_path: str
         merged = summaries.upsert_card_accounts(existing, registrations)
         # The merge reads the table it replaces, so it is checkpointed first.
         merged = merged.checkpoint()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         merged = summaries.current_card_accounts(registrations)
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -466,7 +468,7 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed responses into the raw table (exactly once per response across
     restarts) and quarantine bad ones; returns the raw table after the stream drains."""
     root, ck = _run_stream_dir(spark, "stream-ingest")
-    src = taps_stream.file_stream(spark, tables_dir, taps_stream.PAGES_SCHEMA, "tap_pages.parquet")
+    src = taps_stream.table_stream(spark, tables_dir, "tap_pages", taps_stream.PAGES_SCHEMA)
     raw = os.path.join(root, "raw_taps")
     taps_stream.await_all(taps_stream.ingest_pages(src, raw, os.path.join(root, "bad_responses"), ck))
     return spark.read.schema(TAP_SCHEMA).parquet(raw).select(*TAP_COLUMNS)
@@ -475,7 +477,7 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream raw taps into the clean table, each distinct row once."""
     root, ck = _run_stream_dir(spark, "stream-dedup")
-    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     clean = os.path.join(root, "clean_taps")
     taps_stream.dedup_taps(src, clean, ck).awaitTermination()
     return spark.read.schema(TAP_SCHEMA).parquet(clean).select(*TAP_COLUMNS)
@@ -485,7 +487,7 @@ def stream_station_entry_windows(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream metro entry counts per station in 15-minute windows of tap time."""
     root, ck = _run_stream_dir(spark, "stream-windows")
     table = ChangelogTable(os.path.join(root, "windows"), ["station", "window_start"], taps_stream.WINDOW_SCHEMA)
-    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     taps_stream.station_entry_windows(src, table, ck).awaitTermination()
     return table.current(spark)
 
@@ -494,7 +496,7 @@ def stream_card_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream per-card daily metro tap counts."""
     root, ck = _run_stream_dir(spark, "stream-card-days")
     table = ChangelogTable(os.path.join(root, "card_days"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA)
-    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     taps_stream.card_day_counts(src, table, ck).awaitTermination()
     return table.current(spark)
 
@@ -504,7 +506,7 @@ def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10)
     root, ck = _run_stream_dir(spark, "stream-top")
     counts = ChangelogTable(os.path.join(root, "station_days"), ["day", "station"], taps_stream.STATION_DAY_SCHEMA)
     top = os.path.join(root, "top_stations")
-    src = taps_stream.file_stream(spark, tables_dir, TAP_SCHEMA, "fare_taps.parquet")
+    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     taps_stream.live_top_stations(src, counts, top, ck, n).awaitTermination()
     return spark.read.schema("day date, position bigint, station string, count bigint").parquet(top).select(
         "day", "position", "station", "count"

@@ -44,6 +44,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A stored table as a stream, whether it is one file or a folder of part files."""
+    # A braced name is a pattern, which may match either; a plain path must be a folder.
+    return spark.readStream.schema(schema).parquet(f"{tables_dir}/{{{name}.parquet}}")
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
