@@ -26,6 +26,15 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every id has at most one link, to an id that has none itself."""
+    ends = links.select("a", F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        links.select(F.col("b").alias("a"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    ids = ends.groupBy("a").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return ids.agg(F.count_if(F.expr("down > 1 or (down = 1 and up = 1)"))).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b): the smallest id reachable from it.
 
@@ -35,13 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-    mark = F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))
-    before = None
-    while True:
-        now = links.agg(F.count("*"), mark).first()
-        if now == before:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
-                links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-            )
-        before = now
+    while not _settled(links):
         links = stored(_star(_star(links, large=True), large=False), "links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+    )
