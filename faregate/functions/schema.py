@@ -36,7 +36,7 @@ PAGE_SCHEMA = T.StructType(
     [
         T.StructField("total", T.LongType()),
         T.StructField("data", T.ArrayType(PAGE_TAP_SCHEMA)),
-        T.StructField("page", T.LongType()),
+        T.StructField("page", T.DoubleType()),
         T.StructField("rows", T.LongType()),
     ]
 )

@@ -8,6 +8,7 @@ on executors, so neither taps nor features pass through the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -174,7 +175,8 @@ def station_day_entries(metro: DataFrame) -> DataFrame:
 def station_entry_forecast(metro: DataFrame, target_day=None, weeks: int = 4) -> DataFrame:
     """Forecast each station's metro entries on ``target_day`` (default: the day after
     the last day) from earlier days: the mean of the same weekday over the last
-    ``weeks`` weeks blended evenly with the mean of the last seven days. Days without
+    ``weeks`` weeks, blended evenly with the mean of the last seven days times the
+    weekday's usual share of a day's entries over all stations. Days without
     entries count as zero; means divide by calendar days, so no station-day grid is
     built. ``backtest`` compares the same rule with the last day's actual counts."""
     daily = station_day_entries(metro)
@@ -202,10 +204,13 @@ def _forecast(daily: DataFrame, target, weeks: int) -> DataFrame:
     days7 = max(1, min(7, (target - first).days)) if first is not None else 7
     mean7 = F.col("s7") / F.lit(float(days7))
     meanw = F.col("sw") / F.lit(float(len(same))) if same else mean7
+    # One row: how busy this weekday is against the last seven days, over all stations.
+    whole = agg.agg(F.sum(meanw).alias("w"), F.sum(mean7).alias("d")).first()
+    weekday = whole["w"] / whole["d"] if whole["w"] and whole["d"] else 1.0
     return agg.select(
         "station",
         F.lit(target).alias("forecast_day"),
-        (0.5 * mean7 + 0.5 * meanw).alias("forecast"),
+        (0.5 * weekday * mean7 + 0.5 * meanw).alias("forecast"),
         mean7.alias("mean_7d"),
         meanw.alias("same_weekday_mean"),
     )
@@ -261,50 +266,52 @@ def device_anomaly_scores(clean: DataFrame, threshold: float = 3.5) -> DataFrame
     )
 
 
-def predict_exit_station(journeys: DataFrame, test_day=None) -> DataFrame:
-    """Predict exits of the entries made on ``test_day`` (default: the last entry date)
-    from journeys made before it: the card's most frequent exit from that entry station,
-    else the most frequent exit from that station at that hour, else from that station.
-    Ties go to the smallest station name. Returns predictions with the actual exit."""
-    j = journeys.withColumn("d", F.to_date("entry_time")).withColumn("h", F.hour("entry_time"))
+def predict_exit_station(entries: DataFrame, test_day=None, prior: float = 60.0) -> DataFrame:
+    """Predicts the exit of every entry made on ``test_day`` (default: the last entry date)
+    from entries made before it (card_no, entry_time, entry_station, exit_station).
+
+    Candidates are the usual exits of the card from that station, of the card, of the
+    station at that hour and of the station. A candidate's chance is its share of those
+    trips, drawn towards its share of all trips as if ``prior`` more had been seen, so that
+    a few trips alone decide nothing. The likeliest wins, or else the most common exit of
+    all. Returns predictions with their basis and the actual exit, NULL if there is none.
+    """
+    e = entries.withColumn("d", F.to_date("entry_time")).withColumn("h", F.hour("entry_time"))
     if test_day is None:
-        test_day = j.agg(F.max("d")).first()[0]
-    train = j.where((F.col("d") < F.lit(test_day)) & F.col("exit_station").isNotNull())
-    test = j.where(F.col("d") == F.lit(test_day))
-
-    def most_frequent(keys: list[str], name: str) -> DataFrame:
-        counts = train.groupBy(*keys, "exit_station").agg(F.count("*").alias("n"))
-        best = counts.groupBy(*keys).agg(F.min(F.struct((-F.col("n")).alias("neg"), "exit_station")).alias("b"))
-        return best.select(*(F.col(k).alias(f"_{name}_{k}") for k in keys), F.col("b.exit_station").alias(name))
-
-    by_card = most_frequent(["card_no", "entry_station"], "p_card")
-    by_hour = most_frequent(["entry_station", "h"], "p_hour")
-    by_station = most_frequent(["entry_station"], "p_station")
-    out = (
-        test.join(
-            by_card,
-            test["card_no"].eqNullSafe(F.col("_p_card_card_no"))
-            & test["entry_station"].eqNullSafe(F.col("_p_card_entry_station")),
-            "left",
+        test_day = e.agg(F.max("d")).first()[0]
+    train = e.where((F.col("d") < F.lit(test_day)) & F.col("exit_station").isNotNull())
+    exits = train.groupBy("exit_station").agg(F.count("*").alias("n_exit"))
+    total = exits.agg(F.sum("n_exit").alias("n"), F.max(F.struct("n_exit", "exit_station")).alias("top")).first()
+    trips, top = total["n"] or 1, total["top"] or (0, None)
+
+    out = e.where(F.col("d") == F.lit(test_day))
+    guesses = [F.struct(F.lit(top[0] / trips).alias("chance"), F.lit(top[1]).cast("string").alias("station"), F.lit("overall").alias("basis"))]
+    for basis, keys in {
+        "card_and_station": ["card_no", "entry_station"],
+        "card": ["card_no"],
+        "station_and_hour": ["entry_station", "h"],
+        "station": ["entry_station"],
+    }.items():
+        counts = train.groupBy(*keys, "exit_station").agg(F.count("*").alias("n")).join(exits, "exit_station")
+        weight = F.col("n") + prior * F.col("n_exit") / trips
+        best = counts.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(
+            F.max(F.struct(weight.alias("weight"), "exit_station")).alias("best"), F.sum("n").alias("all")
         )
-        .join(
-            by_hour,
-            test["entry_station"].eqNullSafe(F.col("_p_hour_entry_station")) & (test["h"] == F.col("_p_hour_h")),
-            "left",
+        guess = F.struct(
+            (F.col("best.weight") / (F.col("all") + prior)).alias("chance"),
+            F.col("best.exit_station").alias("station"),
+            F.lit(basis).alias("basis"),
         )
-        .join(by_station, test["entry_station"].eqNullSafe(F.col("_p_station_entry_station")), "left")
-    )
-    predicted = F.coalesce("p_card", "p_hour", "p_station")
-    basis = (
-        F.when(F.col("p_card").isNotNull(), "card_history")
-        .when(F.col("p_hour").isNotNull(), "station_hour")
-        .when(F.col("p_station").isNotNull(), "station")
-    )
+        best = best.select(*(f"_{k}" for k in keys), guess.alias(basis))
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        out = out.join(best, same, "left").drop(*(f"_{k}" for k in keys))
+        guesses.append(F.col(basis))
+    out = out.withColumn("guess", F.greatest(*guesses))
     return out.select(
         "card_no",
         "entry_time",
         "entry_station",
-        predicted.alias("predicted_exit_station"),
-        basis.alias("basis"),
+        F.col("guess.station").alias("predicted_exit_station"),
+        F.col("guess.basis").alias("basis"),
         F.col("exit_station").alias("actual_exit_station"),
     )

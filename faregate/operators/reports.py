@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.functions.schema import RANKING_ARRAY_FIELDS, TAP_FIELDS, WIDE_ARRAY_FIELDS
+from faregate.functions.schema import CARD_SPEND_SCHEMA, RANKING_ARRAY_FIELDS, TAP_FIELDS, WIDE_ARRAY_FIELDS
 from faregate.functions.taps import METRO_ENTRY, METRO_EXIT, amount
 from faregate.operators.cleaning import AMOUNT_SQL, METRO_CTE, entry_taps, exit_taps, select_days
 
@@ -144,6 +144,12 @@ def sum_amounts(arr: Column) -> Column:
     )
 
 
+def card_spend_from_wide(wide: DataFrame) -> DataFrame:
+    """``card_spend_ranking`` of each day, from the stored per-card daily histories."""
+    totals = {f"{name}_sum": _null_card_sum(sum_amounts(F.col(f"{name}_arr"))) for name in ("deal_value", "deal_money")}
+    return wide.withColumns(totals).select(*CARD_SPEND_SCHEMA.fieldNames())
+
+
 def card_totals_from_wide(wide: DataFrame) -> DataFrame:
     """Per non-NULL card over all wide rows: (card_no, deal_value_sum, deal_money_sum),
     the totals of the amounts in its fare and charge arrays. Each row's arrays are summed

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
-from faregate.operators import audit, cards, cleaning, graph, journeys, learn, reports, stations, summaries
+from faregate.operators import audit, cards, cleaning, fares, graph, journeys, learn, reports, stations, summaries
 from faregate.plans import warehouse
 from faregate.plans.storage import new_work_dir, read_days, write_days
 from faregate.sources import pages
@@ -459,51 +459,55 @@ def backfill_days(
 # --- streaming ----------------------------------------------------------------------------
 
 
-def _run_stream_dir(spark: SparkSession, purpose: str) -> tuple[str, str]:
-    root = new_work_dir(spark, purpose)
+# Each job keeps its tables and progress under ``root`` (a fresh shared folder when not
+# given); called again with the same ``root``, it goes on with what has arrived since.
+
+
+def _run_stream_dir(spark: SparkSession, purpose: str, root: str | None) -> tuple[str, str]:
+    root = root or new_work_dir(spark, purpose)
     return root, os.path.join(root, "_checkpoint")
 
 
-def stream_ingest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_ingest_pages(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the landed responses into the raw table (exactly once per response across
     restarts) and quarantine bad ones; returns the raw table after the stream drains."""
-    root, ck = _run_stream_dir(spark, "stream-ingest")
+    root, ck = _run_stream_dir(spark, "stream-ingest", root)
     src = taps_stream.table_stream(spark, tables_dir, "tap_pages", taps_stream.PAGES_SCHEMA)
     raw = os.path.join(root, "raw_taps")
     taps_stream.await_all(taps_stream.ingest_pages(src, raw, os.path.join(root, "bad_responses"), ck))
     return spark.read.schema(TAP_SCHEMA).parquet(raw).select(*TAP_COLUMNS)
 
 
-def stream_dedup_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_taps(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw taps into the clean table, each distinct row once."""
-    root, ck = _run_stream_dir(spark, "stream-dedup")
+    root, ck = _run_stream_dir(spark, "stream-dedup", root)
     src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     clean = os.path.join(root, "clean_taps")
     taps_stream.dedup_taps(src, clean, ck).awaitTermination()
     return spark.read.schema(TAP_SCHEMA).parquet(clean).select(*TAP_COLUMNS)
 
 
-def stream_station_entry_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_station_entry_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream metro entry counts per station in 15-minute windows of tap time."""
-    root, ck = _run_stream_dir(spark, "stream-windows")
+    root, ck = _run_stream_dir(spark, "stream-windows", root)
     table = ChangelogTable(os.path.join(root, "windows"), ["station", "window_start"], taps_stream.WINDOW_SCHEMA)
     src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     taps_stream.station_entry_windows(src, table, ck).awaitTermination()
     return table.current(spark)
 
 
-def stream_card_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_card_day_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream per-card daily metro tap counts."""
-    root, ck = _run_stream_dir(spark, "stream-card-days")
+    root, ck = _run_stream_dir(spark, "stream-card-days", root)
     table = ChangelogTable(os.path.join(root, "card_days"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA)
     src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
     taps_stream.card_day_counts(src, table, ck).awaitTermination()
     return table.current(spark)
 
 
-def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
     """Stream each day's ``n`` busiest entry stations."""
-    root, ck = _run_stream_dir(spark, "stream-top")
+    root, ck = _run_stream_dir(spark, "stream-top", root)
     counts = ChangelogTable(os.path.join(root, "station_days"), ["day", "station"], taps_stream.STATION_DAY_SCHEMA)
     top = os.path.join(root, "top_stations")
     src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
@@ -568,8 +572,24 @@ def device_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_exit_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exit predictions for the last day's entries, from earlier journeys."""
-    return learn.predict_exit_station(_journeys(spark, tables_dir))
+    """Exit predictions for all entries of the last day, from earlier journeys."""
+    return learn.predict_exit_station(journeys.entry_outcomes(cleaning.clean_taps(fare_taps(spark, tables_dir))))
+
+
+def discount_mismatch_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charged taps whose amount does not fit the kind the card was registered as."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    return fares.discount_mismatch_taps(clean, read_table(spark, tables_dir, "card_accounts"))
+
+
+def riders_in_system(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Riders inside the metro at every quarter hour, by the line they entered on."""
+    return journeys.riders_in_system(_journeys(spark, tables_dir))
+
+
+def bus_metro_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, changes between metro stations and bus routes and the time between the taps."""
+    return journeys.bus_metro_transfers(cleaning.clean_taps(fare_taps(spark, tables_dir)))
 
 
 def station_entry_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
     python -m faregate.plans.run refresh --warehouse ROOT --landing PATH [--days D1,D2] [--runs PATH]
     python -m faregate.plans.run backfill --warehouse ROOT --first-day D1 --last-day D2
+    python -m faregate.plans.run layer --warehouse ROOT --layer NAME --days D1,D2
 
 ``refresh`` merges the responses landed under PATH into the raw table and rebuilds every
 layer for the given days (default: all days in the raw table); it resumes a refresh
-that stopped part way. ``backfill`` rebuilds the derived layers for a day range. Both
-print each table's row counts.
+that stopped part way. ``backfill`` rebuilds the derived layers for a day range; ``layer`` rebuilds one of them for the
+given days from the table below it. All print each table's row counts.
 """
 
 from __future__ import annotations
@@ -36,12 +37,18 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--warehouse", required=True)
     b.add_argument("--first-day", required=True)
     b.add_argument("--last-day", required=True)
+    one = sub.add_parser("layer")
+    one.add_argument("--warehouse", required=True)
+    one.add_argument("--layer", required=True, choices=warehouse.DERIVED)
+    one.add_argument("--days", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"faregate-{args.command}").getOrCreate()
     if args.command == "refresh":
         runs = spark.read.parquet(args.runs) if args.runs else None
         out = warehouse.refresh_landed(spark, args.warehouse, args.landing, _days(args.days), runs, args.database)
+    elif args.command == "layer":
+        out = warehouse.rebuild_layer(spark, args.warehouse, args.layer, _days(args.days))
     else:
         out = warehouse.backfill(
             spark, args.warehouse, dt.date.fromisoformat(args.first_day), dt.date.fromisoformat(args.last_day)

@@ -55,7 +55,9 @@ def write_days(
     """Replace the given days of the table at ``path`` with ``df``'s rows.
 
     ``days`` names the days being refreshed; None means the days present in ``df``.
-    With ``order_by``, rows are range-partitioned on (day, *order_by) and sorted, so
+    Rows are gathered by day first, so that a day gets few files however many tasks there
+    are; adaptive execution still splits a large day over several tasks.
+    With ``order_by``, rows are instead range-partitioned on (day, *order_by) and sorted, so
     each day's files are written in that order without funnelling a whole day through
     one task. The days that received rows are observed during the same write (one
     small set per day count, no extra pass) and returned as text, None for no day.
@@ -66,8 +68,7 @@ def write_days(
         F.collect_set(F.col("day").cast("string")).alias("days"),
         F.count_if(F.col("day").isNull()).alias("null_days"),
     )
-    if order_by:
-        observed = observed.orderBy("day", *order_by)
+    observed = observed.orderBy("day", *order_by) if order_by else observed.hint("rebalance", "day")
     (
         observed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

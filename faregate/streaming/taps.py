@@ -10,9 +10,7 @@ progress in a checkpoint folder, so a restarted query resumes where it stopped.
   metro taps counted per key, kept current in a changelog table (see ``sinks``).
 
 Deduplication state holds every distinct row seen so that a repeat arriving at any
-later time is still dropped. Where arrival is known to lag tap time by a bounded
-amount, ``late_limit`` (e.g. ``"8 days"``) adds an event-time watermark that bounds the
-state; rows later than that are then dropped.
+later time is still dropped; no row is dropped for being late.
 """
 
 from __future__ import annotations
@@ -85,28 +83,21 @@ def ingest_pages(
     return [q_taps, q_bad]
 
 
-def distinct_taps(taps: DataFrame, late_limit: str | None = None) -> DataFrame:
+def distinct_taps(taps: DataFrame) -> DataFrame:
     """Streaming deduplication over all twelve columns (NULLs equal)."""
-    if late_limit is None:
-        return taps.dropDuplicates()
-    cols = taps.columns
-    # Watermarks need a zone-aware timestamp; for a lateness bound of days the session
-    # zone's conversion (at most an hour off across a clock change) does not matter.
-    timed = taps.withColumn("_t", F.coalesce(tap_time("deal_date"), F.col("close_date")).cast("timestamp"))
-    return timed.withWatermark("_t", late_limit).dropDuplicates(cols + ["_t"]).drop("_t")
+    return taps.dropDuplicates()
 
 
 def dedup_taps(
     taps: DataFrame,
     clean_path: str,
     checkpoint: str,
-    late_limit: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a query appending each distinct tap row once to the clean table, per day."""
     return _trigger(
-        distinct_taps(taps, late_limit)
+        distinct_taps(taps)
         .writeStream.format("parquet")
         .partitionBy("day")
         .option("path", clean_path)
@@ -116,8 +107,8 @@ def dedup_taps(
     ).start()
 
 
-def _metro(taps: DataFrame, late_limit: str | None) -> DataFrame:
-    return cleaning.metro_taps(distinct_taps(taps, late_limit))
+def _metro(taps: DataFrame) -> DataFrame:
+    return cleaning.metro_taps(distinct_taps(taps))
 
 
 WINDOW_SCHEMA = T.StructType(
@@ -154,12 +145,11 @@ def station_entry_windows(
     table: ChangelogTable,
     checkpoint: str,
     minutes: int = 15,
-    late_limit: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a query counting metro entries per station in aligned windows of tap time."""
-    entries = _metro(taps, late_limit).where(F.col("deal_type") == METRO_ENTRY)
+    entries = _metro(taps).where(F.col("deal_type") == METRO_ENTRY)
     w = F.window(tap_time("deal_date"), f"{minutes} minutes")
     agg = entries.groupBy("station", w.alias("w")).agg(F.count("*").alias("n_entries")).select(
         "station",
@@ -174,12 +164,11 @@ def card_day_counts(
     taps: DataFrame,
     table: ChangelogTable,
     checkpoint: str,
-    late_limit: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a query keeping per (day, card) metro tap counts current."""
-    agg = _metro(taps, late_limit).groupBy("day", "card_no").agg(F.count("*").alias("count"))
+    agg = _metro(taps).groupBy("day", "card_no").agg(F.count("*").alias("count"))
     return _start_changelog(agg, table, checkpoint, available_now, interval)
 
 
@@ -189,14 +178,13 @@ def live_top_stations(
     top_path: str,
     checkpoint: str,
     n: int = 10,
-    late_limit: str | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start a query keeping each day's ``n`` busiest entry stations current: station-day
     counts go to a changelog, and after each batch the top ``n`` of the days it touched
     are recomputed from the current counts and replace those days in ``top_path``."""
-    entries = _metro(taps, late_limit).where(F.col("deal_type") == METRO_ENTRY)
+    entries = _metro(taps).where(F.col("deal_type") == METRO_ENTRY)
     agg = entries.groupBy("day", "station").agg(F.count("*").alias("count"))
 
     def refresh_top(batch: DataFrame, batch_id: int) -> None:

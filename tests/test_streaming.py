@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.operators import cleaning, reports
+from faregate.plans import jobs
 from faregate.sources.tables import read_table
 from faregate.streaming import taps as taps_stream
 from faregate.streaming.sinks import ChangelogTable
@@ -70,9 +71,8 @@ def test_stream_live_top_restart_equals_batch(spark, odd, scratch):
     assert _bag(got.select("day", "position", "station", "count")) == _bag(expected)
 
 
-def test_stream_dedup_with_bounded_lateness_equals_batch(spark, odd, scratch):
-    # With a 30-day lateness bound nothing in these 14 days is late, so no row is lost.
-    out, ck = os.path.join(scratch, "clean"), os.path.join(scratch, "ck")
-    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.dedup_taps(s, out, ck, late_limit="30 days"))
-    got = spark.read.schema(TAP_SCHEMA).parquet(out).select(*TAP_COLUMNS)
-    assert _bag(got) == _bag(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
+def test_stream_job_goes_on_in_its_folder(spark, odd, scratch):
+    root = os.path.join(scratch, "stream")
+    expected = _bag(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
+    assert _bag(jobs.stream_dedup_taps(spark, odd, root=root)) == expected
+    assert _bag(jobs.stream_dedup_taps(spark, odd, root=root)) == expected
