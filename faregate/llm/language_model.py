@@ -249,6 +249,8 @@ def fit_language_model(docs: DataFrame, part_bytes: int = 32 << 20) -> LanguageM
     names, starts = _listed(files, parts, folder, "words", "counts")
     model.words, model.word_counts = Arrays(folder, names, starts, "words", np.uint64), Arrays(folder, names, starts, "counts", np.uint64)
     model.size, model.tokens = int(starts[-1]), sum(f["total"] for f in files)
+    if model.size + 2 > 1 << 32:
+        raise ValueError(f"{model.size} distinct words; a pair of word numbers holds 32 bits each")
 
     # Parts of the pairs hold equal ranges of first words, and their statistics in full.
     limits = -(-np.arange(parts + 1) * (model.size + 2) // parts)
@@ -262,7 +264,8 @@ def fit_language_model(docs: DataFrame, part_bytes: int = 32 << 20) -> LanguageM
         at = before[first] - limits[part]
         for name, values in (("total", counts), ("once", counts == 1), ("twice", counts == 2), ("more", counts > 2)):
             contexts[name][at] = np.add.reduceat(values.astype(np.uint64), first)
-        name = _save(folder, pairs=keys, counts=counts.astype(np.uint32), contexts=contexts)
+        # Counts as floats are exact up to 2^24 and never overflow; beyond, seven digits are enough.
+        name = _save(folder, pairs=keys, counts=counts.astype(np.float32), contexts=contexts)
         followed, n = add_up(keys & np.uint64(0xFFFFFFFF))
         rest = runs_by_part(followed, n, model.word_part(followed))
         sizes = [int((counts == k).sum()) for k in (1, 2, 3, 4)]
@@ -282,7 +285,7 @@ def fit_language_model(docs: DataFrame, part_bytes: int = 32 << 20) -> LanguageM
     found = stored(counted.groupBy("part").applyInArrow(save_pairs, f"{schema}, keys binary, counts binary"), "pairs")
     files = found.where("name is not null").select("part", "name", "n", "sizes").collect()
     names, starts = _listed(files, parts, folder, "pairs", "counts")
-    model.pairs, model.pair_counts = Arrays(folder, names, starts, "pairs", np.uint64), Arrays(folder, names, starts, "counts", np.uint32)
+    model.pairs, model.pair_counts = Arrays(folder, names, starts, "pairs", np.uint64), Arrays(folder, names, starts, "counts", np.float32)
     model.contexts = Arrays(folder, _filled(files, limits, folder, "contexts", CONTEXT), limits, "contexts", CONTEXT)
     model.pair_types = int(starts[-1])
     model.pair_discounts = discounts(np.sum([f["sizes"] for f in files] or [[0] * 4], axis=0))
