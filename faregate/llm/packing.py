@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faregate.llm.store import stored
-from faregate.llm.tokens import byte_level_ids
+from faregate.llm.tokens import ByteLevelEncoder, kept
 from faregate.llm.words import slices
 
 
@@ -83,10 +83,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, wi
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = kept(ByteLevelEncoder, tokenizer)
         for batch in slices(batches):
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), byte_level_ids(tokenizer, batch.column(1).to_pylist())):
-                ids = np.append(ids, np.uint32(end_id))
+            found, at = encoder.encode(batch.column(1))
+            each = np.split(np.insert(found, at[1:], end_id).astype("<u4"), at[1:-1] + np.arange(1, batch.num_rows))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), each):
                 stops = [*range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip([0, *stops], stops)):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b]), *([ids[a:b].tobytes()] if with_ids else [])))

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from tokenizers import Tokenizer
 
-from faregate.llm.words import split_words
+from faregate.llm.words import Words, split_before_spaces, split_words
 
 
 class WordEncoder:
     """Ids of a tokenizer that drops white space and ignores case, such as a BPE with word ends.
 
     Such a tokenizer handles each word on its own, so every distinct word is tokenized
-    once and remembered (``remember`` words at most; then the memory starts afresh). The
-    ids equal those of the tokenizer over whole texts.
+    once and remembered (``remember`` words at most, with 16 ids each on average; then the
+    memory starts afresh). The ids equal those of the tokenizer over whole texts.
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
@@ -28,6 +25,9 @@ class WordEncoder:
         self.remember = remember
         self._forget()
 
+    def split(self, texts: pa.Array) -> Words:
+        return split_words(texts, before_stops=True)
+
     def _forget(self) -> None:
         self.index: dict[int, int] = {}
         self.begin = np.zeros(1 << 16, np.int64)
@@ -47,14 +47,15 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (and the last end)."""
-        words = split_words(texts, before_stops=True)
+        words = self.split(texts)
         if not len(words.hash):
             return np.empty(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         code, distinct = pd.factorize(words.hash)
         keys = distinct.tolist()
         at = np.fromiter((self.index.get(k, -1) for k in keys), np.int64, len(keys))
         if (at < 0).any():
-            if len(self.index) + (at < 0).sum() > self.remember:
+            known = len(self.index)
+            if known + (at < 0).sum() > self.remember or self.begin[known] > 16 * self.remember:
                 self._forget()
                 at[:] = -1
             new = np.flatnonzero(at < 0)
@@ -72,22 +73,12 @@ class WordEncoder:
         return ids, np.concatenate([[0], ends])[words.first]
 
 
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a tokenizers JSON file as a ``tiktoken`` encoding.
+class ByteLevelEncoder(WordEncoder):
+    """Ids of a byte-level BPE, which keeps case and white space and joins a space to the
+    word after it. Special tokens in a text must begin with ``<``."""
 
-    Ids are those of the file, several times faster to compute. Such files write each byte
-    as a printable character: printable Latin-1 bytes as themselves, the others in order
-    from U+0100.
-    """
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte_of = {chr(b): b for b in plain}
-    byte_of |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding("byte-level", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+    def split(self, texts: pa.Array) -> Words:
+        return split_before_spaces(texts)
 
 
 _kept: dict[tuple[type | object, str], object] = {}
@@ -98,10 +89,3 @@ def kept(make, path: str):
     if (make, path) not in _kept:
         _kept[make, path] = make(path)
     return _kept[make, path]
-
-
-def byte_level_ids(path: str, texts: Iterator[str | None]) -> Iterator[np.ndarray]:
-    """Ids of each text (null: none) by the byte-level tokenizer file at ``path``."""
-    encoding = kept(byte_level_encoding, path)
-    for text in texts:
-        yield encoding.encode_to_numpy(text, allowed_special="all") if text else np.empty(0, np.uint32)

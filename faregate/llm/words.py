@@ -27,6 +27,10 @@ _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".,!?;:"]] = True
+_WORD_BYTE = np.where(_WHITE, np.uint64(0), _BYTE[_LOWER])
+# First bytes of characters that are surely no white space, without "<", which begins special tokens.
+_OPENS = np.zeros(256, bool)
+_OPENS[[*range(0x21, 0x3C), *range(0x3D, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -82,6 +86,37 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Hash of each ascending byte range. ``value`` gives each byte's, 0 for those between ranges."""
+    out = np.empty(len(start), np.uint64)
+    done = 0
+    while done < len(start):
+        origin = start[done]
+        stop = max(done + 1, np.searchsorted(start, origin + _SEGMENT))
+        part = data[origin : end[stop - 1]]
+        power, inverse = _power_tables(len(part))
+        begin = start[done:stop] - origin
+        out[done:stop] = np.add.reduceat(value[part] * power[: len(part)], begin) * inverse[begin]
+        done = stop
+    return mix(out)
+
+
+def split_before_spaces(texts: pa.Array) -> Words:
+    """Each text cut before every space that a character other than white space follows.
+
+    Nothing is left out, and upper and lower case differ. Byte-level tokenizers join such a
+    space to what follows it, so they give a piece the same ids alone as within its text.
+    """
+    data, at = text_bytes(texts)
+    n = len(data)
+    begins = np.zeros(n + 1, bool)
+    begins[at] = True
+    begins[1 : n - 1] |= (data[1:-1] == 32) & _OPENS[data[2:]] & ~begins[2:n]
+    start = np.flatnonzero(begins[:n])
+    end = np.append(start[1:], n)[: len(start)]
+    return Words(data, _hashes(data, start, end, _BYTE), start, end, np.diff(np.searchsorted(start, at)))
+
+
 def split_words(texts: pa.Array, before_stops: bool = False) -> Words:
     """The words of each text. With ``before_stops``, a word also ends between a letter or
     digit and one of ``. , ! ? ; :``, so that "word" and "word," have a word in common."""
@@ -99,19 +134,7 @@ def split_words(texts: pa.Array, before_stops: bool = False) -> Words:
     ends[:n] |= white
     limits = np.flatnonzero(ends)
     end = limits[np.searchsorted(limits, start, side="right")] if len(start) else start
-    out = np.empty(len(start), np.uint64)
-    done = 0
-    while done < len(start):
-        origin = start[done]
-        stop = max(done + 1, np.searchsorted(start, origin + _SEGMENT))
-        part = data[origin : end[stop - 1]]
-        power, inverse = _power_tables(len(part))
-        value = _BYTE[_LOWER[part]] * power[: len(part)]
-        value[white[origin : end[stop - 1]]] = 0
-        begin = start[done:stop] - origin
-        out[done:stop] = np.add.reduceat(value, begin) * inverse[begin]
-        done = stop
-    return Words(data, mix(out), start, end, np.diff(np.searchsorted(start, at)))
+    return Words(data, _hashes(data, start, end, _WORD_BYTE), start, end, np.diff(np.searchsorted(start, at)))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:

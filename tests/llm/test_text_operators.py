@@ -3,6 +3,7 @@
 All texts here are made up for the tests.
 """
 
+import functools
 import itertools
 import os
 import random
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from faregate.llm import decontamination, fingerprints, language_model, near_duplicates, packing, quality, sharding
-from faregate.llm import token_files, toxicity, web_archive
+from faregate.llm import token_files, tokens, toxicity, web_archive
 
 ODD = [None, "", " \t\n", "one", "a b c", "Tab\there  and\n\nlines", "é́ ÀB 　 don't, x", "a\x1c!\x1cb", "<|endoftext|> x", "w " * 30_000]
 SCHEMA = "doc_id long, text string, score string, node string, range string"
@@ -49,8 +50,13 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
+def loaded(name):
+    return Tokenizer.from_file(tokenizer(name))
+
+
 def ids_of(name, text):
-    return Tokenizer.from_file(tokenizer(name)).encode(text or "", add_special_tokens=False).ids
+    return loaded(name).encode(text or "", add_special_tokens=False).ids
 
 
 def checksum(ids):
@@ -70,6 +76,18 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, docs, empty):
     assert token_files.token_file_round_trip(spark, empty, tokenizer(name)).count() == 0
 
 
+@pytest.mark.parametrize("encoder, name", [(tokens.ByteLevelEncoder, "byte_bpe_50k.json"), (tokens.WordEncoder, "word_bpe_49k.json")])
+def test_remembered_pieces_give_the_ids_of_whole_texts(encoder, name):
+    rng = random.Random(7)
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2009", "\x85", "\x1c", "a", "Word", "don't", "12", "!", "?!", "é", "дом", "漢字", "😀", "<", "<|endoftext|>", "£", "'s"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 12))) for _ in range(20_000)] + [None]
+    remembering = encoder(tokenizer(name), remember=3000)
+    whole = Tokenizer.from_file(tokenizer(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    for i in range(0, len(texts), 500):
+        ids, at = remembering.encode(pa.array(texts[i : i + 500], pa.string()))
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [e.ids for e in whole[i : i + 500]]
+
+
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     name, capacity = "byte_bpe_50k.json", 256
     got = packing.pack_documents(docs, tokenizer(name), capacity).collect()
