@@ -98,8 +98,9 @@ def card_spend_ranking(metro: DataFrame, days: Iterable | None = None, scope: st
 
     ``scope="day"`` sums that day's taps. ``scope="all_days"`` gives every card-day row
     the card's totals over all days of ``metro``, whatever ``days`` selects; on one-day
-    data both agree. Totals come from the same aggregation as the arrays, and the
-    all-days totals from a window over the aggregated rows, so there is no join.
+    data both agree. A day's totals come from the same aggregation as the arrays. Those of
+    all days are summed on narrow rows and joined by (day, card_no), as the arrays are
+    already partitioned, so a card's arrays of several days never meet in one task.
     """
     keys = ["day", "card_no"]
     fields = ["deal_date", "company_name", "station", "conn_mark", "equ_no"]
@@ -110,12 +111,10 @@ def card_spend_ranking(metro: DataFrame, days: Iterable | None = None, scope: st
     if scope == "day":
         g = select_days(metro, days).groupBy(*keys).agg(*collect_ordered(keys, fields, sums))
     elif scope == "all_days":
-        g = metro.groupBy(*keys).agg(*collect_ordered(keys, fields, sums))
         per_card = Window.partitionBy("card_no")
-        g = g.withColumn("deal_value_sum", F.sum("deal_value_sum").over(per_card)).withColumn(
-            "deal_money_sum", F.sum("deal_money_sum").over(per_card)
-        )
-        g = select_days(g, days)
+        totals = metro.where(F.col("card_no").isNotNull()).groupBy(*keys).agg(*sums)
+        totals = totals.select(*keys, *(F.sum(c).over(per_card).alias(c) for c in ("deal_value_sum", "deal_money_sum")))
+        g = select_days(metro, days).groupBy(*keys).agg(*collect_ordered(keys, fields)).join(totals, keys, "left")
     else:
         raise ValueError(f"unknown scope {scope!r}; use 'day' or 'all_days'")
     arrays = dict(zip(fields, project_arrays(fields)))
