@@ -1,27 +1,30 @@
 """Toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
-Terms are words and word beginnings, as hashes. The vocabulary holds the terms that mark
-toxic examples, so that similarity rests on them and not on topic or style. Examples lie
-in an inverted index in blocks, each with the largest weight of every term in it. A
-search bounds every block's best cosine from those maxima, visits blocks from the best
-bound down and stops when no block can improve the result: the neighbours are exact.
+Terms are words and word beginnings, as hashes. Every example is indexed over all of its
+terms. Terms that mark toxic examples weigh more, or topic and style would decide which
+examples are near. A search sums the rarer terms from an inverted index. What the most
+common terms can add is bounded by the lengths of both vectors in them, and they are
+summed only for examples that can still be among the nearest: the neighbours are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregate.llm.store import stored
 from faregate.llm.words import Words, mix, prefix_hashes, slices, split_words
 
 PREFIXES = (4, 5, 6)
-BLOCK = 64
+COMMON = 512
+MARK_WEIGHT = 10
 
 
 def document_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -52,20 +55,27 @@ class ExampleIndex:
     rows: list[tuple[np.ndarray, np.ndarray]]
     blank_share: float
     k: int = 15
-    postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        blocks = -(-len(self.rows) // BLOCK)
-        self.maxima = np.zeros((len(self.terms), max(blocks, 1)))
-        self.postings = [{} for _ in range(blocks)]
-        for b in range(blocks):
-            rows = self.rows[b * BLOCK : (b + 1) * BLOCK]
-            where = np.repeat(np.arange(len(rows)), [len(t) for t, _ in rows])
-            terms, weights = np.concatenate([t for t, _ in rows]), np.concatenate([w for _, w in rows])
-            np.maximum.at(self.maxima[:, b], terms, weights)
-            for t in np.unique(terms).tolist():
-                self.postings[b][t] = where[terms == t], weights[terms == t]
+        n = np.array([len(t) for t, _ in self.rows], np.int64)
+        terms = np.concatenate([np.empty(0, np.int32), *(t for t, _ in self.rows)]).astype(np.int32)
+        weights = np.concatenate([np.empty(0, np.float32), *(w for _, w in self.rows)]).astype(np.float32)
+        where = np.repeat(np.arange(len(n), dtype=np.int32), n)
         self.rows = []
+        held = np.bincount(terms, minlength=len(self.terms))
+        # The column of each of the most common terms in a dense matrix, and -1 for others.
+        self.column = np.full(len(self.terms), -1, np.int32)
+        most = np.argsort(-held, kind="stable")[:COMMON]
+        self.column[most] = np.arange(len(most))
+        self.common = np.zeros((len(n), len(most)), np.float32)
+        column = self.column[terms]
+        dense = column >= 0
+        self.common[where[dense], column[dense]] = weights[dense]
+        self.common_length = np.sqrt(np.einsum("ij,ij->i", self.common, self.common))
+        terms, where, weights = terms[~dense], where[~dense], weights[~dense]
+        order = np.argsort(terms, kind="stable")
+        self.where, self.weights = where[order], weights[order]
+        self.first = np.append(0, np.cumsum(np.bincount(terms, minlength=len(self.terms))))
         self._seen: dict[bytes, tuple[float, list]] = {}
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -74,28 +84,31 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Cosine and position of the ``k`` nearest examples; ties go to the earlier one."""
-        bound = weights @ self.maxima[terms]
-        best, at = np.empty(0), np.empty(0, np.int64)
-        for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(best) == self.k and bound[b] < best[-1] - 1e-12:
-                break
-            cosine = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), weights.tolist()):
-                if t in self.postings[b]:
-                    where, values = self.postings[b][t]
-                    cosine[where] += w * values
-            hit = np.flatnonzero(cosine)
-            best, at = np.concatenate([best, cosine[hit]]), np.concatenate([at, b * BLOCK + hit])
-            order = np.lexsort((at, -np.round(best, 12)))[: self.k]
-            best, at = best[order], at[order]
-        return best, at
+        rare = self.column[terms] < 0
+        cosine = np.zeros(len(self.labels))
+        begin, end = self.first[terms[rare]], self.first[terms[rare] + 1]
+        if len(begin):
+            limits = list(zip(begin.tolist(), end.tolist()))
+            added = np.concatenate([self.weights[a:b] for a, b in limits]) * np.repeat(weights[rare].astype(np.float32), end - begin)
+            cosine = np.bincount(np.concatenate([self.where[a:b] for a, b in limits]), added, len(cosine))
+        asked = np.zeros(self.common.shape[1], np.float32)
+        asked[self.column[terms[~rare]]] = weights[~rare]
+        at = np.arange(len(cosine))
+        if len(at) > self.k:
+            best = np.argpartition(-cosine, self.k)[: self.k]
+            least = (cosine[best] + self.common[best] @ asked).min()
+            at = np.flatnonzero(cosine + self.common_length * np.sqrt(asked @ asked) >= least - 1e-5)
+        cosine = cosine[at] + (self.common[at] @ asked if 2 * len(at) < len(cosine) else (self.common @ asked)[at])
+        order = np.lexsort((at, -np.round(cosine, 6)))[: self.k]
+        order = order[cosine[order] > 0]
+        return cosine[order], at[order]
 
     def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[int, float, int]]]:
         """Share of toxic votes, each weighted by closeness, and the neighbours as evidence.
 
         One vote of ``blank_share`` stands for what is known of texts without any term.
         """
-        key = terms.tobytes() + counts.tobytes()
+        key = blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
         if key not in self._seen:
             cosine, at = self.nearest(terms, self.vector(terms, counts))
             votes = 1 / (1.05 - np.minimum(cosine, 1))
@@ -119,9 +132,9 @@ def _counted(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> ExampleIndex:
     """Indexes about ``max_examples`` of ``labels`` (doc_id, label 0 or 1), chosen by a hash of doc_id.
 
-    Of near copies among them one is kept, or their ordinary words would look like marks
-    of toxicity. Other labels than 0 and 1 are ignored; without toxic examples every
-    document scores 0.
+    Of near copies among them one counts when terms are weighed, or their ordinary words
+    would look like marks of toxicity. Other labels than 0 and 1 are ignored; without toxic
+    examples every document scores 0.
     """
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label").distinct()
     share = min(1.0, max_examples / max(known.count(), 1))
@@ -139,8 +152,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
 
     # The sample is bounded by max_examples, and so is what is broadcast.
     labelled = docs.join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
-    one_each = labelled.mapInArrow(sketch, "doc_id long, text string, label int, copy_of long").dropDuplicates(["copy_of"])
-    examples = stored(one_each, "toxicity")
+    sketched = labelled.mapInArrow(sketch, "doc_id long, text string, label int, copy_of long")
+    copies = Window.partitionBy("copy_of").orderBy("doc_id", "text", "label")
+    examples = stored(sketched.select("doc_id", "text", "label", (F.row_number().over(copies) == 1).cast("int").alias("counts")), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=16 << 20):
@@ -149,48 +163,50 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
             terms, owners = terms[order], owners[order]
             new = np.ones(len(terms), bool)
             new[1:] = (terms[1:] != terms[:-1]) | (owners[1:] != owners[:-1])
-            terms, toxic = terms[new], batch.column(1).to_numpy()[owners[new]]
+            terms, owners = terms[new], owners[new]
+            label, counts = batch.column(1).to_numpy()[owners], batch.column(2).to_numpy()[owners]
             first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
             if len(first):
-                n = np.diff(np.append(first, len(terms)))
-                yield pa.RecordBatch.from_arrays([pa.array(terms[first].view(np.int64)), pa.array(n), pa.array(np.add.reduceat(toxic, first).astype(np.int64))], ["term", "n", "toxic"])
+                sums = (np.add.reduceat(x.astype(np.int64), first) for x in (np.ones(len(terms)), counts, label * counts))
+                yield pa.RecordBatch.from_arrays([pa.array(terms[first].view(np.int64)), *map(pa.array, sums)], ["term", "n", "counted", "toxic"])
 
-    totals = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    base = totals[1]
+    n_examples, base = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     terms = (
-        examples.select("text", "label").mapInArrow(count, "term long, n long, toxic long")
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).where("toxic >= 3 and 2 * toxic > n").toPandas()
+        examples.select("text", "label", "counts").mapInArrow(count, "term long, n long, counted long, toxic long")
+        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("counted").alias("counted"), F.sum("toxic").alias("toxic")).toPandas()
     )
-    hits, n = terms["toxic"].to_numpy(float), terms["n"].to_numpy(float)
-    # More examples hold more terms that mark them by chance, which asks for stricter limits.
-    strictness = 0.55 * np.sqrt(2 * np.log(totals[0] + 1))
-    terms = terms[_lower_bound(hits, n, strictness) > (1 + base) / 2] if len(terms) else terms
     hashes = terms["term"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    vocabulary, idf = hashes[order], np.log((totals[0] + 1) / terms["n"].to_numpy(float)[order])
+    vocabulary = hashes[order]
+    n, counted, toxic = (terms[c].to_numpy(float)[order] for c in ("n", "counted", "toxic"))
+    # More examples hold more terms that mark them by chance, which asks for stricter limits.
+    strictness = 0.55 * np.sqrt(2 * np.log(n_examples + 1))
+    surplus = (_lower_bound(toxic, np.maximum(counted, 1), strictness) - base) / max(1 - base, 1e-9)
+    marks = np.where(toxic >= 3, np.maximum(surplus, 0), 0)
+    idf = np.log((n_examples + 1) / n) * (1 + MARK_WEIGHT * marks)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text, at, counts = _counted(batch.column(1), vocabulary)
             cut = np.searchsorted(text, np.arange(1, batch.num_rows))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(np.split(at, cut)), pa.array(np.split(counts, cut))], ["doc_id", "label", "terms", "counts"])
+            lists = (pa.array(np.split(x.astype(np.int32), cut), pa.list_(pa.int32())) for x in (at, counts))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *lists], ["doc_id", "label", "terms", "counts"])
 
-    found = examples.mapInArrow(vectors, "doc_id long, label int, terms array<long>, counts array<long>") if len(vocabulary) else None
-    if found is None:
-        return ExampleIndex(vocabulary, idf, np.empty(0, np.int64), np.empty(0, np.int64), [], base)
-    blank = found.where(F.size("terms") == 0).agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
-    # Examples with the same leading terms lie together, which makes the block bounds tight.
-    marked = sorted(found.where(F.size("terms") > 0).collect(), key=lambda r: (r["terms"], r["doc_id"]))
-    index = ExampleIndex(vocabulary, idf, np.array([r["doc_id"] for r in marked]), np.array([r["label"] for r in marked]), [], blank)
-    rows = [(np.array(r["terms"]), index.vector(np.array(r["terms"]), np.array(r["counts"]))) for r in marked]
-    return ExampleIndex(vocabulary, idf, index.doc_ids, index.labels, rows, blank)
+    found = examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<int>, counts array<int>").toArrow()
+    found = found.filter(pc.greater(pc.list_value_length(found["terms"]), 0)).sort_by("doc_id").combine_chunks()
+    index = ExampleIndex(vocabulary, idf, found["doc_id"].to_numpy(), found["label"].to_numpy(), [], base)
+    rows = []
+    for at, counts in zip(found["terms"], found["counts"]):
+        at = at.values.to_numpy()
+        rows.append((at, index.vector(at, counts.values.to_numpy()).astype(np.float32)))
+    return ExampleIndex(vocabulary, idf, index.doc_ids, index.labels, rows, base)
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id``, ``score`` and up to three nearest examples as ``evidence`` for every document.
 
     A text without any term of the index, such as a null or empty one, scores the share of
-    toxic examples among such texts.
+    toxic ones among all examples.
     """
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
 

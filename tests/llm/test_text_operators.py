@@ -239,3 +239,31 @@ def test_nearest_examples_equal_a_full_search():
     for terms, weights in rows[:50]:
         cosine, _ = index.nearest(terms, weights)
         assert np.allclose(cosine, np.sort(dense[:, terms] @ weights)[::-1][: len(cosine)])
+
+
+def test_nearest_examples_over_rare_and_common_terms_equal_a_full_search():
+    rng = np.random.default_rng(3)
+    chance = 1 / np.arange(1, 3001)
+    index = toxicity.ExampleIndex(np.arange(3000, dtype=np.uint64), rng.uniform(1, 5, 3000), np.arange(400), np.zeros(400, int), [], 0.0)
+    rows = []
+    for _ in range(400):
+        terms = np.unique(rng.choice(3000, 80, p=chance / chance.sum()))
+        rows.append((terms, index.vector(terms, rng.integers(1, 4, len(terms)))))
+    index = toxicity.ExampleIndex(index.terms, index.idf, index.doc_ids, index.labels, list(rows), 0.0)
+    dense = np.zeros((400, 3000))
+    for i, (terms, weights) in enumerate(rows):
+        dense[i, terms] = weights
+    for terms, weights in rows[:50]:
+        cosine, _ = index.nearest(terms, weights)
+        assert np.allclose(cosine, np.sort(dense[:, terms] @ weights)[::-1][: index.k], atol=1e-5)
+
+
+def test_every_text_with_known_words_has_its_nearest_examples(spark):
+    """Also texts without a word that marks toxic examples find a copy of themselves."""
+    rng = random.Random(12)
+    rows = [(i, " ".join(word(rng) for _ in range(50))) for i in range(40)]
+    texts = spark.createDataFrame(rows + [(100 + i, t) for i, t in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(40)], "doc_id long, label int")
+    for r in toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, labels)).collect():
+        assert (r.evidence[0].doc_id, r.evidence[0].label) == (r.doc_id % 100, int(r.doc_id % 100 % 8 == 0))
+        assert r.evidence[0].cosine == pytest.approx(1, abs=1e-5)
