@@ -40,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Packs the documents' tokens into sequences of 2048."""
+    """Packs the documents' tokens into sequences of up to 2048, returned with their ids."""
     return jobs.pack_for_training(docs)
 
 

@@ -13,7 +13,6 @@ part-filled sequence each: well under one in a thousand.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -74,12 +73,12 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return bins, offsets
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of at most ``capacity`` tokens of each document's ids and its ``end_id``.
 
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` (ids of the document before
-    it), ``length``, ``ids_crc32`` over the little-endian 32-bit ids and, on request, those
-    ids as bytes. A null or empty text is one piece holding ``end_id`` alone.
+    it), ``length`` and ``ids``, the little-endian 32-bit ids as bytes. A null or empty text
+    is one piece holding ``end_id`` alone.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,11 +90,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, wi
             for doc_id, ids in zip(batch.column(0).to_pylist(), each):
                 stops = [*range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 for piece, (a, b) in enumerate(zip([0, *stops], stops)):
-                    rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a:b]), *([ids[a:b].tobytes()] if with_ids else [])))
+                    rows.append((doc_id, piece, a, b - a, ids[a:b].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types.types)], types.names)
 
-    types = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), *((c, pa.int64()) for c in ("start", "length", "ids_crc32"))] + [("ids", pa.binary())] * with_ids)
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    types = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
+    schema = "doc_id long, piece int, start long, length long, ids binary"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
@@ -128,12 +127,32 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = 20_000) -> DataFr
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenizes and packs all documents; see ``token_pieces`` and ``pack`` for the columns."""
-    return pack(stored(token_pieces(docs, tokenizer, capacity, end_id), "pieces"), capacity)
+    """Tokenizes and packs all documents: their pieces with ``ids``, ``sequence_id`` and ``offset``.
+
+    See ``token_pieces`` and ``pack`` for the columns. Places are found on narrow rows, so
+    that no packing group holds the ids of its pieces.
+    """
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id).withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_row", "piece", "length"), capacity).select("_row", "sequence_id", "offset")
+    return pieces.join(stored(places, "places"), "_row").drop("_row")
 
 
 def token_sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from packed pieces that carry their ``ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b"").cast("binary"), lambda ids, p: F.concat(ids, p["ids"]))
-    return packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), joined.alias("ids"))
+    """One row per sequence: ``sequence_id``, ``n_tokens``, its ``ids`` as bytes and its ``pieces``.
+
+    Each of the ``pieces`` has its ``offset`` and ``length`` in the sequence, its ``doc_id``,
+    and its number ``piece`` and ``start`` in the document, in the order of the ids.
+    """
+    columns = ("offset", "length", "doc_id", "piece", "start")
+    parts = F.array_sort(F.collect_list(F.struct(*columns, "ids")))
+    found = packed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts.alias("parts"))
+    pieces = F.transform("parts", lambda p: F.struct(*(p[c].alias(c) for c in columns)))
+    ids = F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), ""))
+    return found.select("sequence_id", "n_tokens", ids.alias("ids"), pieces.alias("pieces"))
+
+
+def piece_checksums(sequences: DataFrame) -> DataFrame:
+    """The place of every piece in ``token_sequences``, and ``ids_crc32`` over its ids there."""
+    ids = F.substring("ids", (4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    pieces = sequences.select("sequence_id", "ids", F.explode("pieces").alias("p"))
+    return pieces.select("p.doc_id", "p.piece", "p.start", "p.length", F.crc32(ids).alias("ids_crc32"), "sequence_id", "p.offset")

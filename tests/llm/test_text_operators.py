@@ -90,7 +90,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(encoder, name):
 
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     name, capacity = "byte_bpe_50k.json", 256
-    got = packing.pack_documents(docs, tokenizer(name), capacity).collect()
+    packed = packing.token_sequences(packing.pack_documents(docs, tokenizer(name), capacity)).cache()
+    got = packing.piece_checksums(packed).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in got:
         ids = (ids_of(name, texts[r.doc_id]) + [0])[r.start : r.start + r.length] if r.doc_id != 3 else None
@@ -105,6 +106,14 @@ def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
         assert end <= capacity
     assert len({r.sequence_id for r in got}) == best_fit_bins([r.length for r in got], capacity)
     assert packing.pack_documents(empty, tokenizer(name)).count() == 0
+    sequences = packed.collect()
+    assert len(sequences) == len({r.sequence_id for r in got}) and sum(len(s.pieces) for s in sequences) == len(got)
+    for s in sequences:
+        ids = np.frombuffer(s.ids, "<u4").tolist()
+        assert len(ids) == s.n_tokens
+        for p in s.pieces:
+            if p.doc_id not in (3, None):
+                assert ids[p.offset : p.offset + p.length] == (ids_of(name, texts[p.doc_id]) + [0])[p.start : p.start + p.length]
 
 
 def best_fit_bins(sizes, capacity):
