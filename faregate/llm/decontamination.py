@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by SimHash in SQL functions alone.
 
-A passage can only resemble a benchmark item where it shares runs of words with one. Such
-places bound item-sized windows of a document. Every window and every item has a SimHash
+A passage can only resemble a benchmark item where it shares runs of words with it. The
+places shared with an item bound windows of about its size in a document. Every window and every item has a SimHash
 of its runs. The fingerprints are cut into blocks: two that differ in at most ``RADIUS``
 bits differ in at most three bits of some block, so an index of all keys that near finds
 every such pair. Pairs within the radius are verified by their exact weighted similarity.
@@ -53,8 +53,8 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return let(shared, lambda s: s / (F.size(a) + F.size(b) - s))
 
 
-def _windows(places: Column, size: int, least: int, most: int) -> Column:
-    """Item-sized stretches of runs that begin and end where stretches of shared runs do."""
+def _windows(places: Column, least: Column, most: Column) -> Column:
+    """Stretches of ``least`` to ``most`` runs that begin and end where stretches of ``places`` do."""
     begins = F.filter(places, lambda p, i: (i == 0) | (F.get(places, i - 1) != p - 1))
     ends = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) != p + 1, F.lit(True)))
 
@@ -75,16 +75,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 5, sim
     """
     items = benchmark.select(F.col("item_id").cast("long"), words(F.col("text")).alias("w")).where(F.size("w") >= size)
     items = stored(items.select("item_id", runs(F.col("w"), size).alias("item_runs")).withColumn("item_print", simhash(F.col("item_runs"))), "items")
-    bounds = items.agg(F.min(F.size("item_runs")), F.max(F.size("item_runs"))).first()
-    least, most = (1, 1) if bounds[0] is None else (max(1, int(bounds[0] * similarity)), int(bounds[1] / similarity))
-    known = stored(items.select(F.explode("item_runs").alias("run")).distinct(), "item-runs")
+    n_runs = F.size("item_runs")
+    least, most = F.greatest(F.lit(1), (n_runs * similarity).cast("int")), (n_runs / similarity).cast("int")
+    by_item = items.select("item_id", least.alias("least"), most.alias("most"), F.explode(F.array_distinct("item_runs")).alias("run"))
+    known = stored(by_item, "item-runs")
     if known.count() <= BROADCAST_RUNS:
         known = F.broadcast(known)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = texts.select("doc_id", F.posexplode(let(words(F.col("text")), lambda w: runs(w, size))).alias("at", "run"))
-    places = found.join(known, "run", "left_semi").groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("places"))
-    windows = places.select("doc_id", let(F.col("places"), lambda p: _windows(p, size, least, most)).alias("windows")).where(F.size("windows") > 0)
+    places = found.join(known, "run").groupBy("doc_id", "item_id", "least", "most").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    of_item = places.select("doc_id", F.explode(let(F.col("places"), lambda p: _windows(p, F.col("least"), F.col("most")))).alias("window"))
+    windows = of_item.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
 
     with_runs = texts.join(windows, "doc_id").select("doc_id", "windows", let(words(F.col("text")), lambda w: runs(w, size)).alias("runs"))
     cut = F.transform("windows", lambda v: F.struct(v["start"].alias("start"), F.slice(F.col("runs"), v["start"] + 1, v["n"]).alias("runs")))

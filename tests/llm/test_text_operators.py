@@ -185,6 +185,15 @@ def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark, docs, em
     assert decontamination.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_an_item_is_found_where_another_item_goes_on(spark):
+    rng = random.Random(21)
+    words = [word(rng) + str(i) for i in range(60)]
+    benchmark = spark.createDataFrame([(1, " ".join(words[:20])), (2, " ".join(words))], "item_id long, text string")
+    texts = spark.createDataFrame([(7, "before it " + " ".join(words[:40]) + " and after")], "doc_id long, text string")
+    got = decontamination.benchmark_passages(texts, benchmark).collect()
+    assert [(r.item_id, r.start_word, r.n_words, r.similarity) for r in got] == [(1, 2, 20, 1.0)]
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(docs, empty):
     model = language_model.fit_language_model(docs)
     words = sorted({w for r in docs.collect() for w in (r.text or "").encode().lower().split()})
