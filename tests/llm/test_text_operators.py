@@ -194,6 +194,19 @@ def test_an_item_is_found_where_another_item_goes_on(spark):
     assert [(r.item_id, r.start_word, r.n_words, r.similarity) for r in got] == [(1, 2, 20, 1.0)]
 
 
+def test_edited_passages_near_the_threshold_are_found(spark):
+    rng = random.Random(22)
+    items = [[word(rng) + str(rng.randrange(1000)) for _ in range(49 + i % 11)] for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    edited = []
+    for n in range(3000):
+        words = list(items[n % 60])
+        words[rng.randrange(5, len(words) - 5)] = f"changed{n}"  # similarity 0.80 to 0.83
+        edited.append((n, " ".join(words)))
+    texts = spark.createDataFrame(edited, "doc_id long, text string")
+    assert decontamination.benchmark_passages(texts, benchmark).count() >= 2997
+
+
 def test_language_model_is_a_distribution_and_beats_single_words(docs, empty):
     model = language_model.fit_language_model(docs)
     words = sorted({w for r in docs.collect() for w in (r.text or "").encode().lower().split()})
