@@ -8,35 +8,53 @@ but the last return documents with their columns as they came.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faregate.llm import decontamination, jobs, near_duplicates, quality, toxicity
 from faregate.llm.store import stored
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame, rejected: str) -> DataFrame:
-    """The documents without those whose row in ``verdicts`` is ``rejected``."""
-    return docs.join(verdicts.where(rejected).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored ``_row`` that no other row has; doc_id may repeat or be null."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The texts as operators take them, with the row's key as doc_id."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents without the rows whose key is a doc_id of ``rejected``."""
+    return keyed.join(rejected.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*keyed.drop("_row").columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents with a toxicity score of 0.5 or more."""
-    return _keep(docs, toxicity.score_toxicity(docs, jobs.toxicity_model(spark, tables_dir)), "score >= 0.5")
+    keyed = _keyed(docs)
+    return _without(keyed, toxicity.score_toxicity(_by_row(keyed), jobs.toxicity_model(spark, tables_dir)).where("score >= 0.5"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents with a quality score below 0.7."""
-    return _keep(docs, quality.score_quality(docs, jobs.quality_model(spark, tables_dir)), "score < 0.7")
+    keyed = _keyed(docs)
+    return _without(keyed, quality.score_quality(_by_row(keyed), jobs.quality_model(spark, tables_dir)).where("score < 0.7"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of every group of near duplicates."""
-    return _keep(docs, near_duplicates.near_duplicates(docs), "not kept")
+    """Keeps one document of every group of near duplicates: one with the smallest doc_id."""
+    keyed = _keyed(docs)
+    groups = near_duplicates.near_duplicates(_by_row(keyed)).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return keyed.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that repeat a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    return _keep(docs, decontamination.benchmark_passages(docs, benchmark), "true")
+    keyed = _keyed(docs)
+    return _without(keyed, decontamination.benchmark_passages(_by_row(keyed), benchmark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Benchmark passages in documents, found by SimHash in SQL functions alone.
 
 A passage can only resemble a benchmark item where it shares runs of words with it. The
-places shared with an item bound windows of about its size in a document. Every window and every item has a SimHash
-of its runs. The fingerprints are cut into blocks: two that differ in at most ``RADIUS``
+places shared with an item bound windows of about its size in a document. Every window
+and every item has a SimHash of its runs. The fingerprints are cut into blocks: two that differ in at most ``RADIUS``
 bits differ in at most ``NEAR`` bits of some block, so an index of all keys that near finds
 every such pair. Pairs within the radius are verified by their exact weighted similarity.
 About one passage in a thousand with a similarity just above 0.8 lies beyond the radius

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from faregate.llm import decontamination, fingerprints, language_model, near_duplicates, packing, quality, sharding
 from faregate.llm import token_files, tokens, toxicity, web_archive
 
@@ -298,3 +299,15 @@ def test_every_text_with_known_words_has_its_nearest_examples(spark):
     for r in toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, labels)).collect():
         assert (r.evidence[0].doc_id, r.evidence[0].label) == (r.doc_id % 100, int(r.doc_id % 100 % 8 == 0))
         assert r.evidence[0].cosine == pytest.approx(1, abs=1e-5)
+
+
+def test_pipeline_stages_judge_rows_and_not_ids(spark, tmp_path):
+    rng = random.Random(31)
+    item, clean, other = (" ".join(word(rng) + str(i) for i in range(40)) for _ in range(3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, clean), (1, clean), (None, item), (2, item), (2, other), (None, other), (0, clean)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_contaminated(spark, texts, str(tmp_path))
+    assert sorted(map(str, left.collect())) == sorted(map(str, texts.where(F.col("text") != item).collect()))
+    once = corpus_pipeline.drop_near_duplicates(spark, left, str(tmp_path)).collect()
+    assert {tuple(r) for r in once} == {(0, clean), (2, other)} and len(once) == 2
