@@ -15,7 +15,6 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,25 +56,28 @@ class ExampleIndex:
     k: int = 15
 
     def __post_init__(self) -> None:
-        n = np.array([len(t) for t, _ in self.rows], np.int64)
-        terms = np.concatenate([np.empty(0, np.int32), *(t for t, _ in self.rows)]).astype(np.int32)
-        weights = np.concatenate([np.empty(0, np.float32), *(w for _, w in self.rows)]).astype(np.float32)
-        where = np.repeat(np.arange(len(n), dtype=np.int32), n)
-        self.rows = []
-        held = np.bincount(terms, minlength=len(self.terms))
+        held = np.zeros(len(self.terms), np.int64)
+        for terms, _ in self.rows:
+            held[terms] += 1
         # The column of each of the most common terms in a dense matrix, and -1 for others.
         self.column = np.full(len(self.terms), -1, np.int32)
         most = np.argsort(-held, kind="stable")[:COMMON]
         self.column[most] = np.arange(len(most))
-        self.common = np.zeros((len(n), len(most)), np.float32)
-        column = self.column[terms]
-        dense = column >= 0
-        self.common[where[dense], column[dense]] = weights[dense]
+        self.common = np.zeros((len(self.rows), len(most)), np.float32)
+        held[most] = 0
+        self.first = np.append(0, np.cumsum(held))
+        self.where, self.weights = np.empty(self.first[-1], np.int32), np.empty(self.first[-1], np.float32)
+        # Every example goes to the next free place of each of its terms, without a copy of all rows.
+        free = self.first[:-1].copy()
+        for i, (terms, weights) in enumerate(self.rows):
+            column = self.column[terms]
+            rare = column < 0
+            self.common[i, column[~rare]] = weights[~rare]
+            at = free[terms[rare]]
+            self.where[at], self.weights[at] = i, weights[rare]
+            free[terms[rare]] += 1
         self.common_length = np.sqrt(np.einsum("ij,ij->i", self.common, self.common))
-        terms, where, weights = terms[~dense], where[~dense], weights[~dense]
-        order = np.argsort(terms, kind="stable")
-        self.where, self.weights = where[order], weights[order]
-        self.first = np.append(0, np.cumsum(np.bincount(terms, minlength=len(self.terms))))
+        self.rows = []
         self._seen: dict[bytes, tuple[float, list]] = {}
 
     def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -192,13 +194,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
             lists = (pa.array(np.split(x.astype(np.int32), cut), pa.list_(pa.int32())) for x in (at, counts))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *lists], ["doc_id", "label", "terms", "counts"])
 
-    found = examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<int>, counts array<int>").toArrow()
-    found = found.filter(pc.greater(pc.list_value_length(found["terms"]), 0)).sort_by("doc_id").combine_chunks()
-    index = ExampleIndex(vocabulary, idf, found["doc_id"].to_numpy(), found["label"].to_numpy(), [], base)
+    found = examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<int>, counts array<int>").where(F.size("terms") > 0).toArrow()
+    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
+    doc_ids, labels = (found[c].to_numpy()[order] for c in ("doc_id", "label"))
+    index = ExampleIndex(vocabulary, idf, doc_ids, labels, [], base)
     rows = []
-    for at, counts in zip(found["terms"], found["counts"]):
-        at = at.values.to_numpy()
-        rows.append((at, index.vector(at, counts.values.to_numpy()).astype(np.float32)))
+    for i in order.tolist():
+        at, counts = (found[c][i].values.to_numpy() for c in ("terms", "counts"))
+        rows.append((at, index.vector(at, counts).astype(np.float32)))
     return ExampleIndex(vocabulary, idf, index.doc_ids, index.labels, rows, base)
 
 
