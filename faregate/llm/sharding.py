@@ -67,10 +67,14 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.select("record.*", "slot", "shard").write.partitionBy("shard").parquet(path)
 
 
-def shard_assignment(docs: DataFrame, shards: int = 24, seed: int = 0) -> DataFrame:
-    """Where each document went, from the shuffled records: size is UTF-8 bytes plus 8."""
+def shard_assignment(docs: DataFrame, shards: int = 24, seed: int = 0, **options: int) -> DataFrame:
+    """Where each document went, from the shuffled records: size is UTF-8 bytes plus 8.
+
+    Documents are scattered by their place in the stored table, so that a repeated or null
+    doc_id does not gather in one task. ``options`` go to ``shuffle_into_shards``.
+    """
     text = F.coalesce("record.text", F.lit(""))
-    return shuffle_into_shards(docs.select("doc_id", "text"), shards, seed).select(
+    return shuffle_into_shards(docs.select("doc_id", "text"), shards, seed, key=None, **options).select(
         "record.doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),

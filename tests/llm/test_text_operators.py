@@ -145,6 +145,14 @@ def test_shards_hold_every_row_once_in_equal_numbers(docs, empty, key):
     assert sharding.shuffle_into_shards(empty, 7).count() == 0
 
 
+def test_documents_of_one_id_spread_over_buckets(spark, monkeypatch):
+    kept, store = [], sharding.stored
+    monkeypatch.setattr(sharding, "stored", lambda df, purpose: kept.append(store(df, purpose)) or kept[-1])
+    texts = spark.createDataFrame([(5, f"text {i}") for i in range(400)], "doc_id long, text string")
+    assert sharding.shard_assignment(texts, 4, bucket_bytes=3000).count() == 400
+    assert max(r["count"] for r in kept[0].groupBy("bucket").count().collect()) < 100
+
+
 def test_near_duplicates_equal_all_pairs(docs, empty):
     rows = {r.doc_id: (r.text or "").lower().split() for r in docs.collect() if r.doc_id is not None}
     sets = {i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else set() for i, w in rows.items()}
