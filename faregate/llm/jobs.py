@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregate.llm import decontamination, fingerprints, language_model, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
+from faregate.llm import decontamination, fingerprints, language_id, language_model, lexical_search, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
 from faregate.llm.store import stored
 
 
@@ -100,3 +100,15 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the passage; clean documents have no row."""
     docs, benchmark = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return decontamination.benchmark_passages(docs, benchmark)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from ``documents.lang`` outside the held-out third."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.fit_language_id(docs.where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -27,6 +27,8 @@ _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".,!?;:"]] = True
+_TERM = _ALNUM | (np.arange(256) >= 128)
+_TERM_BYTE = np.where(_TERM, _BYTE[_LOWER], np.uint64(0))
 _WORD_BYTE = np.where(_WHITE, np.uint64(0), _BYTE[_LOWER])
 # First bytes of characters that are surely no white space, without "<", which begins special tokens.
 _OPENS = np.zeros(256, bool)
@@ -137,6 +139,21 @@ def split_words(texts: pa.Array, before_stops: bool = False) -> Words:
     return Words(data, _hashes(data, start, end, _WORD_BYTE), start, end, np.diff(np.searchsorted(start, at)))
 
 
+def split_terms(texts: pa.Array) -> Words:
+    """Maximal runs of ASCII letters, digits and characters beyond ASCII, with A-Z read as a-z."""
+    data, at = text_bytes(texts)
+    inside = _TERM[data]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    # Where one text ends inside a run, the next text begins a run of its own.
+    joint = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(data))]
+    starts[joint] |= inside[joint]
+    ends[joint - 1] |= inside[joint - 1]
+    start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return Words(data, _hashes(data, start, end, _TERM_BYTE), start, end, np.diff(np.searchsorted(start, at)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in row ranges of about ``max_bytes`` of text, or one row if that is longer."""
     for batch in batches:
