@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.llm import decontamination, fingerprints, language_id, language_model, lexical_search, near_duplicates, packing, quality, sharding, token_files, toxicity, web_archive
-from faregate.llm.store import stored
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,12 +64,12 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Sequences of up to 2048 tokens with their ids and the documents they hold."""
-    return packing.token_sequences(packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json")))
+    return packing.pack_documents(docs, _tokenizer("byte_bpe_50k.json"))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: the place and a checksum of every piece."""
-    return packing.piece_checksums(stored(pack_for_training(_table(spark, tables_dir, "documents")), "packed"))
+    return packing.piece_checksums(pack_for_training(_table(spark, tables_dir, "documents")))
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:

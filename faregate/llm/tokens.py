@@ -22,6 +22,7 @@ class WordEncoder:
 
     def __init__(self, path: str, remember: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
+        self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.remember = remember
         self._forget()
 
@@ -33,17 +34,22 @@ class WordEncoder:
         self.begin = np.zeros(1 << 16, np.int64)
         self.ids = np.empty(1 << 18, np.uint32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all in a row."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(map(len, found), np.int64, len(found)), np.fromiter(chain.from_iterable(found), np.uint32)
+
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        sizes, ids = self._tokenize(words)
         known = len(self.index)
-        ends = self.begin[known] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        while known + len(found) >= len(self.begin):
+        ends = self.begin[known] + np.cumsum(sizes)
+        while known + len(words) >= len(self.begin):
             self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ids[self.begin[known] : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
-        self.begin[known + 1 : known + 1 + len(found)] = ends
-        self.index.update(zip(hashes, range(known, known + len(found))))
+        self.ids[self.begin[known] : ends[-1]] = ids
+        self.begin[known + 1 : known + 1 + len(words)] = ends
+        self.index.update(zip(hashes, range(known, known + len(words))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids begin (and the last end)."""
@@ -77,9 +83,31 @@ class ByteLevelEncoder(WordEncoder):
     """Ids of a byte-level BPE, which keeps case and white space and joins a space to the
     word after it. Special tokens in a text must begin with ``<``."""
 
+    def __init__(self, path: str, remember: int = 1_000_000):
+        super().__init__(path, remember)
+        # Byte-level vocabularies write a space as the character 0120.
+        self.opens = np.zeros(self.vocabulary_size, bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+
     def split(self, texts: pa.Array) -> Words:
         return split_before_spaces(texts)
 
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words that hold one space, in front, are tokenized many at a time: each begins at
+        # the next id with a space. That saves most of the cost of a call per word.
+        plain = np.array([w[0] == " " and w.count(" ") == 1 and "<" not in w for w in words], bool)
+        single, several = np.flatnonzero(~plain), np.flatnonzero(plain)
+        lines = ["".join([words[i] for i in several[k : k + 500].tolist()]) for k in range(0, len(several), 500)]
+        _, ids = super()._tokenize(lines)
+        first = np.flatnonzero(self.opens[ids])
+        sizes = np.empty(len(words), np.int64)
+        sizes[several] = np.diff(np.append(first, len(ids)))
+        sizes[single], others = super()._tokenize([words[i] for i in single.tolist()])
+        out = np.empty(len(ids) + len(others), np.uint32)
+        of_plain = np.repeat(plain, sizes)
+        out[of_plain], out[~of_plain] = ids, others
+        return sizes, out
+
 
 _kept: dict[tuple[type | object, str], object] = {}
 

@@ -91,7 +91,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(encoder, name):
 
 def test_packed_pieces_fill_sequences_without_gaps(docs, empty):
     name, capacity = "byte_bpe_50k.json", 256
-    packed = packing.token_sequences(packing.pack_documents(docs, tokenizer(name), capacity)).cache()
+    packed = packing.pack_documents(docs, tokenizer(name), capacity).cache()
     got = packing.piece_checksums(packed).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
     for r in got:
@@ -131,8 +131,9 @@ def best_fit_bins(sizes, capacity):
 
 def test_best_fit_equals_a_linear_search():
     sizes = np.random.default_rng(0).integers(1, 65, 400)
-    bins, _ = packing.best_fit_decreasing(sizes, 64)
-    assert len(set(bins.tolist())) == best_fit_bins(sizes.tolist(), 64)
+    fit = packing.BestFit(64)
+    bins = [fit.place(size)[0] for size in sorted(sizes.tolist(), reverse=True)]
+    assert len(set(bins)) == best_fit_bins(sizes.tolist(), 64)
 
 
 @pytest.mark.parametrize("key", ["doc_id", None])
