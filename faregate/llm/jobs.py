@@ -27,7 +27,7 @@ def _label(spark: SparkSession, tables_dir: str, name: str, learn_from: Column)
     return _table(spark, tables_dir, "labels").where(learn_from).select("doc_id", F.col(name).alias("label"))
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ExampleIndex:
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
     """Labelled examples of ``labels.toxic``, without the held-out fifth of documents."""
     return toxicity.fit_toxicity(_table(spark, tables_dir, "documents"), _label(spark, tables_dir, "toxic", _fold(5) != 0))
 

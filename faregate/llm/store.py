@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +36,42 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[5:]
     return fs.FileSystem.from_uri(uri)
+
+
+def write_arrays(df: DataFrame, purpose: str, make: Callable[[Iterator[pa.RecordBatch]], Iterator[dict[str, np.ndarray]]]) -> str:
+    """Writes what ``make`` yields for the only partition of ``df`` to one file per array.
+
+    Arrays of the same name are put one after the other. Returns the path that all files
+    have in common; ``mapped`` reads each from it, a dot and the array's name.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A repeated task writes new files, so nobody reads half of one.
+        store, path = open_store(folder)
+        name, files = uuid.uuid4().hex, {}
+        for arrays in make(batches):
+            for kind, values in arrays.items():
+                if kind not in files:
+                    files[kind] = store.open_output_stream(f"{path}/{name}.{kind}")
+                files[kind].write(np.ascontiguousarray(values))
+        for out in files.values():
+            out.close()
+        yield pa.RecordBatch.from_arrays([pa.array([name])], ["name"])
+
+    folder = new_folder(df.sparkSession, purpose)
+    written = df.mapInArrow(write, "name string").first()
+    # An empty table may have no partition at all, and then nothing is written.
+    return f"{folder}/{written['name'] if written else 'nothing'}"
+
+
+def mapped(uri: str, kind: type) -> np.ndarray:
+    """An array of ``write_arrays``, mapped into memory where the storage allows it; empty if
+    it was never written."""
+    store, path = open_store(uri)
+    size = store.get_file_info(path).size
+    if not size:
+        return np.empty(0, kind)
+    if isinstance(store, fs.LocalFileSystem):
+        return np.asarray(np.memmap(path, kind, "r"))
+    with store.open_input_file(path) as source:
+        return np.frombuffer(source.read(), kind)

@@ -1,16 +1,21 @@
 """Toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
-Terms are words and word beginnings, as hashes. Every example is indexed over all of its
+Terms are words and the beginnings of longer words, as hashes. Every example is indexed over all of its
 terms. Terms that mark toxic examples weigh more, or topic and style would decide which
-examples are near. A search sums the rarer terms from an inverted index. What the most
-common terms can add is bounded by the lengths of both vectors in them, and they are
-summed only for examples that can still be among the nearest: the neighbours are exact.
+examples are near.
+
+The index lies in files in the shared folder, which the workers of a machine map into
+memory together. Rare terms have lists of the examples that hold them. The most common
+terms have a weight in every example, kept in blocks of examples with each term's largest
+weight in the block. A search adds up the rare terms, and then the common ones in those
+blocks only whose largest weights can still bring an example among the nearest: the
+neighbours are exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from hashlib import blake2b
 
 import numpy as np
@@ -18,23 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregate.llm.store import stored
+from faregate.llm.store import mapped, stored, write_arrays
+from faregate.llm.tokens import kept
 from faregate.llm.words import Words, mix, prefix_hashes, slices, split_words
 
-PREFIXES = (4, 5, 6)
+PREFIX = 5
 COMMON = 512
+BLOCK = 256
+PARTS = 16
 MARK_WEIGHT = 10
 
 
 def document_terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all terms, and the text each belongs to."""
     owner = np.repeat(np.arange(len(words.per_text)), words.per_text)
-    terms, owners = [words.hash], [owner]
-    for n in PREFIXES:
-        longer = words.end - words.start > n
-        terms.append(prefix_hashes(words, n, longer) + np.uint64(n))
-        owners.append(owner[longer])
-    return np.concatenate(terms), np.concatenate(owners)
+    longer = words.end - words.start > PREFIX
+    terms = np.concatenate([words.hash, prefix_hashes(words, PREFIX, longer) + np.uint64(PREFIX)])
+    return terms.view(np.int64), np.concatenate([owner, owner[longer]])
 
 
 def _lower_bound(hits: np.ndarray, n: np.ndarray, z: float) -> np.ndarray:
@@ -44,94 +49,141 @@ def _lower_bound(hits: np.ndarray, n: np.ndarray, z: float) -> np.ndarray:
 
 
 @dataclass
-class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors over ``terms`` (sorted hashes)."""
+class Vocabulary:
+    """All terms in ascending order with their weights."""
 
     terms: np.ndarray
     idf: np.ndarray
+
+    @staticmethod
+    def open(path: str) -> Vocabulary:
+        return Vocabulary(mapped(f"{path}.terms", np.int64), mapped(f"{path}.idf", np.float32))
+
+    def vectors(self, texts: pa.Array) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Number, term positions and unit vector of every text that has a known term."""
+        terms, owners = document_terms(split_words(texts, before_stops=True))
+        size = max(len(self.terms), 1)
+        at = np.minimum(np.searchsorted(self.terms, terms), size - 1)
+        hit = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
+        pair, counts = np.unique(owners[hit] * size + at[hit], return_counts=True)
+        text, at = pair // size, pair % size
+        weights = (1 + np.log(counts)) * self.idf[at] if len(at) else np.empty(0)
+        lengths = np.sqrt(np.bincount(text, weights * weights, len(texts)))
+        weights = (weights / lengths[text]).astype(np.float32)
+        begin = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
+        return [(int(text[a]), at[a:b], weights[a:b]) for a, b in zip(begin.tolist(), [*begin[1:].tolist(), len(text)])]
+
+
+@dataclass
+class ExampleIndex:
+    """Unit vectors of examples: ``postings`` of rare terms, each term's from its entry in
+    ``first``, with the example's number and its weight side by side; and a matrix ``common`` for the terms at ``common_at``. ``highest`` has the matrix's
+    largest weights in every block of ``BLOCK`` examples."""
+
+    first: np.ndarray
+    postings: np.ndarray
+    common_at: np.ndarray
+    common: np.ndarray
+    highest: np.ndarray
     doc_ids: np.ndarray
     labels: np.ndarray
-    rows: list[tuple[np.ndarray, np.ndarray]]
+
+    KINDS = dict(first=np.int64, postings=np.int64, common_at=np.int64, common=np.float32, highest=np.float32, doc_ids=np.int64, labels=np.int64)
+
+    @staticmethod
+    def open(path: str) -> ExampleIndex:
+        found = {name: mapped(f"{path}.{name}", kind) for name, kind in ExampleIndex.KINDS.items()}
+        width = max(len(found["common_at"]), 1)
+        return ExampleIndex(**found | {name: found[name].reshape(-1, width) for name in ("common", "highest")})
+
+    @staticmethod
+    def build(doc_ids: np.ndarray, labels: np.ndarray, size: int, common_at: np.ndarray, parts: Iterator[tuple[np.ndarray, ...]]) -> ExampleIndex:
+        """An index of ``size`` terms. Each of ``parts`` has the terms, examples and weights of a
+        range of terms, the ranges in ascending order."""
+        n = len(doc_ids)
+        common = np.zeros((-(-n // BLOCK) * BLOCK, max(len(common_at), 1)), np.float32)
+        held, postings = np.zeros(size + 1, np.int64), [np.empty(0, np.int64)]
+        for terms, examples, values in parts:
+            order = np.lexsort((examples, terms))
+            terms, examples, values = terms[order], examples[order], values[order]
+            column = np.minimum(np.searchsorted(common_at, terms), max(len(common_at) - 1, 0))
+            is_common = common_at[column] == terms if len(common_at) else np.zeros(len(terms), bool)
+            common[examples[is_common], column[is_common]] = values[is_common]
+            held += np.bincount(terms[~is_common] + 1, minlength=size + 1)
+            pairs = np.stack([examples[~is_common].astype(np.int32), values[~is_common].astype(np.float32).view(np.int32)], axis=1)
+            postings.append(pairs.view(np.int64).ravel())
+        highest = common.reshape(-1, BLOCK, common.shape[1]).max(axis=1)
+        return ExampleIndex(np.cumsum(held), np.concatenate(postings), common_at, common, highest, doc_ids, labels)
+
+    def nearest(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Cosine and position of the ``k`` nearest examples of each query's terms and weights,
+        nearest first, and of all others as near as the last of them."""
+        n = len(self.doc_ids)
+        cosine = np.zeros((len(queries), len(self.common)), np.float32)
+        asked = np.zeros((len(queries), self.common.shape[1]), np.float32)
+        for i, (terms, weights) in enumerate(queries):
+            column = np.minimum(np.searchsorted(self.common_at, terms), max(len(self.common_at) - 1, 0))
+            is_common = self.common_at[column] == terms if len(self.common_at) else np.zeros(len(terms), bool)
+            asked[i, column[is_common]] = weights[is_common]
+            begin, end = self.first[terms[~is_common]], self.first[terms[~is_common] + 1]
+            if len(begin):
+                pairs = np.concatenate([self.postings[a:b] for a, b in zip(begin.tolist(), end.tolist())]).view(np.int32).reshape(-1, 2)
+                added = pairs[:, 1].view(np.float32) * np.repeat(weights[~is_common], end - begin)
+                cosine[i] = np.bincount(pairs[:, 0], added, cosine.shape[1])
+        if n > k:
+            best = np.argpartition(-cosine[:, :n], k - 1, axis=1)[:, :k]
+            least = [(cosine[i, at] + self.common[at] @ asked[i]).min() for i, at in enumerate(best)]
+            blocks = cosine.reshape(len(queries), -1, BLOCK).max(axis=2) + asked @ self.highest.T
+            near = blocks >= np.array(least)[:, None] - 1e-5
+        else:
+            near = np.ones((len(queries), len(self.highest)), bool)
+        for block in np.flatnonzero(near.any(axis=0)).tolist():
+            rows = slice(block * BLOCK, (block + 1) * BLOCK)
+            of = np.flatnonzero(near[:, block])
+            cosine[of, rows] += asked[of] @ self.common[rows].T
+        found = []
+        for i in range(len(queries)):
+            close = np.round(np.where(np.repeat(near[i], BLOCK), cosine[i], 0)[:n], 5)
+            last = np.partition(close, n - k)[n - k] if n > k else 0
+            at = np.flatnonzero((close >= last) & (close > 0))
+            at = at[np.lexsort((self.doc_ids[at], -close[at]))]
+            found.append((close[at].astype(float), at))
+        return found
+
+
+@dataclass
+class ToxicityModel:
+    """Where terms and examples lie, and the share of toxic ones among all examples."""
+
+    terms: str
+    examples: str
     blank_share: float
     k: int = 15
+    _seen: dict[bytes, tuple[float, list]] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        held = np.zeros(len(self.terms), np.int64)
-        for terms, _ in self.rows:
-            held[terms] += 1
-        # The column of each of the most common terms in a dense matrix, and -1 for others.
-        self.column = np.full(len(self.terms), -1, np.int32)
-        most = np.argsort(-held, kind="stable")[:COMMON]
-        self.column[most] = np.arange(len(most))
-        self.common = np.zeros((len(self.rows), len(most)), np.float32)
-        held[most] = 0
-        self.first = np.append(0, np.cumsum(held))
-        self.where, self.weights = np.empty(self.first[-1], np.int32), np.empty(self.first[-1], np.float32)
-        # Every example goes to the next free place of each of its terms, without a copy of all rows.
-        free = self.first[:-1].copy()
-        for i, (terms, weights) in enumerate(self.rows):
-            column = self.column[terms]
-            rare = column < 0
-            self.common[i, column[~rare]] = weights[~rare]
-            at = free[terms[rare]]
-            self.where[at], self.weights[at] = i, weights[rare]
-            free[terms[rare]] += 1
-        self.common_length = np.sqrt(np.einsum("ij,ij->i", self.common, self.common))
-        self.rows = []
-        self._seen: dict[bytes, tuple[float, list]] = {}
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / np.sqrt((weights * weights).sum())
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and position of the ``k`` nearest examples; ties go to the earlier one."""
-        rare = self.column[terms] < 0
-        cosine = np.zeros(len(self.labels))
-        begin, end = self.first[terms[rare]], self.first[terms[rare] + 1]
-        if len(begin):
-            limits = list(zip(begin.tolist(), end.tolist()))
-            added = np.concatenate([self.weights[a:b] for a, b in limits]) * np.repeat(weights[rare].astype(np.float32), end - begin)
-            cosine = np.bincount(np.concatenate([self.where[a:b] for a, b in limits]), added, len(cosine))
-        asked = np.zeros(self.common.shape[1], np.float32)
-        asked[self.column[terms[~rare]]] = weights[~rare]
-        at = np.arange(len(cosine))
-        if len(at) > self.k:
-            best = np.argpartition(-cosine, self.k)[: self.k]
-            least = (cosine[best] + self.common[best] @ asked).min()
-            at = np.flatnonzero(cosine + self.common_length * np.sqrt(asked @ asked) >= least - 1e-5)
-        cosine = cosine[at] + (self.common[at] @ asked if 2 * len(at) < len(cosine) else (self.common @ asked)[at])
-        order = np.lexsort((at, -np.round(cosine, 6)))[: self.k]
-        order = order[cosine[order] > 0]
-        return cosine[order], at[order]
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple[int, float, int]]]:
-        """Share of toxic votes, each weighted by closeness, and the neighbours as evidence.
-
-        One vote of ``blank_share`` stands for what is known of texts without any term.
+    def votes(self, texts: pa.Array) -> Iterator[tuple[int, float, list[dict]]]:
+        """Number, score and evidence of every text with a known term.
+
+        The score is the share of toxic votes, each weighted by closeness. One vote of
+        ``blank_share`` stands for what is known of texts without any term.
         """
-        key = blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
-        if key not in self._seen:
-            cosine, at = self.nearest(terms, self.vector(terms, counts))
-            votes = 1 / (1.05 - np.minimum(cosine, 1))
-            score = (votes @ self.labels[at] + self.blank_share) / (votes.sum() + 1)
-            evidence = zip(self.doc_ids[at[:3]].tolist(), cosine[:3].tolist(), self.labels[at[:3]].tolist())
-            if len(self._seen) > 20_000:
-                self._seen.clear()
-            self._seen[key] = float(score), list(evidence)
-        return self._seen[key]
-
-
-def _counted(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term position and count of every vocabulary term in the texts."""
-    terms, owners = document_terms(split_words(texts, before_stops=True))
-    at = np.minimum(np.searchsorted(vocabulary, terms), max(len(vocabulary) - 1, 0))
-    hit = vocabulary[at] == terms if len(vocabulary) else np.zeros(len(terms), bool)
-    pair, counts = np.unique(owners[hit] * max(len(vocabulary), 1) + at[hit], return_counts=True)
-    return pair // max(len(vocabulary), 1), pair % max(len(vocabulary), 1), counts
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> ExampleIndex:
+        index, vectors = kept(ExampleIndex.open, self.examples), kept(Vocabulary.open, self.terms).vectors(texts)
+        keys = [blake2b(terms.tobytes() + weights.tobytes(), digest_size=16).digest() for _, terms, weights in vectors]
+        if len(self._seen) > 20_000:
+            self._seen.clear()
+        new = list({key: i for i, key in enumerate(keys) if key not in self._seen}.values())
+        for a in range(0, len(new), 32):
+            group = new[a : a + 32]
+            for i, (cosine, at) in zip(group, index.nearest([vectors[i][1:] for i in group], self.k)):
+                votes = 1 / (1.05 - np.minimum(cosine, 1))
+                score = (votes @ index.labels[at] + self.blank_share) / (votes.sum() + 1)
+                near = zip(index.doc_ids[at[:3]].tolist(), cosine[:3].tolist(), index.labels[at[:3]].tolist())
+                self._seen[keys[i]] = float(score), [{"doc_id": d, "cosine": c, "label": y} for d, c, y in near]
+        for (text, _, _), key in zip(vectors, keys):
+            yield text, *self._seen[key]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000) -> ToxicityModel:
     """Indexes about ``max_examples`` of ``labels`` (doc_id, label 0 or 1), chosen by a hash of doc_id.
 
     Of near copies among them one counts when terms are weighed, or their ordinary words
@@ -155,8 +207,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
     # The sample is bounded by max_examples, and so is what is broadcast.
     labelled = docs.join(F.broadcast(sample), "doc_id").select(F.col("doc_id").cast("long"), "text", F.col("label").cast("int"))
     sketched = labelled.mapInArrow(sketch, "doc_id long, text string, label int, copy_of long")
-    copies = Window.partitionBy("copy_of").orderBy("doc_id", "text", "label")
-    examples = stored(sketched.select("doc_id", "text", "label", (F.row_number().over(copies) == 1).cast("int").alias("counts")), "toxicity")
+    copies = Window.partitionBy("copy_of").orderBy("text", "label", "doc_id")
+    counts = (F.row_number().over(copies) == 1).cast("int").alias("counts")
+    examples = stored(sketched.select("doc_id", "text", "label", counts, F.monotonically_increasing_id().alias("row")), "toxicity")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=16 << 20):
@@ -170,57 +223,80 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
             first = np.flatnonzero(np.append(True, terms[1:] != terms[:-1])[: len(terms)])
             if len(first):
                 sums = (np.add.reduceat(x.astype(np.int64), first) for x in (np.ones(len(terms)), counts, label * counts))
-                yield pa.RecordBatch.from_arrays([pa.array(terms[first].view(np.int64)), *map(pa.array, sums)], ["term", "n", "counted", "toxic"])
+                yield pa.RecordBatch.from_arrays([pa.array(terms[first]), *map(pa.array, sums)], ["term", "n", "counted", "toxic"])
 
     n_examples, base = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    terms = (
-        examples.select("text", "label", "counts").mapInArrow(count, "term long, n long, counted long, toxic long")
-        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("counted").alias("counted"), F.sum("toxic").alias("toxic")).toPandas()
-    )
-    hashes = terms["term"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = hashes[order]
-    n, counted, toxic = (terms[c].to_numpy(float)[order] for c in ("n", "counted", "toxic"))
+    counted = examples.select("text", "label", "counts").mapInArrow(count, "term long, n long, counted long, toxic long")
+    terms = stored(counted.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("n", "counted", "toxic"))), "terms")
+    common = np.sort([r["term"] for r in terms.orderBy(F.desc("n"), "term").limit(COMMON).select("term").collect()]).astype(np.int64)
     # More examples hold more terms that mark them by chance, which asks for stricter limits.
     strictness = 0.55 * np.sqrt(2 * np.log(n_examples + 1))
-    surplus = (_lower_bound(toxic, np.maximum(counted, 1), strictness) - base) / max(1 - base, 1e-9)
-    marks = np.where(toxic >= 3, np.maximum(surplus, 0), 0)
-    idf = np.log((n_examples + 1) / n) * (1 + MARK_WEIGHT * marks)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        for batch in batches:
+            term, n, counted, toxic = (c.to_numpy() for c in batch.columns)
+            surplus = (_lower_bound(toxic, np.maximum(counted, 1), strictness) - base) / max(1 - base, 1e-9)
+            marks = np.where(toxic >= 3, np.maximum(surplus, 0), 0)
+            yield {"terms": term, "idf": (np.log((n_examples + 1) / n) * (1 + MARK_WEIGHT * marks)).astype(np.float32)}
+
+    path = write_arrays(terms.select("term", "n", "counted", "toxic").repartition(1).sortWithinPartitions("term"), "toxicity-terms", weigh)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = kept(Vocabulary.open, path)
         for batch in slices(batches):
-            text, at, counts = _counted(batch.column(1), vocabulary)
-            cut = np.searchsorted(text, np.arange(1, batch.num_rows))
-            lists = (pa.array(np.split(x.astype(np.int32), cut), pa.list_(pa.int32())) for x in (at, counts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *lists], ["doc_id", "label", "terms", "counts"])
-
-    found = examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<int>, counts array<int>").where(F.size("terms") > 0).toArrow()
-    order = np.argsort(found["doc_id"].to_numpy(), kind="stable")
-    doc_ids, labels = (found[c].to_numpy()[order] for c in ("doc_id", "label"))
-    index = ExampleIndex(vocabulary, idf, doc_ids, labels, [], base)
-    rows = []
-    for i in order.tolist():
-        at, counts = (found[c][i].values.to_numpy() for c in ("terms", "counts"))
-        rows.append((at, index.vector(at, counts).astype(np.float32)))
-    return ExampleIndex(vocabulary, idf, index.doc_ids, index.labels, rows, base)
-
-
-def score_toxicity(docs: DataFrame, index: ExampleIndex) -> DataFrame:
+            rows, ids = [], batch.column(1).to_pylist()
+            for text, at, weights in vocabulary.vectors(batch.column(0)):
+                cut = np.searchsorted(at * PARTS // len(vocabulary.terms), np.arange(PARTS + 1)).tolist()
+                rows += [(part, ids[text], at[a:b], weights[a:b]) for part, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds.types)], kinds.names)
+
+    kinds = pa.schema([("part", pa.int32()), ("row", pa.int64()), ("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float32()))])
+    # Narrow rows of the sample, which max_examples bounds.
+    named = examples.select("row", "doc_id", F.col("label").cast("long").alias("label")).orderBy("row").toArrow()
+    rows, doc_ids, found_labels = (named[c].to_numpy() for c in ("row", "doc_id", "label"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        held, current = [], -1
+        for batch in batches:
+            cut = np.searchsorted(batch.column(0).to_numpy(), np.arange(PARTS + 1)).tolist()
+            for part, (a, b) in enumerate(zip(cut, cut[1:])):
+                if a == b:
+                    continue
+                if held and part != current:
+                    yield tuple(map(np.concatenate, zip(*held)))
+                    held = []
+                its, current = batch.slice(a, b - a), part
+                sizes = np.diff(its.column(2).offsets.to_numpy())
+                terms, weights = (its.column(i).flatten().to_numpy() for i in (2, 3))
+                held.append((terms.astype(np.int64), np.repeat(np.searchsorted(rows, its.column(1).to_numpy()), sizes), weights))
+        if held:
+            yield tuple(map(np.concatenate, zip(*held)))
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        vocabulary = kept(Vocabulary.open, path)
+        index = ExampleIndex.build(doc_ids, found_labels, len(vocabulary.terms), np.searchsorted(vocabulary.terms, common), parts(batches))
+        yield {name: getattr(index, name) for name in ExampleIndex.KINDS}
+
+    by_part = examples.select("text", "row").mapInArrow(vectors, "part int, row long, terms array<int>, weights array<float>")
+    return ToxicityModel(path, write_arrays(by_part.repartition(1).sortWithinPartitions("part"), "toxicity-index", invert), float(base))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, ``score`` and up to three nearest examples as ``evidence`` for every document.
 
     A text without any term of the index, such as a null or empty one, scores the share of
-    toxic ones among all examples.
+    toxic ones among all examples. Equally near examples all vote, so ids never decide a
+    score. Texts count whole, repeated rows and null ids are scored like any other, and other
+    columns are left out.
     """
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            text, at, counts = _counted(batch.column(1), index.terms)
-            scores, evidence = np.full(batch.num_rows, index.blank_share), [[] for _ in range(batch.num_rows)]
-            begin = np.flatnonzero(np.append(True, text[1:] != text[:-1])[: len(text)])
-            for a, b in zip(begin.tolist(), np.append(begin, len(text))[1:].tolist()):
-                scores[text[a]], found = index.vote(at[a:b], counts[a:b])
-                evidence[text[a]] = [{"doc_id": d, "cosine": c, "label": y} for d, c, y in found]
+            scores, evidence = np.full(batch.num_rows, model.blank_share), [[] for _ in range(batch.num_rows)]
+            for text, found, near_ones in model.votes(batch.column(1)):
+                scores[text], evidence[text] = found, near_ones
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(evidence, near)], ["doc_id", "score", "evidence"])
 
     schema = "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, label: int>>"

@@ -266,37 +266,41 @@ def test_classifiers_on_held_out_texts(spark, empty):
     assert toxicity.score_toxicity(empty, index).count() == quality.score_quality(empty, model).count() == 0
 
 
-def test_nearest_examples_equal_a_full_search():
-    rng = np.random.default_rng(2)
-    rows = []
-    index = toxicity.ExampleIndex(np.arange(40, dtype=np.uint64), rng.uniform(1, 5, 40), np.arange(500), np.zeros(500, int), [], 0.0)
-    for _ in range(500):
-        terms = np.sort(rng.choice(40, rng.integers(1, 5), replace=False))
-        rows.append((terms, index.vector(terms, rng.integers(1, 4, len(terms)))))
-    index = toxicity.ExampleIndex(index.terms, index.idf, index.doc_ids, index.labels, list(rows), 0.0)
-    dense = np.zeros((500, 40))
-    for i, (terms, weights) in enumerate(rows):
-        dense[i, terms] = weights
-    for terms, weights in rows[:50]:
-        cosine, _ = index.nearest(terms, weights)
-        assert np.allclose(cosine, np.sort(dense[:, terms] @ weights)[::-1][: len(cosine)])
-
-
-def test_nearest_examples_over_rare_and_common_terms_equal_a_full_search():
-    rng = np.random.default_rng(3)
-    chance = 1 / np.arange(1, 3001)
-    index = toxicity.ExampleIndex(np.arange(3000, dtype=np.uint64), rng.uniform(1, 5, 3000), np.arange(400), np.zeros(400, int), [], 0.0)
-    rows = []
-    for _ in range(400):
-        terms = np.unique(rng.choice(3000, 80, p=chance / chance.sum()))
-        rows.append((terms, index.vector(terms, rng.integers(1, 4, len(terms)))))
-    index = toxicity.ExampleIndex(index.terms, index.idf, index.doc_ids, index.labels, list(rows), 0.0)
-    dense = np.zeros((400, 3000))
-    for i, (terms, weights) in enumerate(rows):
-        dense[i, terms] = weights
-    for terms, weights in rows[:50]:
-        cosine, _ = index.nearest(terms, weights)
-        assert np.allclose(cosine, np.sort(dense[:, terms] @ weights)[::-1][: index.k], atol=1e-5)
+@pytest.mark.parametrize("n, size, common, length", [(500, 40, 0, 4), (400, 3000, 50, 80), (2000, 300, 30, 12), (7, 20, 3, 5)])
+def test_nearest_examples_equal_a_full_search(n, size, common, length):
+    rng = np.random.default_rng(n)
+    chance = 1 / np.arange(1, size + 1)
+    dense = np.zeros((n, size), np.float32)
+    for row in dense:
+        row[rng.choice(size, length, p=chance / chance.sum())] = rng.uniform(1, 5, length)
+    dense[1] = dense[0]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    terms, examples = np.nonzero(dense.T)
+    half = np.searchsorted(terms, size // 2)
+    parts = ((terms[a:b], examples[a:b], dense.T[terms[a:b], examples[a:b]]) for a, b in ((0, half), (half, len(terms))))
+    index = toxicity.ExampleIndex.build(np.arange(n), np.zeros(n, int), size, np.arange(common), parts)
+    asked = [0, *range(0, n, max(1, n // 40))]
+    found = index.nearest([(np.flatnonzero(dense[i]), dense[i][dense[i] > 0]) for i in asked], 15)
+    for i, (cosine, at) in zip(asked, found):
+        every = dense @ dense[i]
+        expected = np.sort(every[every > 0])[::-1]
+        assert len(cosine) >= min(15, len(expected)) and np.allclose(cosine, expected[: len(cosine)], atol=2e-5)
+        assert np.allclose(every[at], cosine, atol=2e-5)
+        # Whatever is as near as the last one found is found as well.
+        assert (every > cosine[-1] + 2e-5).sum() <= len(cosine) and (len(expected) <= 15 or (every >= cosine[-1] + 2e-5).sum() < 15)
+
+
+def test_document_ids_do_not_change_toxicity_scores(spark):
+    """Many examples as near as the fifteenth: all of them vote, whatever their ids."""
+    rng = random.Random(7)
+    rows = [(i, word(rng) + " same words here") for i in range(60)] + [(100, "same words here")]
+    scores = []
+    for order in (1, -1):
+        texts = spark.createDataFrame([(order * i, t) for i, t in rows], "doc_id long, text string")
+        labels = spark.createDataFrame([(order * i, i % 2) for i in range(60)], "doc_id long, label int")
+        found = toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, labels)).collect()
+        scores.append({order * r.doc_id: pytest.approx(r.score) for r in found})
+    assert scores[0] == {i: s.expected for i, s in scores[1].items()}
 
 
 def test_every_text_with_known_words_has_its_nearest_examples(spark):
