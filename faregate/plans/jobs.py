@@ -10,18 +10,17 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.operators import audit, cards, cleaning, fares, graph, journeys, learn, reports, stations, summaries
 from faregate.plans import warehouse
-from faregate.plans.storage import new_work_dir, read_days, write_days
+from faregate.plans.storage import VersionedTable, new_work_dir, read_days, write_days
 from faregate.sources import pages
 from faregate.streaming import taps as taps_stream
-from faregate.streaming.sinks import ChangelogTable
 from faregate.sources.tables import fare_taps, read_table
 
 
@@ -213,21 +212,17 @@ def multi_mode_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_card_accounts(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert card registrations into the current-state table at ``table_path`` (a fresh
-    one in the shared folder when not given) and return it. The table is replaced with
-    the merge of its rows and the registrations, never appended to."""
+    one in the shared folder when not given) and return it.
+
+    The merge of the table and the registrations is written beside the table, which then
+    changes over to it: a stop at any time leaves the old or the new table, whole.
+    """
     registrations = read_table(spark, tables_dir, "card_accounts")
-    path = table_path or os.path.join(new_work_dir(spark, "accounts"), "current_card_accounts")
-    try:
-        existing = spark.read.parquet(path)
-        merged = summaries.upsert_card_accounts(existing, registrations)
-        # The merge reads the table it replaces, so it is checkpointed first.
-        merged = merged.checkpoint()
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        merged = summaries.current_card_accounts(registrations)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = VersionedTable(spark, table_path or os.path.join(new_work_dir(spark, "accounts"), "current_card_accounts"))
+    existing = table.read()
+    if existing is None:
+        return table.replace(summaries.current_card_accounts(registrations))
+    return table.replace(summaries.upsert_card_accounts(existing, registrations))
 
 
 def spend_by_card_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,43 +473,46 @@ def stream_ingest_pages(spark: SparkSession, tables_dir: str, root: str | None =
     return spark.read.schema(TAP_SCHEMA).parquet(raw).select(*TAP_COLUMNS)
 
 
+def _stream_days(spark: SparkSession, tables_dir: str, root: str | None, build=None, schema: str | None = None) -> DataFrame:
+    """Streams the raw taps into a clean table by day, and ``build``'s table from that; returns the last."""
+    root, ck = _run_stream_dir(spark, "stream-days", root)
+    clean, table = os.path.join(root, "clean_taps"), os.path.join(root, "table")
+    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
+    taps_stream.keep_days_current(src, clean, ck, {table: build} if build else None).awaitTermination()
+    return spark.read.schema(schema or TAP_SCHEMA).parquet(table if build else clean)
+
+
 def stream_dedup_taps(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream raw taps into the clean table, each distinct row once."""
-    root, ck = _run_stream_dir(spark, "stream-dedup", root)
-    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
-    clean = os.path.join(root, "clean_taps")
-    taps_stream.dedup_taps(src, clean, ck).awaitTermination()
-    return spark.read.schema(TAP_SCHEMA).parquet(clean).select(*TAP_COLUMNS)
+    return _stream_days(spark, tables_dir, root).select(*TAP_COLUMNS)
 
 
 def stream_station_entry_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream metro entry counts per station in 15-minute windows of tap time."""
-    root, ck = _run_stream_dir(spark, "stream-windows", root)
-    table = ChangelogTable(os.path.join(root, "windows"), ["station", "window_start"], taps_stream.WINDOW_SCHEMA)
-    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
-    taps_stream.station_entry_windows(src, table, ck).awaitTermination()
-    return table.current(spark)
+    schema = "station string, window_start timestamp_ntz, window_end timestamp_ntz, n_entries bigint, day date"
+    return _stream_days(spark, tables_dir, root, taps_stream.station_entry_windows, schema).drop("day")
 
 
 def stream_card_day_counts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream per-card daily metro tap counts."""
-    root, ck = _run_stream_dir(spark, "stream-card-days", root)
-    table = ChangelogTable(os.path.join(root, "card_days"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA)
-    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
-    taps_stream.card_day_counts(src, table, ck).awaitTermination()
-    return table.current(spark)
+    found = _stream_days(spark, tables_dir, root, taps_stream.card_day_counts, "card_no string, count bigint, day date")
+    return found.select("day", "card_no", "count")
 
 
 def stream_live_top_stations(spark: SparkSession, tables_dir: str, n: int = 10, root: str | None = None) -> DataFrame:
     """Stream each day's ``n`` busiest entry stations."""
-    root, ck = _run_stream_dir(spark, "stream-top", root)
-    counts = ChangelogTable(os.path.join(root, "station_days"), ["day", "station"], taps_stream.STATION_DAY_SCHEMA)
-    top = os.path.join(root, "top_stations")
-    src = taps_stream.table_stream(spark, tables_dir, "fare_taps", TAP_SCHEMA)
-    taps_stream.live_top_stations(src, counts, top, ck, n).awaitTermination()
-    return spark.read.schema("day date, position bigint, station string, count bigint").parquet(top).select(
-        "day", "position", "station", "count"
-    )
+    schema = "position bigint, station string, count bigint, day date"
+    found = _stream_days(spark, tables_dir, root, partial(taps_stream.top_entry_stations, n=n), schema)
+    return found.select("day", "position", "station", "count")
+
+
+def stream_refresh_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the landed responses into all nine warehouse tables; returns their rows by day."""
+    root, ck = _run_stream_dir(spark, "stream-warehouse", root)
+    wh = warehouse.Warehouse(spark, root)
+    src = taps_stream.table_stream(spark, tables_dir, "tap_pages", taps_stream.PAGES_SCHEMA)
+    taps_stream.keep_warehouse_current(src, wh, ck).awaitTermination()
+    return wh.rows_by_day()
 
 
 # --- journey graph ------------------------------------------------------------------------

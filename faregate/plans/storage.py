@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def _day_literal(day) -> str:
-    return "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
+def day_folder(day) -> str:
+    """The name of a day's folder in a table partitioned by day."""
+    return f"day={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
 
 
 def write_days(
@@ -84,7 +86,7 @@ def write_days(
         for d in days:
             key = None if d is None else str(d)
             if key not in written:
-                empty.write.mode("overwrite").parquet(os.path.join(path, f"day={_day_literal(d)}"))
+                empty.write.mode("overwrite").parquet(os.path.join(path, day_folder(d)))
     return sorted(written, key=lambda d: (d is None, d))
 
 
@@ -94,3 +96,37 @@ def read_days(spark: SparkSession, path: str, schema=None, days: Iterable | None
     if schema is not None:
         reader = reader.schema(schema)
     return select_days(reader.parquet(path), days)
+
+
+class VersionedTable:
+    """An undivided table that is replaced as a whole without a moment in which it is missing.
+
+    Every version has a folder of its own under ``path``. The table ``versions`` names them in
+    order; its last entry counts, and is written only when that version is complete.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def _last(self) -> tuple[int, str] | None:
+        try:
+            named = self.spark.read.schema("n long, folder string").parquet(os.path.join(self.path, "versions"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        last = named.orderBy(F.desc("n")).first()
+        return last and (last["n"], last["folder"])
+
+    def read(self) -> DataFrame | None:
+        """The table as it stands, or None if it was never written."""
+        last = self._last()
+        return self.spark.read.parquet(os.path.join(self.path, last[1])) if last else None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Makes ``df``, which may read the table itself, its new content."""
+        last, folder = self._last(), f"version-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(os.path.join(self.path, folder))
+        entry = self.spark.createDataFrame([(last[0] + 1 if last else 0, folder)], "n long, folder string")
+        entry.coalesce(1).write.mode("append").parquet(os.path.join(self.path, "versions"))
+        return self.read()

@@ -3,33 +3,36 @@
 Sources are file streams (Parquet files appearing in a folder); every query keeps its
 progress in a checkpoint folder, so a restarted query resumes where it stopped.
 
-* ``ingest_pages``: landed responses to raw taps and quarantined bad responses, through
-  Parquet file sinks (exactly once: a file counts only once its batch is committed).
-* ``dedup_taps``: each distinct tap row emitted once, however late its repeat arrives.
-* ``station_entry_windows``, ``card_day_counts``, ``live_top_stations``: deduplicated
-  metro taps counted per key, kept current in a changelog table (see ``sinks``).
-
-Deduplication state holds every distinct row seen so that a repeat arriving at any
-later time is still dropped; no row is dropped for being late.
+What a stream has seen lies in tables by settlement day, not in streaming state. A batch
+reads and rewrites only the days it touches, however long the stream has run, and a repeat
+is found however late it arrives. Each batch's taps have a partition of their own within
+their day, so that a batch repeated after a stop replaces what its first attempt left.
+
+* ``ingest_pages``: landed responses to raw taps and quarantined bad responses.
+* ``keep_days_current``: distinct taps, and tables counted from them by day.
+* ``keep_warehouse_current``: all warehouse tables from landed responses.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.functions.taps import METRO_ENTRY, tap_time
 from faregate.operators import cleaning, reports
-from faregate.plans.storage import write_days
+from faregate.plans.storage import day_folder, write_days
+from faregate.plans.warehouse import Warehouse, rebuild_days
 from faregate.sources import pages
-from faregate.streaming.sinks import ChangelogTable
 
 PAGES_SCHEMA = "fetch_id bigint, run_id bigint, request_page bigint, fetched_at timestamp_ntz, body string"
+BATCHED_TAPS = T.StructType([*TAP_SCHEMA.fields, T.StructField("batch", T.LongType())])
 
 
 def file_stream(
@@ -83,119 +86,110 @@ def ingest_pages(
     return [q_taps, q_bad]
 
 
-def distinct_taps(taps: DataFrame) -> DataFrame:
-    """Streaming deduplication over all twelve columns (NULLs equal)."""
-    return taps.dropDuplicates()
+def stored_taps(spark: SparkSession, path: str, days: Iterable) -> DataFrame:
+    """Taps of some days from a table that ``add_taps`` fills, with their ``batch``. Only the
+    folders of these days are listed."""
+    wanted = ",".join(day_folder(d) for d in days)
+    try:
+        return spark.read.schema(BATCHED_TAPS).option("basePath", path).parquet(f"{path}/{{{wanted}}}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], BATCHED_TAPS)
+
+
+def add_taps(taps: DataFrame, path: str, batch_id: int, distinct: bool = True) -> list:
+    """Adds a batch to the table at ``path`` and returns the days it touches.
+
+    With ``distinct``, rows that equal one already stored or another of the batch are left out.
+    """
+    spark = taps.sparkSession
+    days = [r["day"] for r in taps.select("day").distinct().collect()]
+    if not days:
+        return days
+    rows = taps.select(*TAP_COLUMNS)
+    if distinct:
+        rows = rows.subtract(stored_taps(spark, path, days).where(F.col("batch") != batch_id).select(*TAP_COLUMNS))
+    (
+        rows.withColumn("batch", F.lit(batch_id))
+        .hint("rebalance", "day")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day", "batch")
+        .parquet(path)
+    )
+    return days
 
 
-def dedup_taps(
+def keep_days_current(
     taps: DataFrame,
     clean_path: str,
     checkpoint: str,
+    tables: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a query appending each distinct tap row once to the clean table, per day."""
-    return _trigger(
-        distinct_taps(taps)
-        .writeStream.format("parquet")
-        .partitionBy("day")
-        .option("path", clean_path)
-        .option("checkpointLocation", checkpoint),
-        available_now,
-        interval,
-    ).start()
-
-
-def _metro(taps: DataFrame) -> DataFrame:
-    return cleaning.metro_taps(distinct_taps(taps))
-
-
-WINDOW_SCHEMA = T.StructType(
-    [
-        T.StructField("station", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("n_entries", T.LongType()),
-    ]
-)
-CARD_DAY_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("card_no", T.StringType()), T.StructField("count", T.LongType())]
-)
-STATION_DAY_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("station", T.StringType()), T.StructField("count", T.LongType())]
-)
+    """Start a query that adds each distinct tap once to the clean table at ``clean_path``.
 
+    ``tables`` maps further table paths to functions of clean taps. After each batch, the
+    days it touched are worked out anew from their clean taps and replaced in every table;
+    the functions must keep ``day`` and use no taps of other days.
+    """
 
-def _start_changelog(agg: DataFrame, table: ChangelogTable, checkpoint: str, available_now: bool, interval: str, after=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-        if after is not None:
-            after(batch, batch_id)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = add_taps(batch, clean_path, batch_id)
+        for path, build in (tables or {}).items():
+            if days:
+                write_days(build(stored_taps(batch.sparkSession, clean_path, days).select(*TAP_COLUMNS)), path, days)
 
-    return _trigger(
-        agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint),
-        available_now,
-        interval,
-    ).start()
+    return _trigger(taps.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
-def station_entry_windows(
-    taps: DataFrame,
-    table: ChangelogTable,
-    checkpoint: str,
-    minutes: int = 15,
-    available_now: bool = True,
-    interval: str = "1 minute",
+def keep_warehouse_current(
+    responses: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Start a query counting metro entries per station in aligned windows of tap time."""
-    entries = _metro(taps).where(F.col("deal_type") == METRO_ENTRY)
+    """Start a query that keeps all nine warehouse tables current while responses arrive.
+
+    Every batch adds its taps to the raw table, repeats included, and rebuilds the derived
+    tables for the days it touches. Bad responses are quarantined with their fetch_id. All
+    steps replace what they write, so a batch that stopped half way is simply done again.
+    """
+    arrived = os.path.join(wh.root, "arrived_taps")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        parsed = pages.parse_responses(batch)
+        pages.bad_responses(parsed).write.mode("overwrite").parquet(os.path.join(wh.root, "bad_responses", f"batch={batch_id}"))
+        days = add_taps(pages.taps_from_responses(parsed), arrived, batch_id, distinct=False)
+        if days:
+            wh.replace_days("raw_taps", stored_taps(batch.sparkSession, arrived, days), days)
+            rebuild_days(wh, days, None)
+
+    wh.create()
+    return _trigger(responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now, interval).start()
+
+
+def station_entry_windows(clean: DataFrame, minutes: int = 15) -> DataFrame:
+    """Metro entries per station in aligned windows of tap time. Metro taps are made on their
+    settlement day, so a window's taps all have its date as their day."""
+    entries = cleaning.entry_taps(cleaning.metro_taps(clean))
     w = F.window(tap_time("deal_date"), f"{minutes} minutes")
-    agg = entries.groupBy("station", w.alias("w")).agg(F.count("*").alias("n_entries")).select(
+    return entries.groupBy("day", "station", w.alias("w")).agg(F.count("*").alias("n_entries")).select(
         "station",
         F.col("w.start").cast("timestamp_ntz").alias("window_start"),
         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
         "n_entries",
+        "day",
     )
-    return _start_changelog(agg, table, checkpoint, available_now, interval)
-
-
-def card_day_counts(
-    taps: DataFrame,
-    table: ChangelogTable,
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str = "1 minute",
-) -> StreamingQuery:
-    """Start a query keeping per (day, card) metro tap counts current."""
-    agg = _metro(taps).groupBy("day", "card_no").agg(F.count("*").alias("count"))
-    return _start_changelog(agg, table, checkpoint, available_now, interval)
 
 
-def live_top_stations(
-    taps: DataFrame,
-    counts: ChangelogTable,
-    top_path: str,
-    checkpoint: str,
-    n: int = 10,
-    available_now: bool = True,
-    interval: str = "1 minute",
-) -> StreamingQuery:
-    """Start a query keeping each day's ``n`` busiest entry stations current: station-day
-    counts go to a changelog, and after each batch the top ``n`` of the days it touched
-    are recomputed from the current counts and replace those days in ``top_path``."""
-    entries = _metro(taps).where(F.col("deal_type") == METRO_ENTRY)
-    agg = entries.groupBy("day", "station").agg(F.count("*").alias("count"))
+def card_day_counts(clean: DataFrame) -> DataFrame:
+    """Metro taps per day and card."""
+    return cleaning.metro_taps(clean).groupBy("day", "card_no").agg(F.count("*").alias("count"))
 
-    def refresh_top(batch: DataFrame, batch_id: int) -> None:
-        touched = [r["day"] for r in batch.select("day").distinct().collect()]
-        if not touched:
-            return
-        spark = batch.sparkSession
-        current = cleaning.select_days(counts.current(spark), touched)
-        write_days(reports.top_stations(current, n), top_path, touched)
 
-    return _start_changelog(agg, counts, checkpoint, available_now, interval, after=refresh_top)
+def top_entry_stations(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Each day's ``n`` busiest entry stations."""
+    return reports.top_stations(reports.station_counts(cleaning.entry_taps(cleaning.metro_taps(clean))), n)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -203,7 +197,6 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-
 # Reference SQL (DuckDB) for the final state of the counting streams.
 STATION_ENTRY_WINDOWS_SQL = (
     f"WITH {cleaning.METRO_CTE} SELECT station, time_bucket(INTERVAL 15 MINUTE, tap_time) AS window_start, "

@@ -25,7 +25,7 @@ def test_neighbours_across_buckets_equal_plain_window(spark, odd):
     taps = journeys.journey_taps(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
     order = ["tap_time", "kind", "equ_no", "deal_date", "close_date", "deal_value", "company_name", "car_no",
              "station", "conn_mark", "deal_money", "day"]
-    got = with_neighbours(taps, ["card_no"], "tap_day", order, ["station"])
+    got = with_neighbours(taps, ["card_no"], "ten_minutes", order, ["station"])
     w = Window.partitionBy("card_no").orderBy(*order)
     plain = taps.withColumn("n", F.lead("tap_time").over(w)).withColumn("p", F.lag("tap_time").over(w))
     a = sorted(map(tuple, got.select("card_no", "tap_time", "equ_no", "deal_date", "next.tap_time", "prev.tap_time").collect()), key=repr)

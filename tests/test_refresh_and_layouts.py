@@ -2,23 +2,44 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from faregate.functions.taps import tap_time
 from faregate.plans import jobs, warehouse
+from faregate.plans.storage import VersionedTable
+from faregate.sources import pages
 from faregate.sources.tables import read_table
 
 
 def test_refresh_under_the_same_label_reads_new_responses(spark, small, scratch):
-    pages = read_table(spark, small, "tap_pages")
-    first = pages.agg(F.min("run_id")).first()[0]
-    warehouse.refresh(spark, scratch, pages.where(F.col("run_id") == first), label="daily")
-    warehouse.refresh(spark, scratch, pages, label="daily")
+    responses = read_table(spark, small, "tap_pages")
+    first = responses.agg(F.min("run_id")).first()[0]
+    warehouse.refresh(spark, scratch, responses.where(F.col("run_id") == first), label="daily")
+    warehouse.refresh(spark, scratch, responses, label="daily")
     fresh = scratch + "-fresh"
-    expected = warehouse.refresh(spark, fresh, pages, label="other").collect()
+    expected = warehouse.refresh(spark, fresh, responses, label="other").collect()
     assert sorted(warehouse.Warehouse(spark, scratch).counts().collect()) == sorted(expected)
 
 
+def test_refresh_from_a_plain_landing_folder(spark, small, scratch):
+    responses = read_table(spark, small, "tap_pages")
+    pages.land_pages(responses, f"{scratch}/landing")
+    found = warehouse.refresh_landed(spark, f"{scratch}/a", f"{scratch}/landing").collect()
+    assert sorted(found) == sorted(warehouse.refresh(spark, f"{scratch}/b", responses).collect())
+    assert spark.read.parquet(f"{scratch}/a/bad_responses").count() == pages.ingest_pages(responses)[1].count()
+
+
+def test_card_accounts_survive_a_stop_during_the_upsert(spark, small, scratch, monkeypatch):
+    path = f"{scratch}/accounts"
+    before = sorted(jobs.current_card_accounts(spark, small, path).collect())
+    broken = F.raise_error(F.lit("stopped for the test")).cast("string")
+    monkeypatch.setattr(jobs.summaries, "upsert_card_accounts", lambda current, new: current.withColumn("card_no", broken))
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.current_card_accounts(spark, small, path)
+    assert sorted(VersionedTable(spark, path).read().collect()) == before
+
+
 def test_a_day_without_rows_is_accepted(spark, small):
     days = [dt.date(2025, 6, 3), dt.date(2020, 1, 1)]
     found = jobs.dedup_raw_to_clean(spark, small, days=days)

@@ -2,14 +2,17 @@
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.operators import cleaning, reports
-from faregate.plans import jobs
+from faregate.plans import jobs, warehouse
+from faregate.sources.pages import ingest_pages
 from faregate.sources.tables import read_table
 from faregate.streaming import taps as taps_stream
-from faregate.streaming.sinks import ChangelogTable
+from tests.compare import assert_same
 
 
 def _land_in_parts(spark, odd, folder, n_parts=4):
@@ -43,32 +46,26 @@ def _bag(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_stream_dedup_restart_equals_batch(spark, odd, scratch):
-    out, ck = os.path.join(scratch, "clean"), os.path.join(scratch, "ck")
-    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.dedup_taps(s, out, ck))
-    got = spark.read.schema(TAP_SCHEMA).parquet(out).select(*TAP_COLUMNS)
-    assert _bag(got) == _bag(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
+def test_stream_days_restart_equals_batch(spark, odd, scratch):
+    clean, ck = os.path.join(scratch, "clean"), os.path.join(scratch, "ck")
+    builds = {"days": taps_stream.card_day_counts, "top": taps_stream.top_entry_stations, "windows": taps_stream.station_entry_windows}
+    tables = {os.path.join(scratch, name): build for name, build in builds.items()}
+    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.keep_days_current(s, clean, ck, tables))
+    expected = cleaning.clean_taps(read_table(spark, odd, "fare_taps"))
+    assert _bag(spark.read.schema(TAP_SCHEMA).parquet(clean).select(*TAP_COLUMNS)) == _bag(expected)
+    for path, build in tables.items():
+        batch = build(expected)
+        assert _bag(spark.read.schema(batch.schema).parquet(path).select(*batch.columns)) == _bag(batch)
 
 
-def test_stream_card_day_counts_restart_equals_batch(spark, odd, scratch):
-    # A snapshot after every batch: reads start from snapshots, not the whole log.
-    table = ChangelogTable(os.path.join(scratch, "cd"), ["day", "card_no"], taps_stream.CARD_DAY_SCHEMA, snapshot_every=1)
-    ck = os.path.join(scratch, "ck")
-    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.card_day_counts(s, table, ck))
-    metro = cleaning.metro_taps(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
-    expected = metro.groupBy("day", "card_no").agg(F.count("*").alias("count"))
-    assert _bag(table.current(spark)) == _bag(expected.select("day", "card_no", "count"))
-
-
-def test_stream_live_top_restart_equals_batch(spark, odd, scratch):
-    counts = ChangelogTable(os.path.join(scratch, "sd"), ["day", "station"], taps_stream.STATION_DAY_SCHEMA)
-    top = os.path.join(scratch, "top")
-    ck = os.path.join(scratch, "ck")
-    _run_in_two_goes(spark, odd, scratch, lambda s: taps_stream.live_top_stations(s, counts, top, ck))
-    metro = cleaning.metro_taps(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
-    expected = reports.top_stations(reports.station_counts(cleaning.entry_taps(metro)))
-    got = spark.read.schema("day date, position bigint, station string, count bigint").parquet(top)
-    assert _bag(got.select("day", "position", "station", "count")) == _bag(expected)
+def test_a_repeated_batch_changes_nothing(spark, odd, scratch):
+    taps = read_table(spark, odd, "fare_taps")
+    first, second = taps.where("crc32(card_no) % 2 = 0"), taps
+    taps_stream.add_taps(first, scratch, 0)
+    for _ in range(2):
+        taps_stream.add_taps(second, scratch, 1)
+        stored = spark.read.schema(TAP_SCHEMA).parquet(scratch).select(*TAP_COLUMNS)
+        assert _bag(stored) == _bag(cleaning.clean_taps(taps))
 
 
 def test_stream_job_goes_on_in_its_folder(spark, odd, scratch):
@@ -76,3 +73,41 @@ def test_stream_job_goes_on_in_its_folder(spark, odd, scratch):
     expected = _bag(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
     assert _bag(jobs.stream_dedup_taps(spark, odd, root=root)) == expected
     assert _bag(jobs.stream_dedup_taps(spark, odd, root=root)) == expected
+
+
+def test_streamed_warehouse_after_a_stop_equals_one_run(spark, small, scratch, monkeypatch):
+    """Responses in three files; the second batch stops between its tables, and one file lands later."""
+    landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
+    pages = read_table(spark, small, "tap_pages")
+
+    def land(part):
+        pages.where(F.col("fetch_id") % 3 == part).coalesce(1).write.parquet(os.path.join(landing, f"part{part}"))
+
+    def run():
+        wh = warehouse.Warehouse(spark, os.path.join(scratch, "wh"))
+        stream = taps_stream.file_stream(spark, os.path.join(landing, "*"), taps_stream.PAGES_SCHEMA, max_files_per_trigger=1)
+        taps_stream.keep_warehouse_current(stream, wh, ck).awaitTermination()
+        return wh
+
+    land(0)
+    run()
+    land(1)
+    build = warehouse.build_layer
+
+    def stop(wh, name, days):
+        if name == "exit_taps":
+            raise RuntimeError("stopped for the test")
+        build(wh, name, days)
+
+    monkeypatch.setattr(warehouse, "build_layer", stop)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(warehouse, "build_layer", build)
+    land(2)
+    wh = run()
+    assert_same(wh.rows_by_day(), small, warehouse.STREAM_REFRESH_WAREHOUSE_SQL)
+    taps, bad = ingest_pages(pages)
+    assert _bag(wh.read("raw_taps")) == _bag(taps)
+    assert _bag(wh.read("card_day_wide")) == _bag(reports.card_day_wide(cleaning.metro_taps(cleaning.clean_taps(taps))))
+    quarantined = spark.read.parquet(os.path.join(wh.root, "bad_responses"))
+    assert _bag(quarantined.select("fetch_id")) == _bag(bad.select("fetch_id"))
