@@ -222,7 +222,7 @@ PEAK_HOUR_PER_STATION_SQL = (
     f"WHERE deal_type = '{METRO_ENTRY}' GROUP BY ALL) SELECT day, station, arg_min(hour, (-n, hour)) AS peak_hour, "
     "max(n) AS n_peak, sum(n)::BIGINT AS n_entries FROM h GROUP BY day, station"
 )
-_TAP_SEGMENTS_SQL = (
+TAP_SEGMENTS_SQL = (
     "b AS (SELECT DISTINCT equ_no, t FROM (SELECT equ_no, valid_from AS t FROM device_registry UNION ALL "
     "SELECT equ_no, valid_to FROM device_registry WHERE valid_to IS NOT NULL)), "
     "s AS (SELECT equ_no, t AS seg_from, lead(t) OVER (PARTITION BY equ_no ORDER BY t) AS seg_to FROM b), "
@@ -232,12 +232,12 @@ _TAP_SEGMENTS_SQL = (
     "(r.valid_to IS NULL OR (s.seg_to IS NOT NULL AND r.valid_to >= s.seg_to)) GROUP BY ALL)"
 )
 RESOLVE_TAP_STATION_SQL = (
-    f"WITH {CLEAN_TAPS_CTE}, {TIMED_CLEAN_CTE}, {_TAP_SEGMENTS_SQL} SELECT {', '.join('t.' + c for c in TAP_COLUMNS_SQL.split(', '))}, "
+    f"WITH {CLEAN_TAPS_CTE}, {TIMED_CLEAN_CTE}, {TAP_SEGMENTS_SQL} SELECT {', '.join('t.' + c for c in TAP_COLUMNS_SQL.split(', '))}, "
     "seg.station AS registry_station, seg.company_name AS registry_company, seg.gate_kind FROM timed t LEFT JOIN seg "
     "ON t.equ_no = seg.equ_no AND seg.seg_from <= t.tap_time AND (seg.seg_to IS NULL OR seg.seg_to > t.tap_time)"
 )
 STATION_ENTRY_COUNTS_RESOLVED_SQL = (
-    f"WITH {METRO_CTE}, {_TAP_SEGMENTS_SQL} SELECT m.day, coalesce(seg.station, m.station) AS station_resolved, "
+    f"WITH {METRO_CTE}, {TAP_SEGMENTS_SQL} SELECT m.day, coalesce(seg.station, m.station) AS station_resolved, "
     "count(*) AS count FROM metro m LEFT JOIN seg ON m.equ_no = seg.equ_no AND seg.seg_from <= m.tap_time AND "
     f"(seg.seg_to IS NULL OR seg.seg_to > m.tap_time) WHERE m.deal_type = '{METRO_ENTRY}' GROUP BY ALL"
 )

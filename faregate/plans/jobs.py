@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
-from faregate.operators import audit, cards, cleaning, fares, graph, journeys, learn, reports, stations, summaries
+from faregate.operators import audit, cards, cleaning, delays, details, fares, graph, journeys, learn, misuse, repairs, reports, review, stations, summaries
 from faregate.plans import warehouse
 from faregate.plans.storage import VersionedTable, new_work_dir, read_days, write_days
 from faregate.sources import pages
@@ -163,20 +163,53 @@ def validate_raw_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.validate_raw_taps(fare_taps(spark, tables_dir))
 
 
-def quarantine_bad_taps(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
-    """Writes usable clean taps and quarantined taps (with reasons) per day, records
-    per-rule counts, and returns the quarantine table."""
-    clean = cleaning.clean_taps(fare_taps(spark, tables_dir), days)
-    good, bad = audit.quarantine_split(clean)
+def write_quarantine(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> str:
+    """Writes clean taps to ``clean_taps`` and ``quarantine``, each per day, under a fresh
+    folder, which is returned."""
+    good, bad = audit.quarantine_split(cleaning.clean_taps(fare_taps(spark, tables_dir), days))
     root = new_work_dir(spark, "quarantine")
     write_days(good, os.path.join(root, "clean_taps"), days)
     write_days(bad, os.path.join(root, "quarantine"), days)
-    quarantined = read_days(spark, os.path.join(root, "quarantine"), schema=bad.schema).select(*bad.columns)
+    return root
+
+
+QUARANTINE_SCHEMA = TAP_SCHEMA.simpleString()[7:-1].replace(":", " ") + ", reasons array<string>"
+
+
+def quarantine_bad_taps(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Writes usable clean taps and quarantined taps (with reasons) per day, records
+    per-rule counts, and returns the quarantine table."""
+    root = write_quarantine(spark, tables_dir, days)
+    quarantined = read_days(spark, os.path.join(root, "quarantine"), schema=QUARANTINE_SCHEMA).select(*TAP_COLUMNS, "reasons")
     counts = quarantined.select(F.explode("reasons").alias("rule")).groupBy("rule").count()
     counts.write.mode("overwrite").parquet(os.path.join(root, "rule_counts"))
     return quarantined
 
 
+def repair_quarantined_taps(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Moves quarantined taps that are only misformatted to the clean table beside them, and
+    returns them as repaired.
+
+    ``root`` holds the tables of ``write_quarantine`` (fresh ones when not given). Taps beyond
+    repair stay. The clean table takes only taps it lacks, and before the quarantine lets go
+    of them, so running again, also after a stop, adds nothing twice and loses nothing.
+    """
+    root = root or write_quarantine(spark, tables_dir)
+    clean, quarantine = os.path.join(root, "clean_taps"), os.path.join(root, "quarantine")
+    held = read_days(spark, quarantine, schema=QUARANTINE_SCHEMA).select(*TAP_COLUMNS, "reasons")
+    fit, unfit = repairs.repair_taps(held)
+    result = os.path.join(new_work_dir(spark, "repaired"), "taps")
+    fit.write.parquet(result)
+    repaired = spark.read.schema(fit.schema).parquet(result)
+    days = [r["day"] for r in repaired.select("day").distinct().collect()]
+    if days:
+        new = repaired.select(*TAP_COLUMNS).subtract(read_days(spark, clean, TAP_SCHEMA, days).select(*TAP_COLUMNS))
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(clean)
+        # The quarantine is read and replaced, so what stays is kept apart first.
+        write_days(cleaning.select_days(unfit, days).checkpoint(), quarantine, days)
+    return repaired
+
+
 def late_settlement_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per settlement day, taps by how long before settlement they were made."""
     return audit.late_settlement_report(cleaning.clean_taps(fare_taps(spark, tables_dir)))
@@ -610,3 +643,26 @@ def repeated_unmatched_entries(spark: SparkSession, tables_dir: str, min_days: i
     return journeys.repeated_unmatched_entries(
         journeys.unmatched_taps(cleaning.clean_taps(fare_taps(spark, tables_dir))), min_days
     )
+
+
+def station_tap_details(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> DataFrame:
+    """Every metro tap with its position among its station's taps of the day, written per day."""
+    return _write_and_read(spark, details.station_tap_details(_metro(spark, tables_dir, days)), "station_tap_details", days)
+
+
+def misused_cards(spark: SparkSession, tables_dir: str, min_gap_s: int = misuse.MIN_GAP_S) -> DataFrame:
+    """Cards that tap although blocked, or at two stations within ``min_gap_s``."""
+    clean = cleaning.clean_taps(fare_taps(spark, tables_dir))
+    accounts, registry = (read_table(spark, tables_dir, name) for name in ("card_accounts", "device_registry"))
+    return misuse.misused_cards(clean, accounts, registry, min_gap_s)
+
+
+def review_redelivered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day the landed pages deliver, how its taps differ from the stored ones."""
+    delivered, _ = pages.ingest_pages(read_table(spark, tables_dir, "tap_pages"))
+    return review.review_redelivered_days(fare_taps(spark, tables_dir), delivered, page_completeness_audit(spark, tables_dir))
+
+
+def line_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, hour and line, how journey times compare with the usual ones."""
+    return delays.line_delay_by_hour(_journeys(spark, tables_dir), read_table(spark, tables_dir, "device_registry"))
