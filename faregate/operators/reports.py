@@ -111,10 +111,14 @@ def card_spend_ranking(metro: DataFrame, days: Iterable | None = None, scope: st
     if scope == "day":
         g = select_days(metro, days).groupBy(*keys).agg(*collect_ordered(keys, fields, sums))
     elif scope == "all_days":
-        per_card = Window.partitionBy("card_no")
-        totals = metro.where(F.col("card_no").isNotNull()).groupBy(*keys).agg(*sums)
-        totals = totals.select(*keys, *(F.sum(c).over(per_card).alias(c) for c in ("deal_value_sum", "deal_money_sum")))
-        g = select_days(metro, days).groupBy(*keys).agg(*collect_ordered(keys, fields)).join(totals, keys, "left")
+        # A card key that is never NULL: a join on card_no itself would filter NULL cards out of
+        # one side's scan, and the taps would be read and deduplicated twice.
+        keyed = metro.withColumn("_card", F.coalesce(F.concat(F.lit("="), "card_no"), F.lit("")))
+        totals = keyed.groupBy("day", "_card").agg(*sums)
+        per_card = Window.partitionBy("_card")
+        totals = totals.select("day", "_card", *(F.sum(c).over(per_card).alias(c) for c in ("deal_value_sum", "deal_money_sum")))
+        arrays = select_days(keyed, days).groupBy("day", "_card").agg(*collect_ordered(keys, fields))
+        g = arrays.join(totals, ["day", "_card"]).withColumn("card_no", F.when(F.col("_card") != "", F.expr("substring(_card, 2)")))
     else:
         raise ValueError(f"unknown scope {scope!r}; use 'day' or 'all_days'")
     arrays = dict(zip(fields, project_arrays(fields)))

@@ -132,7 +132,15 @@ def station_dense_rank(spark: SparkSession, tables_dir: str, days: Iterable | No
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 100, days: Iterable | None = None) -> DataFrame:
     """Any n clean taps, for inspection."""
-    return reports.preview(cleaning.clean_taps(fare_taps(spark, tables_dir), days).select(*TAP_COLUMNS), n)
+    raw = cleaning.select_days(fare_taps(spark, tables_dir), days).select(*TAP_COLUMNS)
+    # Few rows repeat, so a few more than n nearly always hold n different ones.
+    size = 2 * n
+    while True:
+        some = raw.limit(size).checkpoint()
+        found = cleaning.clean_taps(some)
+        if found.count() >= n or some.count() < size:
+            return reports.preview(found, n)
+        size *= 4
 
 
 # --- audits -------------------------------------------------------------------------------

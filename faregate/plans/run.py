@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from faregate.plans import warehouse
+from faregate.streaming.taps import load_landed
 
 
 def _days(text: str | None):
@@ -41,12 +42,17 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("--warehouse", required=True)
     one.add_argument("--layer", required=True, choices=warehouse.DERIVED)
     one.add_argument("--days", required=True)
+    load = sub.add_parser("load", help="load what has landed since the last load")
+    load.add_argument("--warehouse", required=True)
+    load.add_argument("--landing", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"faregate-{args.command}").getOrCreate()
     if args.command == "refresh":
         runs = spark.read.parquet(args.runs) if args.runs else None
         out = warehouse.refresh_landed(spark, args.warehouse, args.landing, _days(args.days), runs, args.database)
+    elif args.command == "load":
+        out = load_landed(spark, args.warehouse, args.landing)
     elif args.command == "layer":
         out = warehouse.rebuild_layer(spark, args.warehouse, args.layer, _days(args.days))
     else:

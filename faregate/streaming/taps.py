@@ -15,6 +15,7 @@ their day, so that a batch repeated after a stop replaces what its first attempt
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterable
 
@@ -168,6 +169,20 @@ def keep_warehouse_current(
     return _trigger(responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now, interval).start()
 
 
+def load_landed(spark: SparkSession, root: str, landing_path: str) -> DataFrame:
+    """Loads the response lines that landed under ``landing_path`` since the last call into the
+    warehouse at ``root``, and returns its rows by table and day.
+
+    The files already loaded are on record in the warehouse: only new ones are read, also
+    after a stop.
+    """
+    lines = spark.readStream.option("recursiveFileLookup", True).text(landing_path).withColumnRenamed("value", "body")
+    wh = Warehouse(spark, root)
+    key = hashlib.sha256(landing_path.encode()).hexdigest()[:16]
+    keep_warehouse_current(lines, wh, os.path.join(root, "_loaded", key)).awaitTermination()
+    return wh.rows_by_day()
+
+
 def station_entry_windows(clean: DataFrame, minutes: int = 15) -> DataFrame:
     """Metro entries per station in aligned windows of tap time. Metro taps are made on their
     settlement day, so a window's taps all have its date as their day."""

@@ -102,3 +102,18 @@ def test_most_active_cards_collects_arrays_for_chosen_keys_only(spark, small):
     plan = jobs.most_active_cards(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     # The semi join that picks the top keys sits below the aggregate that collects arrays.
     assert plan.index("collect_list") < plan.index("LeftSemi")
+
+
+def test_spend_over_all_days_reads_and_deduplicates_once(spark, odd):
+    found = jobs.card_spend_ranking_all_days(spark, odd)
+    found.collect()
+    assert _plan(found).split("Initial Plan")[0].count("FileScan") == 1
+
+
+def test_preview_shows_different_clean_taps(spark, scratch, odd):
+    clean = jobs.dedup_raw_to_clean(spark, odd)
+    found = jobs.preview_rows(spark, odd, 50)
+    assert found.count() == found.distinct().count() == 50 and found.subtract(clean).count() == 0
+    taps = read_table(spark, odd, "fare_taps").limit(3)
+    taps.unionAll(taps).unionAll(taps).write.parquet(f"{scratch}/fare_taps.parquet")
+    assert jobs.preview_rows(spark, scratch, 4).count() == taps.distinct().count()

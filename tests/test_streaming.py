@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from faregate.functions.schema import TAP_COLUMNS, TAP_SCHEMA
 from faregate.operators import cleaning, reports
 from faregate.plans import jobs, warehouse
-from faregate.sources.pages import ingest_pages
+from faregate.sources.pages import ingest_pages, land_pages
 from faregate.sources.tables import read_table
 from faregate.streaming import taps as taps_stream
 from tests.compare import assert_same
@@ -75,6 +75,20 @@ def test_stream_job_goes_on_in_its_folder(spark, odd, scratch):
     assert _bag(jobs.stream_dedup_taps(spark, odd, root=root)) == expected
 
 
+def test_only_new_landed_files_are_loaded(spark, small, scratch):
+    """The first file's text is replaced by an empty page after its load; its taps must stay."""
+    responses = read_table(spark, small, "tap_pages")
+    landing, wh = os.path.join(scratch, "landing"), os.path.join(scratch, "wh")
+    land_pages(responses.where("fetch_id % 2 = 0").coalesce(1), landing, run_id=1)
+    taps_stream.load_landed(spark, wh, landing)
+    (first,) = [os.path.join(landing, "run_id=1", f) for f in os.listdir(os.path.join(landing, "run_id=1")) if f.startswith("part-")]
+    with open(first, "w") as out:
+        out.write('{"page": 1, "data": []}')
+    land_pages(responses.where("fetch_id % 2 = 1").coalesce(1), landing, run_id=2)
+    for _ in range(2):
+        assert_same(taps_stream.load_landed(spark, wh, landing), small, warehouse.STREAM_REFRESH_WAREHOUSE_SQL)
+
+
 def test_streamed_warehouse_after_a_stop_equals_one_run(spark, small, scratch, monkeypatch):
     """Responses in three files; the second batch stops between its tables, and one file lands later."""
     landing, ck = os.path.join(scratch, "landing"), os.path.join(scratch, "ck")
