@@ -84,10 +84,14 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def isotonic(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Knots of the non-decreasing function of ``x`` closest to ``y`` (pool adjacent violators)."""
+    """Knots of the non-decreasing function of ``x`` closest to ``y`` (pool adjacent violators).
+
+    Equal inputs are pooled first, so that their order cannot matter.
+    """
     pools: list[list[float]] = []
-    for a, b in sorted(zip(x.tolist(), y.tolist())):
-        pools.append([a, b, 1])
+    distinct, back, times = np.unique(x, return_inverse=True, return_counts=True)
+    for a, b, n in zip(distinct * times, np.bincount(back, y), times):
+        pools.append([a, b, n])
         while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
             a, b, n = pools.pop()
             last = pools[-1]
@@ -167,7 +171,9 @@ def fit_quality(
     model.weights = np.linalg.solve(sums[:, :-1] + ridge * np.eye(len(sums)), sums[:, -1])
     kept_out = examples.where("calibrates").select("x", "label").toPandas()
     if len(kept_out):
-        model.knots = isotonic(model.raw(np.array(kept_out["x"].tolist())), kept_out["label"].to_numpy(float))
+        # Rounded, because equal texts can differ in the last bits of a matrix product.
+        raw = np.round(model.raw(np.array(kept_out["x"].tolist())), 9)
+        model.knots = isotonic(raw, kept_out["label"].to_numpy(float))
     else:
         model.knots = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     return model

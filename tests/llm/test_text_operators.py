@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import functools
+import hashlib
 import itertools
 import os
 import random
@@ -204,6 +205,15 @@ def test_an_item_is_found_where_another_item_goes_on(spark):
     assert [(r.item_id, r.start_word, r.n_words, r.similarity) for r in got] == [(1, 2, 20, 1.0)]
 
 
+def test_items_inside_longer_repetitions_are_found(spark):
+    same, turns = ["echo"] * 20, ["one", "two", "three", "four", "five", "six", "seven"] * 6
+    benchmark = spark.createDataFrame([(1, " ".join(same)), (2, " ".join(turns))], "item_id long, text string")
+    rows = [(1, " ".join(same * 3)), (2, "before " + " ".join(turns[3:] + turns * 4) + " after"), (3, " ".join(same[:8]))]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_passages(texts, benchmark).collect()}
+    assert set(got) == {(1, 1), (2, 2)} and got[1, 1] == 1 and got[2, 2] >= 0.8
+
+
 def test_edited_passages_near_the_threshold_are_found(spark):
     rng = random.Random(22)
     items = [[word(rng) + str(rng.randrange(1000)) for _ in range(49 + i % 11)] for i in range(60)]
@@ -237,10 +247,36 @@ def test_archive_gives_back_every_page(spark, empty):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: tuple(r)[1:] for r in web_archive.archive_round_trip(spark, pages).collect()}
     assert {i: (r[2], r[3]) for i, r in got.items()} == {i: ("revisit", 3) if i < 3 else ("response", None) for i in range(1, 8)}
-    assert got[1][0] == len(long.encode()) and got[1][1] == got[3][1] and got[7][0] == 0
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        assert got[page_id][:2] == (len(payload), hashlib.sha1(payload).hexdigest())
+        assert got[page_id][4] is (None if page_id < 3 else True)
     assert web_archive.archive_round_trip(spark, pages.limit(0)).count() == 0
 
 
+def test_a_changed_payload_is_noticed_on_reading(spark, scratch, monkeypatch):
+    """The archive is deliberately written with a payload that its headers do not describe."""
+    pages = spark.createDataFrame([(1, "http://a.org/", "as it was"), (2, "http://b.org/", "left alone")], "page_id long, url string, html string")
+    marked = web_archive.mark_revisits(pages).withColumn("html", F.regexp_replace("html", "as it was", "as it is!"))
+    monkeypatch.setattr(web_archive, "mark_revisits", lambda _: marked)
+    web_archive.write_archive(pages, scratch)
+    got = {r.page_id: r for r in web_archive.read_captures(pages, scratch).collect()}
+    assert (got[1].intact, got[2].intact) == (False, True)
+    assert got[1].payload_digest == hashlib.sha1(b"as it is!").hexdigest()
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_isotonic_fit_equals_the_least_of_largest_means(seed):
+    rng = np.random.default_rng(seed)
+    x, y = rng.integers(0, 8, 30).astype(float), rng.integers(0, 2, 30).astype(float)
+    levels = np.unique(x)
+    mean = lambda a, b: y[(x >= a) & (x <= b)].mean()
+    fitted = {round(max(min(mean(a, b) for b in levels if b >= at) for a in levels if a <= at), 9) for at in levels}
+    assert {round(v, 9) for v in quality.isotonic(x, y)[1].tolist()} == fitted
+    order = rng.permutation(30)
+    assert np.allclose(quality.isotonic(x, y), quality.isotonic(x[order], y[order]))
+
+
 def test_classifiers_on_held_out_texts(spark, empty):
     rng = random.Random(3)
     rows, labels = [], []
