@@ -13,6 +13,7 @@ range.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from bisect import bisect_left
@@ -30,6 +31,7 @@ from faregate.llm.words import slices
 
 MIN_REVISIT_BYTES = 1000
 BLOCK_ENTRIES = 2000
+TASK_BYTES = 128 << 20
 NO_ID = -(1 << 63)
 ENTRY = "key string, page_id long, file string, offset long, length long"
 
@@ -193,7 +195,10 @@ class CaptureIndex:
 def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
     """Looks up every distinct (url, page_id) of ``wanted`` and describes the records found.
 
-    Lookups are made in index order, so that neighbours share a block.
+    Size and digest of a response are those of the payload read. ``intact`` tells whether
+    they agree with the record's headers. A revisit holds no payload: it is described by
+    its headers, and ``intact`` is null. Lookups are made in index order, so that
+    neighbours share a block.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,17 +209,24 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
             for url, page_id in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for r in index.find(url, NO_ID if page_id is None else page_id):
                     refers = r.get("WARC-Refers-To")
-                    digest = r["WARC-Payload-Digest"].removeprefix("sha1:")
-                    rows.append((page_id, r["payload_bytes"], digest, r["WARC-Type"], int(refers[10:-1]) if refers else None))
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
-            columns = zip(*rows) if rows else [[]] * 5
+                    told = found = r["payload_bytes"], r["WARC-Payload-Digest"].removeprefix("sha1:")
+                    if not refers:
+                        found = len(r["payload"]), hashlib.sha1(r["payload"]).hexdigest()
+                    rows.append((page_id, *found, r["WARC-Type"], int(refers[10:-1]) if refers else None, None if refers else found == told))
+            kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.bool_()]
+            columns = zip(*rows) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"]
+    spark = wanted.sparkSession
+    size = spark.read.schema(ENTRY).parquet(f"{folder}/captures").agg(F.sum("length")).first()[0] or 0
+    # The rows asked for are narrow, so the archive's size has to tell how many tasks read it.
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
     host = F.reverse(F.split(F.regexp_extract("url", "^[a-z]+://([^/:?#]*)", 1), "[.]"))
     pairs = wanted.select("url", F.col("page_id").cast("long")).distinct()
-    ordered = pairs.repartitionByRange(host, "url", "page_id").sortWithinPartitions(host, "url", "page_id")
-    return ordered.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    ordered = pairs.repartitionByRange(tasks, host, "url", "page_id").sortWithinPartitions(host, "url", "page_id")
+    schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, intact boolean"
+    return ordered.mapInArrow(read, schema)
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:
