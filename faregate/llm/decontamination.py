@@ -55,8 +55,13 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return let(shared, lambda s: s / (F.size(a) + F.size(b) - s))
 
 
-def _windows(places: Column, least: Column, most: Column) -> Column:
-    """Stretches of ``least`` to ``most`` runs that begin and end where stretches of ``places`` do."""
+def _windows(places: Column, n_runs: Column, least: Column, most: Column) -> Column:
+    """Stretches of ``least`` to ``most`` runs that begin and end where stretches of ``places`` do.
+
+    A longer stretch repeats runs of the item, which may lie anywhere in it: windows of the
+    item's size, a ninth of it apart, cover the stretch. One of them shares at least eight
+    ninths of its runs with any copy.
+    """
     begins = F.filter(places, lambda p, i: (i == 0) | (F.get(places, i - 1) != p - 1))
     ends = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) != p + 1, F.lit(True)))
 
@@ -64,7 +69,17 @@ def _windows(places: Column, least: Column, most: Column) -> Column:
         fitting = F.filter(ends, lambda e: (e >= begin + (least - 1)) & (e < begin + most))
         return F.transform(fitting, lambda e: F.struct(begin.alias("start"), (e - begin + 1).alias("n")))
 
-    return let(ends, lambda e: F.flatten(F.transform(begins, lambda b: from_begin(b, e))))
+    def inside(begin: Column, end: Column) -> Column:
+        last = end - n_runs + 1
+        apart = F.greatest(F.lit(1), F.floor(n_runs / 9).cast("int"))
+        starts = F.when(end - begin >= most, F.array_union(F.sequence(begin, F.greatest(begin, last), apart), F.array(last)))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda s: F.struct(s.alias("start"), n_runs.alias("n")))
+
+    def both(begins: Column, ends: Column) -> Column:
+        ending = F.transform(begins, lambda b: from_begin(b, ends))
+        return F.flatten(F.concat(ending, F.zip_with(begins, ends, inside)))
+
+    return let(F.struct(begins.alias("begins"), ends.alias("ends")), lambda s: both(s["begins"], s["ends"]))
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -79,15 +94,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 5, sim
     items = stored(items.select("item_id", runs(F.col("w"), size).alias("item_runs")).withColumn("item_print", simhash(F.col("item_runs"))), "items")
     n_runs = F.size("item_runs")
     least, most = F.greatest(F.lit(1), (n_runs * similarity).cast("int")), (n_runs / similarity).cast("int")
-    by_item = items.select("item_id", least.alias("least"), most.alias("most"), F.explode(F.array_distinct("item_runs")).alias("run"))
+    by_item = items.select("item_id", n_runs.alias("n_runs"), least.alias("least"), most.alias("most"), F.explode(F.array_distinct("item_runs")).alias("run"))
     known = stored(by_item, "item-runs")
     if known.count() <= BROADCAST_RUNS:
         known = F.broadcast(known)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = texts.select("doc_id", F.posexplode(let(words(F.col("text")), lambda w: runs(w, size))).alias("at", "run"))
-    places = found.join(known, "run").groupBy("doc_id", "item_id", "least", "most").agg(F.array_sort(F.collect_set("at")).alias("places"))
-    of_item = places.select("doc_id", F.explode(let(F.col("places"), lambda p: _windows(p, F.col("least"), F.col("most")))).alias("window"))
+    places = found.join(known, "run").groupBy("doc_id", "item_id", "n_runs", "least", "most").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    of_item = places.select("doc_id", F.explode(let(F.col("places"), lambda p: _windows(p, F.col("n_runs"), F.col("least"), F.col("most")))).alias("window"))
     windows = of_item.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
 
     with_runs = texts.join(windows, "doc_id").select("doc_id", "windows", let(words(F.col("text")), lambda w: runs(w, size)).alias("runs"))
