@@ -4,19 +4,21 @@ A document is its set of word shingles. Every tree branches the documents by sel
 minwise tokens: two sets with Jaccard similarity s choose the same token with chance s.
 Nodes that are still large branch again on further tokens. Within a node, documents are
 compared by short signatures; pairs that may be similar are confirmed on their full sets.
-Independent trees repeat this, so that a pair at the threshold is missed by all of them
-with a chance of about (1 - s)^trees.
+Each large node branches in several independent ways, and independent trees repeat the
+whole, as many as it takes to reach a target recall for pairs at the threshold.
 
 Documents with equal sets count as one from the start. Small nodes are compared
 exhaustively. In larger ones a document is compared with the node's centres, which are
 documents that resemble no earlier centre: a group of a million copies costs about one
 comparison per copy instead of all pairs. Where the links found so far leave documents
-that resemble each other in several components, those outside the largest component are
-compared with all others around them, so that no link between components is lost.
+that resemble each other in several components, those that share one of their rarest
+shingles across components are compared once more, so that no link between components is
+lost. Pages of one template that are no duplicates share frequent shingles only.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +32,8 @@ from faregate.llm.words import mix, shingles, slices, split_words
 
 SIGNATURE = 64
 EXHAUSTIVE = 8
+LEVELS = 3
+SLOT_BITS = 20
 _random = np.random.default_rng(4)
 _SALT = _random.integers(1, 1 << 63, SIGNATURE, np.uint64)
 _FACTOR = _random.integers(1, 1 << 62, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,22 +75,45 @@ def sketches(docs: DataFrame, size: int, trees: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def branch(sets: DataFrame, node_rows: int, levels: int = 3) -> DataFrame:
-    """(node, doc_id, signature): each tree's nodes, branched again while above ``node_rows``."""
+def ways_and_trees(similarity: float, recall: float) -> tuple[int, int]:
+    """In how many ways a large node branches, and how many trees find a pair of that
+    ``similarity`` with a chance of ``recall``, also where both branch ``LEVELS`` times."""
+    # Two tokens have to agree at each level; so many ways make up for it on average.
+    ways = math.ceil(similarity**-2)
+    meet = 1.0
+    for _ in range(LEVELS):
+        meet = 1 - (1 - similarity**2 * meet) ** ways
+    trees = 1
+    while (1 - similarity * meet) ** trees > 1 - recall:
+        trees += 1
+    if trees > SIGNATURE:
+        raise ValueError(f"a recall of {recall} at a similarity of {similarity} takes {trees} trees; {SIGNATURE} are possible")
+    return ways, trees
+
+
+def branch(sets: DataFrame, node_rows: int, ways: int) -> DataFrame:
+    """(node, doc_id, signature): each tree's nodes, branched again while above ``node_rows``.
+
+    A node that kept half of its parent's documents is not branched again: they resemble
+    each other so much that a few centres cover them.
+    """
     rows = sets.select("doc_id", "signature", F.posexplode("tokens").alias("tree", "token")).select(
-        F.xxhash64("tree", "token").alias("node"), "doc_id", "signature"
+        F.xxhash64("tree", "token").alias("node"), "doc_id", "signature", F.lit(None).cast("long").alias("parent")
     )
     done = None
-    for level in range(levels):
-        large = stored(rows.groupBy("node").count().where(F.col("count") > node_rows).select("node"), "nodes")
+    for level in range(LEVELS):
+        sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.first("parent").alias("parent"))
+        splits = F.col("parent").isNull() | (F.col("size") * 2 < F.col("parent"))
+        large = stored(sizes.where((F.col("size") > node_rows) & splits).select("node", "size"), "nodes")
         if large.isEmpty():
             break
         small = rows.join(large, "node", "left_anti")
         done = small if done is None else done.unionByName(small)
-        # The tokens to branch on are selected by the node itself.
-        picks = [F.expr(f"substring(signature, cast(pmod(xxhash64(node, {level}, {i}), {SIGNATURE}) as int) + 1, 1)") for i in range(2)]
-        rows = stored(rows.join(large, "node", "left_semi").withColumn("node", F.xxhash64("node", *picks)), "nodes")
-    return rows if done is None else done.unionByName(rows)
+        # The tokens to branch on are selected by the node itself, others for each way.
+        picks = [F.expr(f"substring(signature, cast(pmod(xxhash64(node, {level}, way, {i}), {SIGNATURE}) as int) + 1, 1)") for i in range(2)]
+        every_way = rows.drop("parent").join(large, "node").withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways))))
+        rows = stored(every_way.select(F.xxhash64("node", "way", *picks).alias("node"), "doc_id", "signature", F.col("size").alias("parent")), "nodes")
+    return (rows if done is None else done.unionByName(rows)).drop("parent")
 
 
 def resemblance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -224,25 +251,90 @@ def texts_of(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
     return stored(rows.mapInArrow(marked, "doc_id long, text string").join(ids, "doc_id"), "texts")
 
 
-def bridges(pairs: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int, block: int) -> DataFrame:
-    """Links (a, b) between components whose documents resemble each other.
+def frequency_ranks(texts: DataFrame, size: int) -> np.ndarray:
+    """How frequent the runs of each slot are in ``texts``, as a power of two.
+
+    A run's slot is its hash's first ``SLOT_BITS`` bits, so the table has a fixed size.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in slices(batches):
+            runs, _ = shingles(split_words(batch.column(0)), size)
+            times += np.bincount((runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=len(times))
+        slot = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(times[slot])], ["slot", "n"])
+
+    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    ranks = np.zeros(1 << SLOT_BITS, np.uint8)
+    ranks[found["slot"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(float))
+    return ranks
 
-    ``pairs`` that may be similar tie documents into neighbourhoods. In each, documents
-    outside the largest component meet all others, which are cut into blocks of about
+
+def rarest_runs(docs: DataFrame, ranks: np.ndarray, size: int, percent: int) -> DataFrame:
+    """(doc_id, component, run, first): each text's rarest runs, by ``ranks`` and then by hash.
+
+    Of two texts ``percent`` alike, the one with fewer runs has a ``first`` run among the
+    runs listed for the other. (Any order that all texts share has this property.)
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            runs, n = shingles(split_words(batch.column(2)), size)
+            owner = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((runs, shared.value[(runs >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], owner))
+            place = np.arange(len(runs)) - np.repeat(np.cumsum(n) - n, n)
+            # Texts this alike share at least these parts of the larger and of the smaller set.
+            listed = place <= (n + -percent * n // 100)[owner]
+            first = place <= (n + -2 * percent * n // (100 + percent))[owner]
+            of = pa.array(owner[listed])
+            columns = [batch.column(0).take(of), batch.column(1).take(of), pa.array(runs[order][listed].view(np.int64)), pa.array(first[listed])]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "component", "run", "first"])
+
+    return docs.select("doc_id", "component", "text").mapInArrow(rarest, "doc_id long, component long, run long, first boolean")
+
+
+def unsettled(pairs: DataFrame, components: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(id, component, around, asks): documents that may have a link to another component.
+
+    ``pairs`` that may be similar tie documents into neighbourhoods. Where one holds
+    several components, documents that share a rare run across components stay, and
+    ``around`` joins the components that do. One document of every such pair ``asks``: of
+    each run, either those that have it as a ``first`` one or those outside the run's
+    largest component, whichever are fewer.
+    """
+    near = connected_components(pairs).withColumnRenamed("component", "around")
+    rows = stored(near.join(components, "id", "left").select("id", "around", F.coalesce("component", "id").alias("component")), "neighbourhoods")
+    several = rows.groupBy("around").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("n")).where("a < b and n > 2")
+    asked = rows.join(several, "around", "left_semi").select(F.col("id").alias("doc_id"), "component").join(texts, "doc_id")
+    rare = stored(rarest_runs(asked, frequency_ranks(texts, size), size, percent), "rare-runs")
+    parts = rare.groupBy("run", "component").agg(F.count("*").alias("n"), F.count_if("first").alias("n_first"))
+    across = parts.groupBy("run").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.sum("n_first").alias("n_first"),
+        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("outside"),
+    ).where("n_first > 0 and least < most")
+    asks = F.when(F.col("n_first") < F.col("outside"), F.col("first")).otherwise(F.col("component") != F.col("main"))
+    met = rare.join(across, "run").groupBy("doc_id", "component", "least").agg(F.max(asks).alias("asks"))
+    met = stored(met, "met")
+    around = connected_components(met.select(F.col("component").alias("a"), F.col("least").alias("b")))
+    around = around.select(F.col("id").alias("component"), F.col("component").alias("around"))
+    return met.groupBy(F.col("doc_id").alias("id"), "component").agg(F.max("asks").alias("asks")).join(around, "component")
+
+
+def bridges(rows: DataFrame, texts: DataFrame, size: int, percent: int, block: int) -> DataFrame:
+    """Links (a, b) between the components of unsettled documents.
+
+    Those that ask meet all others around them, which are cut into blocks of about
     ``block``. One link per document, block and other component is enough.
     """
-    around = connected_components(pairs).withColumnRenamed("component", "around")
-    rows = around.join(components, "id", "left").select("id", "around", F.coalesce("component", "id").alias("component"))
-    parts = rows.groupBy("around", "component").agg(F.count("*").alias("n"))
-    open_ = parts.groupBy("around").agg(
-        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.count("*").alias("parts")
-    ).where("parts > 1 and all > 2")
+    open_ = rows.groupBy("around").agg(F.count("*").alias("all"))
     blocks = F.ceil(F.col("all") / block)
     placed = rows.join(open_, "around").withColumn("home", F.pmod(F.xxhash64("id"), blocks))
-    meets = F.when(F.col("component") == F.col("main"), F.array("home")).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    meets = F.when(~F.col("asks"), F.array("home")).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
     spread = placed.withColumn("block", F.explode(meets)).select(
         "around", "block", "component", F.col("id").alias("doc_id"),
-        (F.col("home") == F.col("block")).alias("at_home"), (F.col("component") != F.col("main")).alias("asks"),
+        (F.col("home") == F.col("block")).alias("at_home"), "asks",
     )
 
     def compare(group: pa.Table) -> pa.Table:
@@ -271,26 +363,29 @@ def bridges(pairs: DataFrame, components: DataFrame, texts: DataFrame, size: int
 
 
 def near_duplicates(
-    docs: DataFrame, size: int = 5, percent: int = 80, trees: int = 10, node_rows: int = 2000, block: int = 1000
+    docs: DataFrame, size: int = 5, percent: int = 80, recall: float = 0.9999, node_rows: int = 2000, block: int = 1000
 ) -> DataFrame:
     """Groups of documents linked by similarity, one row per document of ``docs`` (doc_id, text).
 
     Columns: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable over
     links) and ``kept`` (the document with that id). A text without words is linked with
-    nothing. Of repeated rows of one doc_id, all get the same component.
+    nothing. Of repeated rows of one doc_id, all get the same component. ``recall`` is the
+    chance to find a pair just at the threshold of ``percent``.
     """
+    s = percent / 100
+    ways, trees = ways_and_trees(s, recall)
     sketched = stored(sketches(docs, size, trees), "sketches")
     full = sketched.where("set_id is not null and doc_id is not null")
     first = stored(full.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sets")
     sets = full.join(first, ["set_id", "doc_id"]).select("doc_id", "tokens", "signature")
     # Four standard deviations of the estimate below the threshold.
-    s = percent / 100
     margin = 4 * (s * (1 - s) / SIGNATURE) ** 0.5
-    pairs = stored(node_candidates(branch(sets, node_rows), s - margin), "pairs")
+    pairs = stored(node_candidates(branch(sets, node_rows, ways), s - margin), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = texts_of(docs, ids)
     links = confirm(pairs, texts, size, percent)
-    more = bridges(pairs, connected_components(links), texts, size, percent, block)
+    open_ = stored(unsettled(pairs, connected_components(links), texts, size, percent), "unsettled")
+    more = bridges(open_, texts, size, percent, block)
     components = connected_components(links.unionByName(more))
     component = first.join(components, first["doc_id"] == components["id"], "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id")

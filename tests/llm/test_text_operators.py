@@ -168,6 +168,57 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def family(spark, n, own_words, edits, seed=41):
+    """``n`` texts of one template with ``own_words`` of 200 words each their own, and a copy of
+    each (doc_id + n) with ``edits`` of the template's words changed."""
+    rng = random.Random(seed)
+    template = [f"{word(rng)}{i}" for i in range(200 - own_words)]
+    rows = []
+    for i in range(n):
+        own = [f"{word(rng)}-{i}-{k}" for k in range(own_words)]
+        rows.append((i, " ".join(own + template)))
+        if edits:
+            changed = list(template)
+            for k in range(edits):
+                changed[8 + 12 * k + rng.randrange(4)] = f"edit-{i}-{k}"
+            rows.append((i + n, " ".join(own + changed)))
+    return spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+
+
+def test_copies_within_a_family_that_branches_are_found(spark):
+    texts = family(spark, 400, own_words=80, edits=4)  # copies are 0.81 alike, others 0.4 at most
+    got = near_duplicates.near_duplicates(texts, node_rows=20).where("doc_id >= 400")
+    assert got.where("component_id = doc_id - 400").count() >= 396
+    assert got.where("component_id not in (doc_id, doc_id - 400)").count() == 0
+
+
+def test_unlinked_texts_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    compared, bridges = [], near_duplicates.bridges
+    monkeypatch.setattr(near_duplicates, "bridges", lambda rows, *a: compared.append(rows.where("asks").count()) or bridges(rows, *a))
+    texts = family(spark, 500, own_words=22, edits=0)  # all are just below 0.8 alike
+    assert near_duplicates.near_duplicates(texts).where("kept").count() == 500
+    assert compared[0] < 25
+
+
+def test_rare_runs_meet_wherever_texts_are_alike(spark):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(60):
+        words = [f"w{k}" for k in range(int(rng.integers(30, 60)))]
+        for at in rng.integers(0, len(words), int(rng.integers(0, 3))):
+            words[at] = f"other{rng.integers(0, 4)}"
+        rows.append((i, i, " ".join(words)))
+    texts = spark.createDataFrame(rows, "doc_id long, component long, text string")
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, _, t in rows}
+    listed, first = {i: set() for i in sets}, {i: set() for i in sets}
+    for r in near_duplicates.rarest_runs(texts, near_duplicates.frequency_ranks(texts, 5), 5, 80).collect():
+        listed[r.doc_id].add(r.run)
+        if r.first:
+            first[r.doc_id].add(r.run)
+    alike = [(a, b) for a in sets for b in sets if a != b and len(sets[a]) <= len(sets[b]) and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(alike) > 50 and all(first[a] & listed[b] for a, b in alike)
+
+
 def test_fingerprints_estimate_similarity(docs, empty):
     got = fingerprints.edited_fingerprints(docs).collect()
     assert len(got) == docs.count()
