@@ -236,8 +236,8 @@ def texts_of(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> DataFrame:
     words = ids.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
     )
-    found = words.toPandas()
-    marks.view(np.int64)[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    found = words.toArrow()
+    marks.view(np.int64)[found["word"].to_numpy()] = found["bits"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(marks.tobytes())
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,9 +265,10 @@ def frequency_ranks(texts: DataFrame, size: int) -> np.ndarray:
         slot = np.flatnonzero(times)
         yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(times[slot])], ["slot", "n"])
 
-    found = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counted = texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.log2(F.sum("n")).cast("tinyint").alias("rank"))
+    found = counted.select(F.col("slot").cast("int"), "rank").toArrow()
     ranks = np.zeros(1 << SLOT_BITS, np.uint8)
-    ranks[found["slot"].to_numpy(np.int64)] = np.log2(found["n"].to_numpy(float))
+    ranks[found["slot"].to_numpy()] = found["rank"].to_numpy()
     return ranks
 
 
