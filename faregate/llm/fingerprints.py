@@ -10,7 +10,6 @@ the likeness of two fingerprints allows for bytes that agree by chance.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,7 +83,10 @@ def _ranges(docs: DataFrame, rows: int) -> Column:
     bounds = docs.agg(F.percentile_approx("doc_id", steps, 10_000)).first()[0] or [0, 0]
     parts = max(1, n // (cuts * rows))
     edges = F.array(*(F.lit(b) for b in bounds))
-    stretch = reduce(lambda a, b: a + b, [(F.col("doc_id") >= b).cast("long") for b in bounds[1:-1]], F.lit(0).cast("long"))
+    inner = F.array(*(F.lit(b) for b in bounds[1:-1])).cast("array<bigint>")
+    # One array, not a sum of comparisons: hundreds of nested terms are too deep for a plan.
+    below = F.size(F.filter(inner, lambda b: F.col("doc_id") >= b)).cast("long")
+    stretch = F.when(F.col("doc_id").isNotNull(), below)
 
     def place(s: Column) -> Column:
         low, high = F.get(edges, s.cast("int")), F.get(edges, s.cast("int") + 1)

@@ -232,6 +232,15 @@ def test_fingerprints_estimate_similarity(docs, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_next_texts_over_hundreds_of_ranges(spark):
+    docs = spark.range(1200).select((F.col("id") * 3).alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"))
+    got = fingerprints.with_next(docs, "text", {"size": F.char_length}, rows=2).collect()
+    assert {(r.doc_id, r.next_text, r.next_size) for r in got} == {
+        (i * 3, f"t{(i + 1) % 1200}", len(f"t{(i + 1) % 1200}")) for i in range(1200)
+    }
+    assert len(got) == 1200
+
+
 def test_benchmark_passages_are_found_and_clean_texts_left_alone(spark, docs, empty):
     rng = random.Random(9)
     items = [" ".join(word(rng) + "q" for _ in range(n)) for n in (12, 30, 45)] + ["too short", None]
