@@ -323,44 +323,74 @@ def unsettled(pairs: DataFrame, components: DataFrame, texts: DataFrame, size: i
     return met.groupBy(F.col("doc_id").alias("id"), "component").agg(F.max("asks").alias("asks")).join(around, "component")
 
 
+class Block:
+    """Texts that others are compared with, indexed by their runs once all are added."""
+
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, ...]] = []
+        self.keys: np.ndarray | None = None
+
+    def add(self, ids: np.ndarray, component: np.ndarray, n: np.ndarray, runs: np.ndarray) -> None:
+        self.parts.append((ids, component, n, runs))
+
+    def links(self, ids: np.ndarray, component: np.ndarray, n: np.ndarray, runs: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+        """Each text with one text ``percent`` alike of every other component."""
+        if self.keys is None:
+            if not self.parts:
+                return
+            self.ids, self.component, self.n, keys = (np.concatenate(x) for x in zip(*self.parts))
+            order = np.argsort(keys, kind="stable")
+            self.keys, self.owners = keys[order], np.repeat(np.arange(len(self.n)), self.n)[order]
+            self.parts = []
+        for i, mine in enumerate(np.split(runs, np.cumsum(n)[:-1])):
+            a, b = np.searchsorted(self.keys, mine), np.searchsorted(self.keys, mine, side="right")
+            at = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
+            shared = np.bincount(self.owners[at], minlength=len(self.n))
+            linked = np.flatnonzero((100 * shared >= percent * (self.n + n[i] - shared)) & (self.component != component[i]))
+            for j in np.unique(self.component[linked], return_index=True)[1]:
+                yield ids[i], self.ids[linked[j]]
+
+
 def bridges(rows: DataFrame, texts: DataFrame, size: int, percent: int, block: int) -> DataFrame:
     """Links (a, b) between the components of unsettled documents.
 
     Those that ask meet all others around them, which are cut into blocks of about
-    ``block``. One link per document, block and other component is enough.
+    ``block``. One link per document, block and other component is enough. A task holds one
+    block at a time, and those that ask pass by it in batches, however many there are.
     """
     open_ = rows.groupBy("around").agg(F.count("*").alias("all"))
     blocks = F.ceil(F.col("all") / block)
     placed = rows.join(open_, "around").withColumn("home", F.pmod(F.xxhash64("id"), blocks))
-    meets = F.when(~F.col("asks"), F.array("home")).otherwise(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    spread = placed.withColumn("block", F.explode(meets)).select(
-        "around", "block", "component", F.col("id").alias("doc_id"),
-        (F.col("home") == F.col("block")).alias("at_home"), "asks",
-    )
-
-    def compare(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
-        ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
-        home = group.column("at_home").to_numpy().astype(bool)
-        text = group.column("text")
-        runs, n = shingles(split_words(text.chunk(0) if text.num_chunks else pa.array([], pa.string())), size)
-        owner, first = np.repeat(np.arange(len(n)), n), np.concatenate([[0], np.cumsum(n)])
-        listed = home[owner]
-        order = np.argsort(runs[listed], kind="stable")
-        keys, owners = runs[listed][order], owner[listed][order]
-        links = []
-        for i in np.flatnonzero(group.column("asks").to_numpy().astype(bool)).tolist():
-            mine = runs[first[i] : first[i + 1]]
-            a, b = np.searchsorted(keys, mine), np.searchsorted(keys, mine, side="right")
-            at = np.repeat(a - np.concatenate([[0], np.cumsum(b - a)[:-1]]), b - a) + np.arange((b - a).sum())
-            shared = np.bincount(owners[at], minlength=len(n))
-            linked = np.flatnonzero((100 * shared >= percent * (n + n[i] - shared)) & (component != component[i]) & home)
-            links += [(ids[i], ids[linked[j]]) for j in np.unique(component[linked], return_index=True)[1]]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-    found = spread.join(texts, "doc_id").groupBy("around", "block").applyInArrow(compare, "a long, b long")
-    return stored(found, "bridges")
+    at_home = F.array(F.struct(F.col("home").alias("block"), F.lit(False).alias("asking")))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: F.struct(b.alias("block"), F.lit(True).alias("asking")))
+    spread = placed.select(
+        "around", "component", F.col("id").alias("doc_id"), F.explode(F.when(F.col("asks"), F.concat(at_home, asking)).otherwise(at_home)).alias("at")
+    ).select("around", "at.*", "component", "doc_id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, home = None, Block()
+        for batch in slices(batches):
+            around, number, asks, component, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            runs, n = shingles(split_words(batch.column(5)), size)
+            first = np.concatenate([[0], np.cumsum(n)])
+            changes = (around[1:] != around[:-1]) | (number[1:] != number[:-1]) | (asks[1:] != asks[:-1])
+            limits = [0, *(np.flatnonzero(changes) + 1).tolist(), len(ids)]
+            links = []
+            for a, b in zip(limits, limits[1:]):
+                if (around[a], number[a]) != last:
+                    last, home = (around[a], number[a]), Block()
+                part = ids[a:b], component[a:b], n[a:b], runs[first[a] : first[b]]
+                if asks[a]:
+                    links += home.links(*part, percent)
+                else:
+                    home.add(*part)
+            x, y = zip(*links) if links else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()), pa.array(y, pa.int64())], ["a", "b"])
+
+    # Of each block, those at home come first.
+    met = spread.join(texts, "doc_id").select("around", "block", "asking", "component", "doc_id", "text")
+    ordered = met.repartition("around", "block").sortWithinPartitions("around", "block", "asking")
+    return stored(ordered.mapInArrow(compare, "a long, b long"), "bridges")
 
 
 def near_duplicates(

@@ -200,6 +200,22 @@ def test_unlinked_texts_of_one_template_are_not_compared_with_each_other(spark,
     assert compared[0] < 25
 
 
+def test_askers_pass_by_a_block_in_batches(spark):
+    ends = [(k, k, 0, k % 2 == 1) for k in range(600)]
+    rows = spark.createDataFrame(ends, "id long, component long, around long, asks boolean")
+    texts = spark.range(600).select(F.col("id").alias("doc_id"), F.expr("concat_ws(' ', transform(sequence(1, 20), i -> concat(i, '-', floor(id / 2))))").alias("text"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        found = near_duplicates.bridges(rows, texts, 4, 80, 50).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.a, r.b) for r in found) == [(k, k - 1) for k in range(1, 600, 2)]
+    # Blocks that hold no text of their own have askers as well.
+    assert near_duplicates.bridges(rows.where("id < 2"), texts, 4, 80, 1).distinct().count() == 1
+
+
 def test_rare_runs_meet_wherever_texts_are_alike(spark):
     rng = np.random.default_rng(8)
     rows = []
