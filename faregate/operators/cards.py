@@ -137,7 +137,7 @@ def near_duplicate_taps(clean: DataFrame, max_gap_s: int = 10) -> DataFrame:
         .withColumn("tap_day", F.to_date("tap_time"))
     )
     order = ["tap_time"] + [c for c in TAP_COLUMNS if c not in keys]
-    seq = with_neighbours(taps, keys, "tap_day", order, [])
+    seq = with_neighbours(taps, keys, "tap_day", order, [], ["tap_time"])
     gap = seconds_between(F.col("prev.tap_time"), F.col("tap_time"))
     return seq.where(gap.between(1, max_gap_s)).select(
         *keys,
