@@ -2,15 +2,19 @@
 checked against a brute-force version in plain Python."""
 
 import datetime as dt
+import re
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_SCHEMA
 from faregate.operators import cleaning, graph, journeys
 from faregate.operators.sequence import with_neighbours
+from faregate.plans import jobs
 from faregate.sources.tables import read_table
+from tests.fixtures import edge_taps
 
 ENTRY, EXIT = "地铁入站", "地铁出站"
 
@@ -33,6 +37,15 @@ def test_neighbours_across_buckets_equal_plain_window(spark, odd):
     assert a == b
 
 
+def test_taps_are_shuffled_to_their_neighbours_without_copies_of_themselves(spark):
+    found = journeys.pair_card_journeys(cleaning.clean_taps(edge_taps(spark)))
+    plan = found._jdf.queryExecution().explainString(found._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    exchanges = [node for node in plan.split("\n\n") if re.search(r"^\(\d+\) Exchange\n", node.lstrip("\n"))]
+    across = [node for node in exchanges if re.search(r"hashpartitioning\(card_no#\d+, \d+\)", node)]
+    assert len(exchanges) > len(across) == 1
+    assert "next#" in across[0] and "conn_mark" not in across[0] and "_row" not in " ".join(exchanges)
+
+
 def test_journeys_brute_force_including_midnight_and_gap(spark):
     # Made-up taps: a journey across midnight, an exit 4h01m later, ties at one second.
     rows = [
@@ -88,6 +101,35 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(ranks.values()) - 1) < 1e-9
 
 
+@pytest.mark.parametrize("job", [graph.station_communities, graph.station_pagerank])
+def test_station_graph_goes_through_the_journeys_once(spark, job):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(name):
+        seen.add(1)
+        return name
+
+    counted = F.udf(count, "string").asNondeterministic()
+    pairs = [("A", "B")] * 5 + [("B", "C")] * 2
+    rows = _journeys_frame(spark, pairs).withColumn("entry_station", counted("entry_station"))
+    assert job(rows).count() == 3
+    assert seen.value == len(pairs)
+
+
+def test_jobs_that_need_the_taps_several_times_read_them_once(spark, scratch):
+    # Made-up registrations and devices for the made-up taps.
+    edge_taps(spark).write.parquet(f"{scratch}/fare_taps.parquet")
+    day = dt.datetime(2018, 1, 1)
+    accounts = "account_id long, card_no string, card_kind string, status string, issued_on date, registered_at timestamp_ntz"
+    spark.createDataFrame([(1, "A", "adult", "blocked", day.date(), day)], accounts).write.parquet(f"{scratch}/card_accounts.parquet")
+    registry = "equ_no string, station string, company_name string, car_no string, gate_kind string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    spark.createDataFrame([("101", "North", "L1", "G1", "entry", day, None)], registry).write.parquet(f"{scratch}/device_registry.parquet")
+    misused, predicted = jobs.misused_cards(spark, scratch), jobs.predict_exit_station(spark, scratch)
+    assert [(r.card_no, r.blocked, r.n_taps) for r in misused.collect()] == [("A", True, 4)]
+    assert predicted.count() == 3
+    assert not [f for df in (misused, predicted) for f in df.inputFiles() if "fare_taps" in f]
+
+
 def test_communities_smallest_name_per_component(spark):
     pairs = [("B", "A")] * 3 + [("A", "B")] * 2 + [("C", "D")] * 5 + [("D", "E")] * 4 + [("E", "F")] * 6 + [("G", "H")]
     got = {r.station: r.component for r in graph.station_communities(_journeys_frame(spark, pairs)).collect()}
