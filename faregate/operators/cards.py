@@ -129,7 +129,7 @@ def home_station_inference(metro: DataFrame, min_entries: int = 3, before: str =
 
 def near_duplicate_taps(clean: DataFrame, max_gap_s: int = 10) -> DataFrame:
     """Taps repeating the previous tap of the same card, device and type 1 to
-    ``max_gap_s`` seconds later (same-second taps never pair)."""
+    ``max_gap_s`` seconds later (same-second taps never pair). Exact repeats count once."""
     keys = ["card_no", "equ_no", "deal_type"]
     taps = (
         clean.withColumn("tap_time", tap_time("deal_date"))

@@ -46,6 +46,21 @@ def test_taps_are_shuffled_to_their_neighbours_without_copies_of_themselves(spar
     assert "next#" in across[0] and "conn_mark" not in across[0] and "_row" not in " ".join(exchanges)
 
 
+def test_one_shuffle_removes_copies_and_finds_neighbours(spark, scratch):
+    # Made-up taps, each delivered three times.
+    taps = spark.createDataFrame([_tap("A", "2024-01-01 08:00:00", ENTRY, "S1"), _tap("A", "2024-01-01 08:00:09", ENTRY, "S1"),
+                                  _tap("A", "2024-01-01 08:20:00", EXIT, "S2")] * 3, TAP_SCHEMA)
+    taps.write.parquet(f"{scratch}/fare_taps.parquet")
+    assert [r.duration_s for r in jobs.pair_card_journeys(spark, scratch).collect()] == [1191]
+    assert [r.gap_s for r in jobs.near_duplicate_taps(spark, scratch).collect()] == [9]
+    assert [str(r.tap_time) for r in jobs.unmatched_taps(spark, scratch).collect()] == ["2024-01-01 08:00:00"]
+    assert jobs.bus_metro_transfers(spark, scratch).count() == 0
+    for job in (jobs.pair_card_journeys, jobs.near_duplicate_taps, jobs.unmatched_taps):
+        plan = job(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+        # Every tap is sent once, and those at the edge of a span once more.
+        assert len(set(re.findall(r"Exchange (hashpartitioning\([^)]*\))", re.sub(r"#\d+L?", "", plan)))) == 2
+
+
 def test_journeys_brute_force_including_midnight_and_gap(spark):
     # Made-up taps: a journey across midnight, an exit 4h01m later, ties at one second.
     rows = [
