@@ -43,10 +43,10 @@ def select_days(df: DataFrame, days: Iterable | None = None) -> DataFrame:
 def clean_taps(raw: DataFrame, days: Iterable | None = None) -> DataFrame:
     """Raw taps with exact repeats kept once: equal in every column, NULLs equal.
 
-    ``distinct`` plans a partial aggregation before the shuffle, so a group of copies,
-    however large, leaves each map task as one row.
+    The taps are spread first: where ``distinct`` began in the tasks that read them, each would
+    hold nearly all taps of its piece of a file, which unpacks to many times its size.
     """
-    return select_days(raw.select(*TAP_COLUMNS), days).distinct()
+    return select_days(raw.select(*TAP_COLUMNS), days).repartition(*TAP_COLUMNS).distinct()
 
 
 def with_tap_time(df: DataFrame) -> DataFrame:

@@ -120,6 +120,11 @@ def test_clean_layer_is_idempotent(spark, odd):
     assert cleaning.clean_taps(clean).count() == clean.count()
 
 
+def test_taps_are_deduplicated_only_after_they_are_spread(spark):
+    plan = cleaning.clean_taps(edge_taps(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
 def test_registered_tables_prune_day_partitions(spark, small, scratch):
     wh = _seed(spark, small, os.path.join(scratch, "cat"))
     warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
