@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_SCHEMA
@@ -125,6 +126,17 @@ def test_taps_are_deduplicated_only_after_they_are_spread(spark):
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
 
 
+def test_raw_and_clean_taps_are_stored_in_order_of_time(spark, small, scratch):
+    wh = _seed(spark, small, os.path.join(scratch, "sorted"))
+    warehouse.build_layer(wh, "clean_taps", wh.days_present())
+    for name in ("raw_taps", "clean_taps"):
+        files = [path for path in wh.read(name).inputFiles() if "day=" in path]
+        assert files
+        for path in files:
+            times = pq.read_table(path.removeprefix("file://"), columns=["deal_date"], partitioning=None)["deal_date"].to_pylist()
+            assert times == sorted(times, key=lambda t: (t is not None, t))
+
+
 def test_registered_tables_prune_day_partitions(spark, small, scratch):
     wh = _seed(spark, small, os.path.join(scratch, "cat"))
     warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
