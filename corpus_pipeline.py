@@ -29,16 +29,22 @@ def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     return keyed.join(rejected.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*keyed.drop("_row").columns)
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """The documents as scorers take them: ``text``, and all other columns in ``rest``."""
+    rest = F.struct(*(c for c in docs.columns if c != "text"))
+    return docs.select("doc_id", "text", rest.alias("rest"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents with a toxicity score of 0.5 or more."""
-    keyed = _keyed(docs)
-    return _without(keyed, toxicity.score_toxicity(_by_row(keyed), jobs.toxicity_model(spark, tables_dir)).where("score >= 0.5"))
+    scored = toxicity.score_toxicity(_apart(docs), jobs.toxicity_model(spark, tables_dir), keep=["text", "rest"])
+    return scored.where("score < 0.5").select("text", "rest.*").select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents with a quality score below 0.7."""
-    keyed = _keyed(docs)
-    return _without(keyed, quality.score_quality(_by_row(keyed), jobs.quality_model(spark, tables_dir)).where("score < 0.7"))
+    scored = quality.score_quality(_apart(docs), jobs.quality_model(spark, tables_dir), keep=["text", "rest"])
+    return scored.where("score >= 0.7").select("text", "rest.*").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ Isotonic regression on documents kept out of the fit turns its output into a pro
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.llm.store import stored
 from faregate.llm.words import mix, slices, split_words, text_bytes
@@ -179,11 +180,15 @@ def fit_quality(
     return model
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` of every document; a null text scores as an empty one."""
+def score_quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``score`` and the columns to ``keep`` of every document; a null text scores
+    as an empty one."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(batch.column(1)))], ["doc_id", "score"])
+            columns = [batch.column(0), pa.array(model.score(batch.column(1))), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
+    given = docs.select(F.col("doc_id").cast("long"), "text", *(F.col(c).alias(f"_{c}") for c in keep))
+    schema = T.StructType.fromDDL("doc_id long, score double")
+    return given.mapInArrow(score, T.StructType([*schema, *(docs.schema[c] for c in keep)]))

@@ -14,7 +14,7 @@ neighbours are exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faregate.llm.store import mapped, stored, write_arrays
 from faregate.llm.tokens import kept
@@ -282,13 +283,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 24_000)
     return ToxicityModel(path, write_arrays(by_part.repartition(1).sortWithinPartitions("part"), "toxicity-index", invert), float(base))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, ``score`` and up to three nearest examples as ``evidence`` for every document.
 
     A text without any term of the index, such as a null or empty one, scores the share of
     toxic ones among all examples. Equally near examples all vote, so ids never decide a
-    score. Texts count whole, repeated rows and null ids are scored like any other, and other
-    columns are left out.
+    score. Texts count whole, repeated rows and null ids are scored like any other. Other
+    columns are left out, except those to ``keep``.
     """
     near = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("label", pa.int32())]))
 
@@ -297,7 +298,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, evidence = np.full(batch.num_rows, model.blank_share), [[] for _ in range(batch.num_rows)]
             for text, found, near_ones in model.votes(batch.column(1)):
                 scores[text], evidence[text] = found, near_ones
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores), pa.array(evidence, near)], ["doc_id", "score", "evidence"])
+            columns = [batch.column(0), pa.array(scores), pa.array(evidence, near), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "evidence", *keep])
 
-    schema = "doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, label: int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+    given = docs.select(F.col("doc_id").cast("long"), "text", *(F.col(c).alias(f"_{c}") for c in keep))
+    schema = T.StructType.fromDDL("doc_id long, score double, evidence array<struct<doc_id: long, cosine: double, label: int>>")
+    return given.mapInArrow(score, T.StructType([*schema, *(docs.schema[c] for c in keep)]))
