@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_SCHEMA
-from faregate.operators import cleaning
+from faregate.operators import cleaning, reports
 from faregate.plans import warehouse
 from faregate.plans.storage import read_days, write_days
 from faregate.sources.tables import read_table
@@ -137,6 +137,29 @@ def test_raw_and_clean_taps_are_stored_in_order_of_time(spark, small, scratch):
             assert times == sorted(times, key=lambda t: (t is not None, t))
 
 
+def test_card_histories_need_no_shuffle_after_the_taps_are_deduplicated(spark):
+    taps = cleaning.clean_taps_by_card(edge_taps(spark)).persist()
+    wide = reports.card_day_wide(cleaning.metro_taps(taps))
+    assert wide.count() > 0
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+    taps.unpersist()
+
+
+def test_a_refresh_deduplicates_the_taps_once(spark, small, scratch, monkeypatch):
+    wh, built = _seed(spark, small, os.path.join(scratch, "once")), []
+    write = warehouse.write_days
+
+    def spy(df, path, *args, **kwargs):
+        built.append((os.path.basename(path), "InMemoryRelation" in df._jdf.queryExecution().executedPlan().toString()))
+        return write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(warehouse, "write_days", spy)
+    warehouse.rebuild_days(wh, wh.days_present(), None)
+    kept = {"clean_taps", "metro_taps", "entry_taps", "exit_taps", "card_day_wide", "card_spend_ranking"}
+    assert {name for name, from_kept in built if from_kept} == kept
+
+
 def test_registered_tables_prune_day_partitions(spark, small, scratch):
     wh = _seed(spark, small, os.path.join(scratch, "cat"))
     warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
