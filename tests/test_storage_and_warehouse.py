@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from faregate.functions.schema import TAP_SCHEMA
 from faregate.operators import cleaning, reports
-from faregate.plans import warehouse
+from faregate.plans import jobs, warehouse
 from faregate.plans.storage import read_days, write_days
 from faregate.sources.tables import read_table
 from tests.fixtures import edge_taps
@@ -160,6 +160,14 @@ def test_a_refresh_deduplicates_the_taps_once(spark, small, scratch, monkeypatch
     assert {name for name, from_kept in built if from_kept} == kept
 
 
+def test_quarantine_and_clean_taps_come_from_one_deduplication(spark, small, monkeypatch):
+    split, given = jobs.audit.quarantine_split, []
+    monkeypatch.setattr(jobs.audit, "quarantine_split", lambda clean: given.append(clean.is_cached) or split(clean))
+    root = jobs.write_quarantine(spark, small)
+    found = sum(spark.read.parquet(os.path.join(root, name)).count() for name in ("clean_taps", "quarantine"))
+    assert given == [True] and found == cleaning.clean_taps(read_table(spark, small, "fare_taps")).count()
+
+
 def test_registered_tables_prune_day_partitions(spark, small, scratch):
     wh = _seed(spark, small, os.path.join(scratch, "cat"))
     warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
