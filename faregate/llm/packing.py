@@ -88,7 +88,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(ByteLevelEncoder, tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=2 << 20):
             found, at = encoder.encode(batch.column(1))
             ids = np.insert(found, at[1:], end_id).astype(id_type(encoder.vocabulary_size))
             sizes = np.diff(at) + 1

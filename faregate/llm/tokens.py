@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,8 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, remember: int = 1_000_000):
+        # Spark runs a task per core; threads of the tokenizer's own would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.remember = remember

@@ -78,6 +78,12 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, docs, empty):
     assert token_files.token_file_round_trip(spark, empty, tokenizer(name)).count() == 0
 
 
+def test_tokenizers_leave_the_other_cores_to_spark(monkeypatch):
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM", raising=False)
+    tokens.ByteLevelEncoder(tokenizer("byte_bpe_50k.json"))
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
+
+
 @pytest.mark.parametrize("encoder, name", [(tokens.ByteLevelEncoder, "byte_bpe_50k.json"), (tokens.WordEncoder, "word_bpe_49k.json")])
 def test_remembered_pieces_give_the_ids_of_whole_texts(encoder, name):
     rng = random.Random(7)
