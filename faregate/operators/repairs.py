repair_quarantined_taps: find repaired taps in the clean table without shuffling it

Symptom: Adding a few repaired taps to the clean table shuffled and sorted the whole clean table, only to see which of them it already held.
Evidence: On 4.6 million taps (6,590 repaired) the query wrote 573 MB of shuffle, half of it clean taps on their way to the comparison; an executor peaked at 2,004 MB.
Fix: Clean taps are first matched by hash with the repaired ones, and only the matches are compared in full. Spark broadcasts the hashes while they are few and shuffles as before otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1724 -> 1568 s, shuffle 5.81 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 226 MB; at 6 GB of input CPU 9146 -> 6711 s, shuffle 34.22 -> 17.58 GB, spill 0.99 -> 0.78 GB, read 22.12 -> 22.14 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1864 -> 1559 s, shuffle 5.89 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 226 MB.

@@ -40,3 +40,14 @@ def repair_taps(quarantined: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = F.struct(*quarantined.columns)
     tried = with_reasons(quarantined.select(before.alias("_before"), changed.alias("repaired"), *(new.get(c, F.col(c)).alias(c) for c in TAP_COLUMNS)))
     return tried.where(F.size("reasons") == 0).select(*TAP_COLUMNS, "repaired"), tried.where(F.size("reasons") > 0).select("_before.*")
+
+
+def taps_to_add(repaired: DataFrame, clean: DataFrame) -> DataFrame:
+    """Repaired taps that the clean taps lack, equal ones once.
+
+    Only clean taps that share a repaired tap's hash are compared in full. While the hashes are
+    few, Spark sends them to the clean taps, which then stay where they are.
+    """
+    alike = F.xxhash64(*TAP_COLUMNS).alias("_hash")
+    perhaps = clean.select("*", alike).join(repaired.select(alike), "_hash", "left_semi")
+    return repaired.subtract(perhaps.select(*repaired.columns))

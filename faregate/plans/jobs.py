@@ -223,7 +223,7 @@ def repair_quarantined_taps(spark: SparkSession, tables_dir: str, root: str | No
     repaired = spark.read.schema(fit.schema).parquet(result)
     days = [r["day"] for r in repaired.select("day").distinct().collect()]
     if days:
-        new = repaired.select(*TAP_COLUMNS).subtract(read_days(spark, clean, TAP_SCHEMA, days).select(*TAP_COLUMNS))
+        new = repairs.taps_to_add(repaired.select(*TAP_COLUMNS), read_days(spark, clean, TAP_SCHEMA, days).select(*TAP_COLUMNS))
         new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(clean)
         # The quarantine is read and replaced, so what stays is kept apart first.
         write_days(cleaning.select_days(unfit, days).checkpoint(), quarantine, days)

@@ -97,6 +97,18 @@ def test_repaired_taps_move_once(spark, scratch):
         assert jobs.repair_quarantined_taps(spark, tables, root).count() == 0
 
 
+def test_few_repaired_taps_are_compared_without_moving_the_clean_table(spark, scratch):
+    """NULLs are equal, repeats are added once, and a tap that differs in one column is another tap."""
+    stored = [tap("2025-06-03 08:00:00", "A"), tap("2025-06-03 08:00:00", None, station=None)]
+    fixed = [*stored, tap("2025-06-03 08:00:00", "A", equ=None), tap("2025-06-03 09:00:00", None), tap("2025-06-03 09:00:00", None)]
+    for name, rows in (("clean", stored * 2), ("fixed", fixed)):
+        spark.createDataFrame(rows, TAP_SCHEMA).write.parquet(f"{scratch}/{name}")
+    found = repairs.taps_to_add(*(spark.read.parquet(f"{scratch}/{name}") for name in ("fixed", "clean")))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted({*fixed} - {*stored}, key=repr)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [_hash" in plan and "LeftSemi" in plan
+
+
 def test_details_end_where_the_ranking_counts(spark, odd):
     metro = cleaning.metro_taps(cleaning.clean_taps(read_table(spark, odd, "fare_taps")))
     last = details.station_tap_details(metro).groupBy("day", "direction", "station").agg(F.max("position"), F.count("*"), F.count_distinct("position"))
