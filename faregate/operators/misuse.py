misused_cards: find clashing taps with one shuffle

Symptom: The search for taps at two stations at almost the same time went through four shuffles of nearly as many rows as there are metro taps, and joined the taps with a summary of themselves.
Evidence: On 4.6 million taps the query wrote 886 MB of shuffle; removing repeated taps accounts for 298 MB of it, the search for most of the rest.
Fix: A card's time is cut into blocks, and taps near a block's edge are shown to both blocks. Each block then finds its clashes by itself with window functions, so the taps are shuffled once and never joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1508 -> 914 s, shuffle 9.33 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 1.92 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7297 -> 4146 s, shuffle 56.44 -> 29.01 GB, spill 0.00 -> 0.00 GB, read 16.31 -> 11.56 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 906 -> 805 MB; with hot keys, at 1 GB of input CPU 1675 -> 931 s, shuffle 9.38 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 1.92 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -11,15 +11,17 @@ from faregate.operators.stations import TAP_SEGMENTS_SQL, resolve_device
 from faregate.operators.summaries import CURRENT_CARD_ACCOUNTS_SQL, current_card_accounts
 
 MIN_GAP_S = 120
+# Length of a block of a card's time, in gaps: about an eighth of the taps is shown to two blocks.
+BLOCK_GAPS = 16
 
 
 def clashing_taps(clean: DataFrame, registry: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFrame:
     """``card_no`` of every metro tap for which the card has a tap at a different station less
     than ``min_gap_s`` earlier or later, or at the same second. One row per tap.
 
-    A card's time is cut into spans of ``min_gap_s``. Two taps of one span always clash if
-    their stations differ. Beyond that only the spans next to it matter, and of those only
-    each station's first and last tap: a few values per span, however active the card is.
+    A card's time is cut into blocks, so that a very active card is spread over many tasks.
+    Taps close to a block's edge are also shown to the block beyond it. Each block then holds
+    all that its own taps can clash with, and one shuffle serves the whole search.
     """
     taps = resolve_device(
         clean.where(F.col("card_no").isNotNull() & F.col("deal_type").isin(METRO_ENTRY, METRO_EXIT))
@@ -29,27 +31,20 @@ def clashing_taps(clean: DataFrame, registry: DataFrame, min_gap_s: int = MIN_GA
     )
     second = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), "tap_time")
     width = max(min_gap_s, 1)
-    placed = taps.select(
-        "card_no", F.coalesce("registry_station", "station").alias("at"), second.alias("s"), F.floor(second / width).alias("span")
-    ).where("at is not null")
-    per_station = placed.groupBy("card_no", "span", "at").agg(F.min("s").alias("first"), F.max("s").alias("last"))
-    spans = per_station.groupBy("card_no", "span").agg(F.collect_list(F.struct("at", "first", "last")).alias("here"))
-    in_order = Window.partitionBy("card_no").orderBy("span")
+    block_at = lambda s: F.floor(s / (BLOCK_GAPS * width))
+    placed = taps.select("card_no", F.coalesce("registry_station", "station").alias("at"), second.alias("s")).where("at is not null")
+    shown = placed.withColumn("block", F.explode(F.sequence(block_at(F.col("s") - width), block_at(F.col("s") + width))))
 
-    def beside(step: int):
-        row = F.lag(F.struct("span", "here"), -step).over(in_order)
-        return F.when(row["span"] == F.col("span") + step, row["here"])
-
-    # Spans with one station and none beside them can hold no clash.
-    spans = spans.select("card_no", "span", "here", beside(-1).alias("before"), beside(1).alias("after"))
-    spans = spans.where("size(here) > 1 or before is not null or after is not null")
-    others = lambda stations, near: F.coalesce(F.exists(stations, lambda o: (o["at"] != F.col("at")) & near(o)), F.lit(False))
-    clash = (
-        (F.size("here") > 1)
-        | others(F.col("before"), lambda o: F.col("s") - o["last"] < min_gap_s)
-        | others(F.col("after"), lambda o: o["first"] - F.col("s") < min_gap_s)
-    )
-    return placed.join(spans, ["card_no", "span"]).where(clash).select("card_no")
+    # Most blocks hold one station, and no clash.
+    block = Window.partitionBy("card_no", "block")
+    shown = shown.withColumn("several", F.min("at").over(block) != F.max("at").over(block)).where("several")
+    # The nearest tap elsewhere is the one before the current run of taps at one station, seen from either side.
+    up, down = block.orderBy("s", "at"), block.orderBy(F.desc("s"), F.desc("at"))
+    for name, order in (("before", up), ("after", down)):
+        moved = F.when(F.lag("at").over(order) != F.col("at"), F.lag("s").over(order))
+        shown = shown.withColumn("moved", moved).withColumn(name, F.last("moved", ignorenulls=True).over(order))
+    clash = (F.col("s") - F.col("before") < width) | (F.col("after") - F.col("s") < width)
+    return shown.where((F.col("block") == block_at(F.col("s"))) & clash).select("card_no")
 
 
 def misused_cards(clean: DataFrame, accounts: DataFrame, registry: DataFrame, min_gap_s: int = MIN_GAP_S) -> DataFrame:

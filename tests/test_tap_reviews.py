@@ -43,6 +43,19 @@ def test_clashes_equal_all_pairs(spark, gap):
     assert {r["card_no"]: r["count"] for r in found.groupBy("card_no").count().collect()} == {c: n for c, n in expected.items() if n}
 
 
+def test_clashes_across_blocks_of_time_need_one_shuffle(spark):
+    """Taps just before and after a block's edge clash; a gap's length apart or without a card, they don't."""
+    gap = misuse.MIN_GAP_S
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=910_000 * misuse.BLOCK_GAPS * gap)
+    at = lambda s: str(edge + dt.timedelta(seconds=s))
+    rows = [tap(at(s), card, station=station) for card in ("A", None) for s, station in ((-1, "X"), (0, "Y"))]
+    rows += [tap(at(-60), "B", station="X"), tap(at(gap - 60), "B", station="Y")]
+    rows += [tap(at(-gap + 1), "C", station="X"), tap(at(-1), "C", station="X"), tap(at(0), "C", station="Y"), tap(at(0), "C", station=None)]
+    found = misuse.clashing_taps(spark.createDataFrame(rows, TAP_SCHEMA), spark.createDataFrame([], REGISTRY))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(card_no") == 1
+    assert Counter(r.card_no for r in found.collect()) == {"A": 2, "C": 3}
+
+
 @pytest.mark.parametrize(
     "text, expected",
     [
