quarantine_bad_taps: try each usable tap against the rules once

Symptom: The clean table and the quarantine were each picked from the kept taps by trying all rules on every tap again.
Evidence: On 4.6 million taps, writing only 17,725 quarantined ones was a stage of 5 seconds, and the clean table one of 9; the whole query took 2,172 CPU seconds a GB.
Fix: Whether a tap is usable is worked out once and kept with the deduplicated taps. Only quarantined taps meet the rules again, to name the broken ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1476 -> 1296 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.18 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 8067 -> 6097 s, shuffle 17.44 -> 17.44 GB, spill 0.75 -> 0.92 GB, read 19.28 -> 19.28 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1722 -> 1312 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -8,6 +8,8 @@ count is derived from that one aggregation.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,12 +179,21 @@ def with_reasons(clean: DataFrame) -> DataFrame:
     return clean.withColumn("reasons", reasons)
 
 
+def with_usable(clean: DataFrame) -> DataFrame:
+    """Adds ``usable``: whether a tap breaks no blocking rule."""
+    checks = rule_checks()
+    return clean.withColumn("usable", ~reduce(or_, (checks[r] for r in BLOCKING_RULES)))
+
+
 def quarantine_split(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(usable clean taps, quarantined taps with reasons). A missing station alone never
-    quarantines a tap."""
-    tagged = with_reasons(clean)
-    bad = F.size("reasons") > 0
-    return tagged.where(~bad).drop("reasons"), tagged.where(bad)
+    quarantines a tap.
+
+    Taps that are kept for both parts can bring the column of ``with_usable``: the rules are
+    then tried once, and again only on quarantined taps, to name the broken ones.
+    """
+    tried = clean if "usable" in clean.columns else with_usable(clean)
+    return tried.where("usable").drop("usable"), with_reasons(tried.where("not usable").drop("usable"))
 
 
 def late_settlement_report(clean: DataFrame) -> DataFrame:

@@ -182,8 +182,9 @@ def validate_raw_taps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_quarantine(spark: SparkSession, tables_dir: str, days: Iterable | None = None) -> str:
     """Writes clean taps to ``clean_taps`` and ``quarantine``, each per day, under a fresh
     folder, which is returned."""
-    # Deduplicated once for both tables, in tasks that hold few days each.
-    clean = cleaning.clean_taps_in_order(cleaning.select_days(fare_taps(spark, tables_dir), days)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Deduplicated and tried once for both tables, in tasks that hold few days each.
+    clean = cleaning.clean_taps_in_order(cleaning.select_days(fare_taps(spark, tables_dir), days))
+    clean = audit.with_usable(clean).persist(StorageLevel.MEMORY_AND_DISK)
     root = new_work_dir(spark, "quarantine")
     try:
         for name, taps in zip(("clean_taps", "quarantine"), audit.quarantine_split(clean)):

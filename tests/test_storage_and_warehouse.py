@@ -168,6 +168,21 @@ def test_quarantine_and_clean_taps_come_from_one_deduplication(spark, small, mon
     assert given == [True] and found == cleaning.clean_taps(read_table(spark, small, "fare_taps")).count()
 
 
+def test_usable_taps_are_tried_against_the_rules_once(spark, scratch, monkeypatch):
+    edge_taps(spark).write.parquet(f"{scratch}/fare_taps.parquet")
+    tried, checks = spark.sparkContext.accumulator(0), jobs.audit.rule_checks
+
+    def no_card(card):
+        tried.add(1)
+        return not (card or "").strip()
+
+    monkeypatch.setattr(jobs.audit, "rule_checks", lambda: checks() | {"no_card": F.udf(no_card, "boolean")("card_no")})
+    root = jobs.write_quarantine(spark, scratch)
+    usable, quarantined = (spark.read.parquet(os.path.join(root, name)).count() for name in ("clean_taps", "quarantine"))
+    assert usable > 0 and quarantined > 0
+    assert tried.value == usable + 2 * quarantined
+
+
 def test_registered_tables_prune_day_partitions(spark, small, scratch):
     wh = _seed(spark, small, os.path.join(scratch, "cat"))
     warehouse.refresh(spark, wh.root, read_table(spark, small, "tap_pages"), read_table(spark, small, "fetch_runs"),
